@@ -15,7 +15,12 @@ LOG_TIME_PATTERN = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:([01][0-9]|2[0-3]):[0-5][0-9
 # English month abbreviations, in calendar order.
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
-_MONTH_NUMBER = F.create_map(*[x for i, m in enumerate(MONTHS, 1) for x in (F.lit(m), F.lit(i))])
+
+
+def _month_number(abbreviation: Column) -> Column:
+    """1-12 for a lower-case English month abbreviation, else NULL."""
+    pairs = [x for i, m in enumerate(MONTHS, 1) for x in (F.lit(m), F.lit(i))]
+    return F.create_map(*pairs)[abbreviation]
 
 
 def strip_trailing_cr(line: Column) -> Column:
@@ -71,7 +76,7 @@ def parse_log_time(text: Column) -> Column:
         return F.substring(text, pos, length)
 
     stamp = F.try_make_timestamp_ntz(
-        part(8, 4).cast("int"), _MONTH_NUMBER[F.lower(part(4, 3))], part(1, 2).cast("int"),
+        part(8, 4).cast("int"), _month_number(F.lower(part(4, 3))), part(1, 2).cast("int"),
         part(13, 2).cast("int"), part(16, 2).cast("int"), part(19, 2).cast("int"))
     return F.when(text.rlike(LOG_TIME_PATTERN), stamp)
 
