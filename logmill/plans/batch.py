@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -39,9 +40,15 @@ class Publication:
         exactly the same rows and ids, and nothing is computed twice.
         """
         saved = save_table(df, self.database, table)
-        write_csv(saved, os.path.join(self.csv_root, table), table in self.single_file_tables)
+        copies = [lambda: write_csv(saved, os.path.join(self.csv_root, table),
+                                    table in self.single_file_tables)]
         if self.warehouse is not None:
-            self.warehouse.write(saved, table)
+            copies.append(lambda: self.warehouse.write(saved, table))
+        # The copies read the same saved table and are independent jobs, so
+        # they are submitted together and share the cluster.
+        with ThreadPoolExecutor(max_workers=len(copies)) as pool:
+            for done in [pool.submit(copy) for copy in copies]:
+                done.result()
         return saved
 
 

@@ -51,15 +51,20 @@ def _read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame
         return spark.createDataFrame([], like.schema)
 
 
+def day_of(day_hour: F.Column) -> F.Column:
+    """The MM/dd/yyyy part of a day_hour: the partition of the rollup tables."""
+    return F.substring(day_hour, 1, 10)
+
+
 class RollupUpsert:
     """foreachBatch handler that upserts changed per-device rows and their hours.
 
-    Both tables are Parquet folders partitioned by day_hour. A micro-batch
-    carries the full current counts of every changed (day_hour, client_ip);
-    the handler rebuilds only the hours it touches (stored rows of those
-    hours minus the changed keys, plus the changed rows) and overwrites just
-    those partitions, then recomputes the across-device rows of the same
-    hours. Re-running a batch after a failure writes the same rows again.
+    Both tables are Parquet folders partitioned by day. A micro-batch carries
+    the full current counts of every changed (day_hour, client_ip); the
+    handler rebuilds only the days it touches (stored rows of those days
+    minus the changed keys, plus the changed rows), overwrites just those
+    partitions with one file each, and recomputes the across-device rows of
+    the same days. Re-running a batch after a failure writes the same rows.
     """
 
     def __init__(self, per_device_path: str, across_path: str | None = None):
@@ -68,20 +73,22 @@ class RollupUpsert:
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        changed = changed.select(*PER_DEVICE_OUT)
-        hours = changed.select("day_hour").distinct()
+        changed = changed.select(*PER_DEVICE_OUT).withColumn("day", day_of(F.col("day_hour")))
+        days = changed.select("day").distinct()
         stored = _read_or_empty(spark, self.per_device_path, changed)
-        kept = (stored.join(F.broadcast(hours), "day_hour", "left_semi")
+        kept = (stored.join(F.broadcast(days), "day", "left_semi")
                 .join(changed.select(*PER_DEVICE_KEY).alias("c"),
                       (stored["day_hour"] == F.col("c.day_hour"))
                       & stored["client_ip"].eqNullSafe(F.col("c.client_ip")), "left_anti"))
         # Saved once in the checkpoint folder: the write below replaces files
         # that this plan reads, so the lineage is cut first.
-        merged = kept.select(*PER_DEVICE_OUT).unionByName(changed).checkpoint(eager=True)
-        merged.write.mode("overwrite").partitionBy("day_hour").parquet(self.per_device_path)
+        merged = (kept.select(*PER_DEVICE_OUT, "day").unionByName(changed)
+                  .repartition("day").checkpoint(eager=True))
+        merged.write.mode("overwrite").partitionBy("day").parquet(self.per_device_path)
         if self.across_path:
-            across = across_device_counts(merged).select(*ACROSS_OUT)
-            across.write.mode("overwrite").partitionBy("day_hour").parquet(self.across_path)
+            across = across_device_counts(merged).withColumn("day", day_of(F.col("day_hour")))
+            (across.select(*ACROSS_OUT, "day").repartition("day")
+             .write.mode("overwrite").partitionBy("day").parquet(self.across_path))
 
 
 def run_rollups(raw: DataFrame, per_device_path: str, checkpoint: str,
@@ -95,7 +102,7 @@ def run_rollups(raw: DataFrame, per_device_path: str, checkpoint: str,
 
 
 def read_rollup(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """A rollup table written by ``RollupUpsert``."""
+    """A rollup table written by ``RollupUpsert`` (without its day partition column)."""
     return spark.read.parquet(path).select(*columns)
 
 
