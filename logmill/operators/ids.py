@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logmill.session import shared_root
+from logmill.sinks.staging import stage
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -26,15 +26,13 @@ def with_dense_ids(df: DataFrame, order_by: Sequence[Column | str] | None = None
     a position within each partition. Without it the order is open and each
     partition is only sorted locally.
 
-    The tagged rows are saved once with a reliable checkpoint in the shared
-    checkpoint folder. The per-partition row counts (one row per partition)
-    and the final ids both read that saved copy, so the input is computed
-    once and a recomputed task can never shift an id. The running sum of the
+    The tagged rows are written once as a table in the shared folder. The
+    per-partition row counts (one row per partition, reading one column) and
+    the final ids both read that table, so the input is computed once and a
+    recomputed task can never shift an id. The running sum of the
     counts gives each partition's first id; that table is broadcast, and its
     size is bounded by the number of partitions, not by the data.
     """
-    spark = df.sparkSession
-    shared_root(spark)
     cols = df.columns
     ordered = df.orderBy(*order_by) if order_by else df.sortWithinPartitions(*cols)
     mid = F.monotonically_increasing_id()
@@ -42,7 +40,8 @@ def with_dense_ids(df: DataFrame, order_by: Sequence[Column | str] | None = None
         F.shiftright(mid, _POSITION_BITS).alias("_part"),
         mid.bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_pos"),
         *cols,
-    ).checkpoint(eager=True)
+    )
+    tagged = stage(tagged, "row-ids")
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

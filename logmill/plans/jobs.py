@@ -29,6 +29,7 @@ from logmill.schemas import (
 )
 from logmill.session import run_folder
 from logmill.sinks.outputs import Topic, Warehouse
+from logmill.sinks.staging import stage
 from logmill.sources.logs import (
     decode_messages, read_access_log, read_topic, scan_access_log, scan_lines,
 )
@@ -129,8 +130,14 @@ def drilldown_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_clients_per_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact requests and estimated distinct clients per hour of the access log."""
-    return approx_clients_per_hour(_curated_from_access_log(spark, data_dir))
+    """Exact requests and estimated distinct clients per hour of the access log.
+
+    The estimate reads its input twice (sketch, then exact counts of small
+    hours), so the curated columns it needs are saved once first, as the
+    curated table is in the layer build.
+    """
+    curated = _curated_from_access_log(spark, data_dir).select("datetime", "client_ip", "method")
+    return approx_clients_per_hour(stage(curated, "approx-clients"))
 
 
 def topic_hourly_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

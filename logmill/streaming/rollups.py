@@ -10,6 +10,7 @@ from logmill.functions import count_method, parse_log_time
 from logmill.operators.layers import clean_raw_values, normalise
 from logmill.operators.rollups import COUNTED_METHODS, across_device_counts, timed_hours
 from logmill.schemas import RAW_VALUE_COLUMNS
+from logmill.sinks.staging import stage
 from logmill.streaming.ingest import run_available
 
 PER_DEVICE_KEY = ["day_hour", "client_ip"]
@@ -80,10 +81,10 @@ class RollupUpsert:
                 .join(changed.select(*PER_DEVICE_KEY).alias("c"),
                       (stored["day_hour"] == F.col("c.day_hour"))
                       & stored["client_ip"].eqNullSafe(F.col("c.client_ip")), "left_anti"))
-        # Saved once in the checkpoint folder: the write below replaces files
-        # that this plan reads, so the lineage is cut first.
-        merged = (kept.select(*PER_DEVICE_OUT, "day").unionByName(changed)
-                  .repartition("day").checkpoint(eager=True))
+        # Staged once: the write below replaces files that this plan reads,
+        # so the lineage is cut first.
+        merged = stage(kept.select(*PER_DEVICE_OUT, "day").unionByName(changed).repartition("day"),
+                       "rollup-upsert")
         merged.write.mode("overwrite").partitionBy("day").parquet(self.per_device_path)
         if self.across_path:
             across = across_device_counts(merged).withColumn("day", day_of(F.col("day_hour")))
@@ -127,7 +128,7 @@ class WatermarkedSink:
         rows = closed.select(
             F.date_format(F.col("window.start"), "MM/dd/yyyy HH").alias("day_hour"),
             "client_ip", "no_get", "no_post", "no_head", F.lit(batch_id).alias("batch_id"))
-        rows = rows.checkpoint(eager=True)
+        rows = stage(rows, "closed-hours")
         rows.write.mode("append").parquet(self.per_device_path)
         across = (rows.groupBy("day_hour", "batch_id")
                   .agg(F.count("client_ip").alias("no_of_clients"),
