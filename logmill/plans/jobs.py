@@ -61,6 +61,15 @@ def _publication(spark: SparkSession, job: str) -> Publication:
                        warehouse=Warehouse(root=os.path.join(root, "warehouse")))
 
 
+def _copy(spark: SparkSession, out: Publication, table: str) -> DataFrame:
+    """The job's own warehouse copy of a published table.
+
+    Catalog tables of database ``log`` are shared by every run and may be
+    overwritten by the next one; the copy in the job's folder stays as written.
+    """
+    return out.warehouse.read(spark, table)
+
+
 def _raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(_table(data_dir, RAW_LANDING))
 
@@ -82,20 +91,23 @@ def scan_access_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw layer of the access log, published to CSV, catalog and warehouse."""
     out = _publication(spark, "raw-layer")
-    return out.publish(raw_layer(scan_access_log(spark, _table(data_dir, ACCESS_LOG))), RAW_TABLE)
+    out.publish(raw_layer(scan_access_log(spark, _table(data_dir, ACCESS_LOG))), RAW_TABLE)
+    return _copy(spark, out, RAW_TABLE)
 
 
 def cleansed_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleansed layer of the landed raw rows, published to CSV, catalog and warehouse."""
     out = _publication(spark, "cleansed-layer")
-    return out.publish(cleansed_layer(_raw_landing(spark, data_dir)), CLEANSED_TABLE)
+    out.publish(cleansed_layer(_raw_landing(spark, data_dir)), CLEANSED_TABLE)
+    return _copy(spark, out, CLEANSED_TABLE)
 
 
 def curated_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated layer of the landed raw rows, published to CSV, catalog and warehouse."""
     out = _publication(spark, "curated-layer")
     cleansed = out.publish(cleansed_layer(_raw_landing(spark, data_dir)), CLEANSED_TABLE)
-    return out.publish(curated_layer(cleansed), CURATED_TABLE)
+    out.publish(curated_layer(cleansed), CURATED_TABLE)
+    return _copy(spark, out, CURATED_TABLE)
 
 
 def fill_nulls_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,20 +118,23 @@ def fill_nulls_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def agg_per_device_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly per-client method counts of the access log, published as one CSV file."""
     out = _publication(spark, "per-device")
-    return out.publish(agg_per_device(_curated_from_access_log(spark, data_dir)), PER_DEVICE_TABLE)
+    out.publish(agg_per_device(_curated_from_access_log(spark, data_dir)), PER_DEVICE_TABLE)
+    return _copy(spark, out, PER_DEVICE_TABLE)
 
 
 def agg_across_device_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly client counts and method totals of the access log, published as one CSV file."""
     out = _publication(spark, "across-device")
     per_device = out.publish(agg_per_device(_curated_from_access_log(spark, data_dir)), PER_DEVICE_TABLE)
-    return out.publish(agg_across_device(per_device), ACROSS_DEVICE_TABLE)
+    out.publish(agg_across_device(per_device), ACROSS_DEVICE_TABLE)
+    return _copy(spark, out, ACROSS_DEVICE_TABLE)
 
 
 def run_batch_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the five tables from the access log; one row count per table."""
     out = _publication(spark, "batch-layers")
-    return row_counts(build_layers(scan_access_log(spark, _table(data_dir, ACCESS_LOG)), out))
+    tables = build_layers(scan_access_log(spark, _table(data_dir, ACCESS_LOG)), out)
+    return row_counts({name: _copy(spark, out, name) for name in tables})
 
 
 def drilldown_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

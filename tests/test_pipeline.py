@@ -86,3 +86,37 @@ def test_plans_stay_in_the_jvm_and_prune_columns(spark, test_data_dir):
     topic = read_topic(spark, os.path.join(test_data_dir, "sf0.001", "log_topic.parquet"))
     scan = topic.select("partition", "value")._jdf.queryExecution().executedPlan().toString()
     assert "timestamp" not in scan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_results_do_not_depend_on_partition_counts(spark, test_data_dir):
+    path = os.path.join(test_data_dir, "odd", "access_log.parquet")
+    answers = []
+    for partitions in ("3", "11"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        lines = spark.read.parquet(path).repartition(int(partitions))
+        per_device = agg_per_device(curated_layer(cleansed_rows(raw_columns(scan_lines(lines)))))
+        answers.append(sorted(map(tuple, per_device.collect())))
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert answers[0] == answers[1]
+
+
+def test_csv_exports_read_back_with_declared_schemas(spark, odd_log, out_dir):
+    from logmill.sources.layers import read_layer_csv, read_layer_table
+    out = publication(out_dir, database="csvcheck")
+    build_layers(scan_access_log(spark, odd_log), out)
+    for name in LAYER_TABLES:
+        saved = read_layer_table(spark, "csvcheck", name)
+        back = read_layer_csv(spark, os.path.join(out_dir, "csv", name), name)
+        assert back.columns == saved.columns
+        assert back.count() == saved.count()
+    per_device = read_layer_csv(spark, os.path.join(out_dir, "csv", "log_agg_per_device"), "log_agg_per_device")
+    assert brute.multiset(per_device.collect()) == brute.multiset(read_layer_table(spark, "csvcheck", "log_agg_per_device").collect())
+
+
+def test_log_text_files_scan_like_the_table(spark, odd_log, out_dir):
+    from logmill.sources.logs import read_log_files
+    text = os.path.join(out_dir, "text")
+    spark.read.parquet(odd_log).select("line").write.text(text)
+    got = scan_lines(read_log_files(spark, text)).drop("file_name")
+    expected = scan_access_log(spark, odd_log).drop("file_name", "line_no")
+    assert brute.multiset(got.collect()) == brute.multiset(expected.collect())
