@@ -27,6 +27,25 @@ STARTUP_DEFAULTS = {
 }
 
 
+# State store for streams: stream-wide de-duplication keeps state for every
+# distinct request ever seen, which belongs on local disk (RocksDB) with
+# incremental changelog checkpoints, not in executor memory.
+_DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+STREAMING_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def use_streaming_defaults(spark: SparkSession) -> None:
+    """Switch to the RocksDB state store unless the session names another provider."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, _DEFAULT_STATE_STORE) == _DEFAULT_STATE_STORE:
+        for name, value in STREAMING_DEFAULTS.items():
+            spark.conf.set(name, value)
+
+
 def build_session(app_name: str = "logmill", master: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logmill.operators.layers import raw_columns
 from logmill.schemas import ACCESS_LOG_SCHEMA, TOPIC_SCHEMA
+from logmill.session import use_streaming_defaults
 from logmill.sinks.outputs import Topic
 from logmill.sources.logs import decode_messages, scan_lines
 
@@ -70,6 +71,7 @@ def run_available(stream: DataFrame, path: str, checkpoint: str, fmt: str = "par
     log commits each micro-batch once, so a restart resumes after the last
     committed batch without repeats or losses.
     """
+    use_streaming_defaults(stream.sparkSession)
     query = (stream.writeStream.format(fmt).option("path", path)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

@@ -10,6 +10,7 @@ from logmill.functions import count_method, parse_log_time
 from logmill.operators.layers import clean_raw_values, normalise
 from logmill.operators.rollups import COUNTED_METHODS, across_device_counts, timed_hours
 from logmill.schemas import RAW_VALUE_COLUMNS
+from logmill.session import use_streaming_defaults
 from logmill.sinks.staging import stage
 from logmill.streaming.ingest import run_available
 
@@ -95,6 +96,7 @@ class RollupUpsert:
 def run_rollups(raw: DataFrame, per_device_path: str, checkpoint: str,
                 across_path: str | None = None) -> None:
     """Keep the rollup tables current for all available input, then stop."""
+    use_streaming_defaults(raw.sparkSession)
     query = (per_device_stream(raw).writeStream.outputMode("update")
              .foreachBatch(RollupUpsert(per_device_path, across_path))
              .option("checkpointLocation", checkpoint)
@@ -153,6 +155,7 @@ def watermarked_stream(raw: DataFrame, delay: str = "2 hours") -> DataFrame:
 def run_watermarked(raw: DataFrame, per_device_path: str, across_path: str, checkpoint: str,
                     delay: str = "2 hours") -> None:
     """Emit closed hours of all available input in append mode, then stop."""
+    use_streaming_defaults(raw.sparkSession)
     query = (watermarked_stream(raw, delay).writeStream.outputMode("append")
              .foreachBatch(WatermarkedSink(per_device_path, across_path))
              .option("checkpointLocation", checkpoint)
