@@ -15,6 +15,7 @@ from logmill.functions import (
     ip_step, parse_log_time, reassign_method, render_log_line, repeatable_hash, shift_hour,
 )
 from logmill.operators.ids import with_dense_ids
+from logmill.sinks.staging import stage
 from logmill.schemas import LOG_FIELDS
 
 # Largest seed (in rows) that is broadcast to the step grid; above it the
@@ -144,7 +145,9 @@ def amplify_lines(seed_fields: DataFrame, n: int, pct: int = 15, seed: int = 0)
     spark = seed_fields.sparkSession
     while True:
         grid = _grid_join(step_grid(spark, n_seeds, steps), indexed, n_seeds)
-        candidates = render(advance(grid, F.col("k"), seed)).select("line").distinct()
+        # Staged once: counted here and ranked below without being recomputed.
+        candidates = stage(render(advance(grid, F.col("k"), seed)).select("line").distinct(),
+                           "grown-lines")
         if target == 0 or candidates.count() >= target:
             break
         steps *= 2

@@ -141,7 +141,8 @@ def drilldown_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleansed requests of the clients in the first ten per-device rows, copied to the warehouse."""
     out = _publication(spark, "drilldown")
     tables = build_layers(scan_access_log(spark, _table(data_dir, ACCESS_LOG)), out)
-    return drilldown_report(tables[CLEANSED_TABLE], tables[PER_DEVICE_TABLE], 10, out.warehouse)
+    return drilldown_report(tables[CLEANSED_TABLE], tables[PER_DEVICE_TABLE], 10, out.warehouse,
+                            show=True)
 
 
 def approx_clients_per_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:

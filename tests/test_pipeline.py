@@ -120,3 +120,11 @@ def test_log_text_files_scan_like_the_table(spark, odd_log, out_dir):
     got = scan_lines(read_log_files(spark, text)).drop("file_name")
     expected = scan_access_log(spark, odd_log).drop("file_name", "line_no")
     assert brute.multiset(got.collect()) == brute.multiset(expected.collect())
+
+
+def test_dense_ids_never_window_over_detail_rows(spark, test_data_dir):
+    from logmill.operators.layers import cleansed_layer, raw_layer
+    path = os.path.join(test_data_dir, "sf0.001", "access_log.parquet")
+    cleansed = cleansed_layer(raw_layer(scan_access_log(spark, path)))
+    windows = [line for line in plan_text(cleansed).splitlines() if "Window" in line]
+    assert windows and all("_n" in line and "client_ip" not in line for line in windows)
