@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from logmill.operators.amplify import (
     advance_seed_rows, amplify_lines, amplify_round, render, sample_with_duplicates,
 )
-from logmill.operators.layers import cleansed_layer, cleansed_rows, curated_layer, fill_nulls, raw_layer
+from logmill.operators.layers import (
+    cleansed_layer, cleansed_rows, curated_layer, fill_nulls, raw_columns, raw_layer,
+)
 from logmill.operators.rollups import (
     agg_across_device, agg_per_device, approx_clients_per_hour,
 )
@@ -30,13 +32,10 @@ from logmill.schemas import (
 from logmill.session import run_folder
 from logmill.sinks.outputs import Topic, Warehouse
 from logmill.sinks.staging import stage
-from logmill.sources.logs import (
-    decode_messages, read_access_log, read_topic, scan_access_log, scan_lines,
-)
+from logmill.sources.logs import read_access_log, read_topic, scan_access_log, scan_lines
 from logmill.streaming.ingest import (
     land_log_files, land_topic, lines_as_messages, raw_from_messages, ship_log_files, topic_stream,
 )
-from logmill.operators.layers import raw_columns
 from logmill.streaming.rollups import (
     ACROSS_OUT, PER_DEVICE_OUT, read_rollup, run_cleansed, run_rollups, run_watermarked,
 )

@@ -1,7 +1,5 @@
 """A hand-written log whose expected layer rows and rollups are known."""
 
-from pyspark.sql import functions as F
-
 from logmill.operators.layers import cleansed_layer, curated_layer, raw_layer
 from logmill.operators.rollups import agg_across_device, agg_per_device
 from logmill.sources.logs import scan_lines

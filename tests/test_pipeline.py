@@ -5,7 +5,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from logmill.operators.amplify import amplify_lines
 from logmill.operators.layers import cleansed_rows, curated_layer, raw_columns
 from logmill.operators.rollups import agg_per_device
 from logmill.plans.batch import Publication, build_layers, drilldown_report, row_counts
