@@ -24,11 +24,18 @@ def quote_name(name: str) -> str:
 
 
 def save_table(df: DataFrame, database: str, table: str) -> DataFrame:
-    """Create ``database`` if absent, overwrite the managed table and return it."""
+    """Create ``database`` if absent, overwrite the table and return it.
+
+    The table is stored at the database's own location under its name and
+    registered with that location, so an overwrite replaces the files even
+    when the catalog no longer lists the table (an in-memory catalog forgets
+    its tables when the application ends, while the files stay).
+    """
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)}")
     name = f"{quote_name(database)}.{quote_name(table)}"
-    df.write.mode("overwrite").saveAsTable(name)
+    location = spark.catalog.getDatabase(database).locationUri.rstrip("/") + "/" + table
+    df.write.mode("overwrite").option("path", location).saveAsTable(name)
     return spark.table(name)
 
 
