@@ -127,3 +127,12 @@ def test_dense_ids_never_window_over_detail_rows(spark, test_data_dir):
     cleansed = cleansed_layer(raw_layer(scan_access_log(spark, path)))
     windows = [line for line in plan_text(cleansed).splitlines() if "Window" in line]
     assert windows and all("_n" in line and "client_ip" not in line for line in windows)
+
+
+def test_save_table_overwrites_files_the_catalog_forgot(spark):
+    from logmill.sinks.outputs import save_table
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    save_table(first, "forgetful", "t")
+    spark.sql("DROP TABLE forgetful.t")
+    second = spark.createDataFrame([(3, "c")], "id long, v string")
+    assert [tuple(r) for r in save_table(second, "forgetful", "t").collect()] == [(3, "c")]
