@@ -77,3 +77,26 @@ def approx_clients_per_hour(curated: DataFrame, rsd: float = 0.01,
             .select("day_hour", "requests",
                     F.coalesce(F.col("exact"), F.col("sketch")).cast("long").alias("clients_est"))
             .orderBy("day_hour"))
+
+
+# Status classes reported per hour, by the hundreds digit of the status code.
+STATUS_CLASSES = [(2, "no_2xx"), (3, "no_3xx"), (4, "no_4xx"), (5, "no_5xx")]
+
+
+def status_classes_per_hour(curated: DataFrame) -> DataFrame:
+    """Per hour: timed requests and how many got a 2xx, 3xx, 4xx or 5xx status.
+
+    ``no_other`` counts the rest: a missing status, 1xx, or a number outside
+    100-599. The hour's counts add up to ``requests``. One partial
+    aggregation, so a hot hour is summed on the map side first.
+    """
+    status = F.col("status_code")
+    klass = F.when((status >= 100) & (status <= 599), F.floor(status / 100))
+    timed = curated.where(F.col("datetime").isNotNull()).select(
+        day_hour(F.col("datetime")).alias("day_hour"), klass.alias("_class"))
+    known = F.col("_class").isin([k for k, _ in STATUS_CLASSES])
+    return (timed.groupBy("day_hour")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 *[F.count_if(F.col("_class") == k).alias(name) for k, name in STATUS_CLASSES],
+                 F.count_if(~F.coalesce(known, F.lit(False))).alias("no_other"))
+            .orderBy("day_hour"))

@@ -110,6 +110,21 @@ FROM ({per_device_sql(lines)})
 GROUP BY day_hour"""
 
 
+def status_classes_sql(lines: str) -> str:
+    """Hourly requests by status class of a relation of log lines."""
+    return f"""
+SELECT split_part(datetime, ':', 1) AS day_hour, count(*) AS requests,
+       count(*) FILTER (WHERE status_code BETWEEN 200 AND 299) AS no_2xx,
+       count(*) FILTER (WHERE status_code BETWEEN 300 AND 399) AS no_3xx,
+       count(*) FILTER (WHERE status_code BETWEEN 400 AND 499) AS no_4xx,
+       count(*) FILTER (WHERE status_code BETWEEN 500 AND 599) AS no_5xx,
+       count(*) FILTER (WHERE status_code IS NULL OR status_code NOT BETWEEN 200 AND 599) AS no_other
+FROM ({curated_rows_sql(lines)})
+WHERE datetime IS NOT NULL
+GROUP BY 1
+ORDER BY 1"""
+
+
 # Stored log lines as eleven positional fields.
 ACCESS_LOG_FIELDS_SQL = _fields("access_log", ["file_name", "line_no"])
 
@@ -122,6 +137,9 @@ ACCESS_LOG_PER_DEVICE_SQL = per_device_sql("access_log")
 # Hourly clients and GET/POST/HEAD totals of the access log, numbered by hour text.
 ACCESS_LOG_ACROSS_DEVICE_SQL = across_device_sql("access_log")
 
+# Hourly requests of the access log by status class.
+ACCESS_LOG_STATUS_CLASSES_SQL = status_classes_sql("access_log")
+
 # Row count of each of the five tables built from the access log.
 LAYER_ROW_COUNTS_SQL = f"""
 SELECT table_name, row_count FROM (

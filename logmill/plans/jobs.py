@@ -21,7 +21,7 @@ from logmill.operators.layers import (
     cleansed_layer, cleansed_rows, curated_layer, fill_nulls, raw_columns, raw_layer,
 )
 from logmill.operators.rollups import (
-    agg_across_device, agg_per_device, approx_clients_per_hour,
+    agg_across_device, agg_per_device, approx_clients_per_hour, status_classes_per_hour,
 )
 from logmill.plans.batch import Publication, build_layers, drilldown_report, row_counts
 from logmill.plans.mock import mock_load
@@ -155,6 +155,11 @@ def approx_clients_per_hour_job(spark: SparkSession, data_dir: str) -> DataFrame
     return approx_clients_per_hour(stage(curated, "approx-clients"))
 
 
+def status_breakdown_per_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly requests of the access log by status class (2xx, 3xx, 4xx, 5xx, other)."""
+    return status_classes_per_hour(_curated_from_access_log(spark, data_dir))
+
+
 def topic_hourly_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Across-device hourly rollup of all topic messages, read in one batch."""
     raw = raw_from_messages(read_topic(spark, _table(data_dir, LOG_TOPIC)))

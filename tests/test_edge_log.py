@@ -89,3 +89,11 @@ def test_per_device_null_client_sorts_first(spark):
     assert got == [(0, "03/04/2024 10", None, 1, 0, 0), (1, "03/04/2024 10", "10.0.0.1", 0, 0, 0)]
     across = agg_across_device(agg_per_device(curated)).first()
     assert (across.no_of_clients, across.no_get) == (1, 1)
+
+
+def test_status_classes(spark):
+    from logmill.operators.rollups import status_classes_per_hour
+    _, _, curated = layers(spark)
+    got = [tuple(r) for r in status_classes_per_hour(curated).collect()]
+    assert got == [("01/22/2019 03", 4, 1, 2, 1, 0, 0), ("01/22/2019 04", 1, 1, 0, 0, 0, 0),
+                   ("12/31/2018 23", 1, 0, 1, 0, 0, 0)]
