@@ -86,11 +86,14 @@ class RollupUpsert:
         # so the lineage is cut first.
         merged = stage(kept.select(*PER_DEVICE_OUT, "day").unionByName(changed).repartition("day"),
                        "rollup-upsert")
-        merged.write.mode("overwrite").partitionBy("day").parquet(self.per_device_path)
+        # Dynamic overwrite replaces only the days written here, whatever the session default.
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(self.per_device_path))
         if self.across_path:
             across = across_device_counts(merged).withColumn("day", day_of(F.col("day_hour")))
             (across.select(*ACROSS_OUT, "day").repartition("day")
-             .write.mode("overwrite").partitionBy("day").parquet(self.across_path))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("day").parquet(self.across_path))
 
 
 def run_rollups(raw: DataFrame, per_device_path: str, checkpoint: str,

@@ -12,7 +12,6 @@ def spark(tmp_path_factory):
                .config("spark.sql.shuffle.partitions", "4")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
                .config("spark.sql.warehouse.dir", str(root / "warehouse"))
                .config("spark.checkpoint.dir", str(root / "checkpoints"))
                .getOrCreate())
