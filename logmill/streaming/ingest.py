@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from logmill.operators.layers import raw_columns
 from logmill.schemas import ACCESS_LOG_SCHEMA, TOPIC_SCHEMA
@@ -14,10 +15,13 @@ from logmill.sources.logs import decode_messages, scan_lines
 
 def _stream_parquet(reader, spark: SparkSession, path: str) -> DataFrame:
     """Stream Parquet from a folder, or from one file through its folder and name."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
-        return reader.option("pathGlobFilter", jpath.getName()).parquet(jpath.getParent().toString())
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        files = []  # an empty or new folder: the stream waits for files
+    if len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/")):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
@@ -78,16 +82,23 @@ def run_available(stream: DataFrame, path: str, checkpoint: str, fmt: str = "par
     query.awaitTermination()
 
 
+def read_landed(spark: SparkSession, stream: DataFrame, path: str) -> DataFrame:
+    """What a stream appended to ``path``, typed by the stream's schema (empty if nothing yet)."""
+    return spark.read.schema(stream.schema).parquet(path)
+
+
 def land_topic(spark: SparkSession, topic: Topic, raw_path: str, checkpoint: str) -> DataFrame:
     """Land all available topic messages as raw rows under ``raw_path``."""
-    run_available(raw_from_messages(topic_stream(spark, topic)), raw_path, checkpoint)
-    return spark.read.parquet(raw_path)
+    stream = raw_from_messages(topic_stream(spark, topic))
+    run_available(stream, raw_path, checkpoint)
+    return read_landed(spark, stream, raw_path)
 
 
 def land_log_files(spark: SparkSession, source: str, raw_path: str, checkpoint: str) -> DataFrame:
     """Land stored log lines as raw rows, file by file, under ``raw_path``."""
-    run_available(raw_from_lines(log_table_stream(spark, source)), raw_path, checkpoint)
-    return spark.read.parquet(raw_path)
+    stream = raw_from_lines(log_table_stream(spark, source))
+    run_available(stream, raw_path, checkpoint)
+    return read_landed(spark, stream, raw_path)
 
 
 def ship_log_files(spark: SparkSession, source: str, topic: Topic, checkpoint: str) -> None:

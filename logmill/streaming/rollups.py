@@ -12,7 +12,7 @@ from logmill.operators.rollups import COUNTED_METHODS, across_device_counts, tim
 from logmill.schemas import RAW_VALUE_COLUMNS
 from logmill.session import use_streaming_defaults
 from logmill.sinks.staging import stage
-from logmill.streaming.ingest import run_available
+from logmill.streaming.ingest import read_landed, run_available
 
 PER_DEVICE_KEY = ["day_hour", "client_ip"]
 PER_DEVICE_OUT = ["day_hour", "client_ip", "no_get", "no_post", "no_head"]
@@ -35,8 +35,9 @@ def cleansed_stream(raw: DataFrame) -> DataFrame:
 
 def run_cleansed(raw: DataFrame, path: str, checkpoint: str) -> DataFrame:
     """Append new cleansed rows to ``path`` for all available input, then stop."""
-    run_available(cleansed_stream(raw), path, checkpoint)
-    return raw.sparkSession.read.parquet(path)
+    stream = cleansed_stream(raw)
+    run_available(stream, path, checkpoint)
+    return read_landed(raw.sparkSession, stream, path)
 
 
 def per_device_stream(raw: DataFrame) -> DataFrame:

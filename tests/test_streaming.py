@@ -117,3 +117,16 @@ def test_watermarked_rollup_emits_closed_hours_once(spark, topic_parts, out_dir)
     clients = spark.read.parquet(per_device)
     assert clients.count() == clients.select("day_hour", "client_ip").distinct().count()
     assert hours.agg(F.sum("no_of_clients")).first()[0] == clients.where(F.col("client_ip").isNotNull()).count()
+
+
+def test_land_topic_starts_on_an_empty_topic(spark, topic_parts, out_dir):
+    folder, messages = topic_parts
+    src = os.path.join(out_dir, "src")
+    os.makedirs(src)
+    topic = Topic(path=src)
+    raw, ckpt = os.path.join(out_dir, "raw"), os.path.join(out_dir, "ckpt")
+    assert land_topic(spark, topic, raw, ckpt).count() == 0
+    stage(folder, src, ["part-0"])
+    topic = Topic(path=src + "/*")
+    expected = raw_from_messages(spark.read.parquet(os.path.join(folder, "part-0"))).count()
+    assert land_topic(spark, topic, raw, ckpt).count() == expected
