@@ -138,3 +138,35 @@ def test_approx_clients_uses_the_sketch_for_large_hours(spark):
     got = approx_clients_per_hour(rows).first()
     assert got.requests == 30000
     assert abs(got.clients_est - 30000) <= 0.05 * 30000
+
+
+def test_fill_nulls_preview_changes_only_nulls(spark, test_data_dir):
+    from logmill.operators.layers import fill_nulls
+    cleansed = cleansed_layer(spark.read.parquet(table(test_data_dir, "odd", "raw_landing")))
+    rows = {r.row_id: r for r in cleansed.collect()}
+    shown = fill_nulls(cleansed).collect()
+    assert len(shown) == len(rows)
+    for r in shown:
+        original = rows[r.row_id]
+        for c in cleansed.columns[1:]:
+            assert r[c] == ("Nan" if original[c] is None else original[c])
+    assert any(v is None for r in rows.values() for v in r)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_topic_hourly_report_matches_rules(spark, test_data_dir, scale):
+    from logmill.plans.jobs import topic_hourly_report_job
+    rows = read_topic(spark, table(test_data_dir, scale, "log_topic")).select("value").collect()
+    lines = []
+    for r in rows:
+        if r.value is None:
+            continue
+        line = per_byte_utf8(bytes(r.value))
+        for end in ("\r\n", "\n", "\r"):
+            if line.endswith(end):
+                line = line[: -len(end)]
+                break
+        lines.append(line)
+    *_, across = brute_chain(lines)
+    got = topic_hourly_report_job(spark, os.path.join(test_data_dir, scale))
+    assert [tuple(r) for r in got.orderBy("row_id").collect()] == [(i, *a) for i, a in enumerate(across)]
