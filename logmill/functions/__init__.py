@@ -5,9 +5,9 @@ whole-stage code generation and never leave the JVM.
 """
 
 from logmill.functions.fields import (
-    clean_text, count_method, day_hour, format_log_time, format_us_time, is_blank,
+    clean_text, count_method, day_hour, format_log_time, is_blank,
     parse_log_time, referrer_default, referrer_flag, request_method, request_target,
-    scrub_url, size_kb, status_as_int, strip_brackets, strip_trailing_cr,
+    scrub_url, size_kb, status_as_int, strip_brackets, strip_trailing_cr, us_time,
 )
 from logmill.functions.mutate import (
     ip_step, reassign_method, repeatable_hash, shift_hour,

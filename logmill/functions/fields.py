@@ -65,30 +65,59 @@ def clean_text(text: Column) -> Column:
     return F.nullif(F.btrim(text, F.lit(" \t")), F.lit(""))
 
 
+def _log_time_part(text: Column, pos: int, length: int) -> Column:
+    return F.substring(text, pos, length)
+
+
+def _log_time_valid(text: Column) -> Column:
+    """The text has the layout and names a real calendar time."""
+    stamp = F.try_make_timestamp_ntz(
+        _log_time_part(text, 8, 4).cast("int"), _month_number(F.lower(_log_time_part(text, 4, 3))),
+        _log_time_part(text, 1, 2).cast("int"), _log_time_part(text, 13, 2).cast("int"),
+        _log_time_part(text, 16, 2).cast("int"), _log_time_part(text, 19, 2).cast("int"))
+    return text.rlike(LOG_TIME_PATTERN) & stamp.isNotNull()
+
+
 def parse_log_time(text: Column) -> Column:
     """Parse dd/MMM/yyyy:HH:mm:ss (month in any case) as a wall-clock TIMESTAMP_NTZ.
 
     Anything else, including impossible dates, one-digit days, ISO times and
-    hour 24, gives NULL. No time zone takes part, so no hour can shift. One
-    pattern match checks the layout; the parts then sit at fixed positions.
+    hour 24, gives NULL. One pattern match checks the layout; the parts then
+    sit at fixed positions.
     """
-    def part(pos: int, length: int) -> Column:
-        return F.substring(text, pos, length)
-
     stamp = F.try_make_timestamp_ntz(
-        part(8, 4).cast("int"), _month_number(F.lower(part(4, 3))), part(1, 2).cast("int"),
-        part(13, 2).cast("int"), part(16, 2).cast("int"), part(19, 2).cast("int"))
+        _log_time_part(text, 8, 4).cast("int"), _month_number(F.lower(_log_time_part(text, 4, 3))),
+        _log_time_part(text, 1, 2).cast("int"), _log_time_part(text, 13, 2).cast("int"),
+        _log_time_part(text, 16, 2).cast("int"), _log_time_part(text, 19, 2).cast("int"))
     return F.when(text.rlike(LOG_TIME_PATTERN), stamp)
 
 
-def format_us_time(ts: Column) -> Column:
-    """Print a timestamp as MM/dd/yyyy HH:mm:ss."""
-    return F.date_format(ts, "MM/dd/yyyy HH:mm:ss")
+def us_time(text: Column) -> Column:
+    """dd/MMM/yyyy:HH:mm:ss text as MM/dd/yyyy HH:mm:ss, the same wall-clock time.
+
+    Built from the text itself, so no session time zone (and no daylight-
+    saving gap) can move an hour; text that is not a valid log time is NULL.
+    """
+    month = F.lpad(_month_number(F.lower(_log_time_part(text, 4, 3))).cast("string"), 2, "0")
+    rendered = F.concat(month, F.lit("/"), _log_time_part(text, 1, 2), F.lit("/"),
+                        _log_time_part(text, 8, 4), F.lit(" "), _log_time_part(text, 13, 8))
+    return F.when(_log_time_valid(text), rendered)
+
+
+def _two(n: Column) -> Column:
+    return F.lpad(n.cast("string"), 2, "0")
 
 
 def format_log_time(ts: Column) -> Column:
-    """Print a timestamp as dd/MMM/yyyy:HH:mm:ss with English month names."""
-    return F.date_format(ts, "dd/MMM/yyyy:HH:mm:ss")
+    """Print a TIMESTAMP_NTZ as dd/MMM/yyyy:HH:mm:ss with English month names.
+
+    The fields are read from the wall-clock value itself, never through a
+    time zone.
+    """
+    names = F.array(*[F.lit(m.capitalize()) for m in MONTHS])
+    return F.concat(_two(F.dayofmonth(ts)), F.lit("/"), F.get(names, F.month(ts) - 1), F.lit("/"),
+                    F.lpad(F.year(ts).cast("string"), 4, "0"), F.lit(":"), _two(F.hour(ts)), F.lit(":"),
+                    _two(F.minute(ts)), F.lit(":"), _two(F.second(ts)))
 
 
 def size_kb(size: Column) -> Column:

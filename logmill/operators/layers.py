@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmill.functions import (
-    clean_text, format_us_time, parse_log_time, referrer_default, referrer_flag,
-    request_method, request_target, scrub_url, size_kb, status_as_int, strip_brackets,
+    clean_text, referrer_default, referrer_flag, request_method, request_target, scrub_url,
+    size_kb, status_as_int, strip_brackets, us_time,
 )
 from logmill.operators.ids import with_dense_ids, with_unique_ids
 from logmill.schemas import CLEANSED_COLUMNS, RAW_VALUE_COLUMNS, REFERRER_FLAG
@@ -63,7 +63,7 @@ def normalise(distinct_raw: DataFrame) -> DataFrame:
     """US-style time, kilobyte size and referrer flag; the referrer itself is dropped."""
     return distinct_raw.select(
         "client_ip",
-        format_us_time(parse_log_time(F.col("datetime"))).alias("datetime"),
+        us_time(F.col("datetime")).alias("datetime"),
         "method", "request", "status_code",
         size_kb(F.col("size")).alias("size"),
         "user_agent",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from logmill.functions import count_method, parse_log_time
+from logmill.functions import count_method, day_hour, parse_log_time, us_time
 from logmill.operators.layers import clean_raw_values, normalise
 from logmill.operators.rollups import COUNTED_METHODS, across_device_counts, timed_hours
 from logmill.schemas import RAW_VALUE_COLUMNS
@@ -114,8 +114,12 @@ def read_rollup(spark: SparkSession, path: str, columns: list[str]) -> DataFrame
 
 
 def event_time(raw_datetime: F.Column) -> F.Column:
-    """Log wall-clock time as a TIMESTAMP in the session zone, for watermarks."""
-    return parse_log_time(raw_datetime).cast("timestamp")
+    """Log wall-clock time read as UTC, as a TIMESTAMP for watermarks and windows."""
+    text = raw_datetime
+    return F.when(parse_log_time(text).isNotNull(), F.try_make_timestamp(
+        F.substring(text, 8, 4).cast("int"), F.month(parse_log_time(text)),
+        F.substring(text, 1, 2).cast("int"), F.substring(text, 13, 2).cast("int"),
+        F.substring(text, 16, 2).cast("int"), F.substring(text, 19, 2).cast("int"), F.lit("UTC")))
 
 
 class WatermarkedSink:
@@ -131,9 +135,8 @@ class WatermarkedSink:
         self.across_path = across_path
 
     def __call__(self, closed: DataFrame, batch_id: int) -> None:
-        rows = closed.select(
-            F.date_format(F.col("window.start"), "MM/dd/yyyy HH").alias("day_hour"),
-            "client_ip", "no_get", "no_post", "no_head", F.lit(batch_id).alias("batch_id"))
+        rows = closed.select("day_hour", "client_ip", "no_get", "no_post", "no_head",
+                             F.lit(batch_id).alias("batch_id"))
         rows = stage(rows, "closed-hours")
         rows.write.mode("append").parquet(self.per_device_path)
         across = (rows.groupBy("day_hour", "batch_id")
@@ -148,11 +151,16 @@ def watermarked_stream(raw: DataFrame, delay: str = "2 hours") -> DataFrame:
     Repeats are dropped within the watermark; rows older than the watermark
     when they arrive are dropped as too late.
     """
-    cleaned = clean_raw_values(raw).withColumn("event_time", event_time(F.col("datetime")))
+    cleaned = (clean_raw_values(raw)
+               .withColumn("event_time", event_time(F.col("datetime")))
+               .withColumn("day_hour", day_hour(us_time(F.col("datetime")))))
     timed = (cleaned.where(F.col("event_time").isNotNull())
              .withWatermark("event_time", delay)
              .dropDuplicatesWithinWatermark(RAW_VALUE_COLUMNS))
-    return (timed.groupBy(F.window("event_time", "1 hour"), "client_ip")
+    # day_hour is fixed by the hour window (both come from the same wall-clock
+    # hour), so grouping by it adds no groups and names the hour without a
+    # time-zone conversion.
+    return (timed.groupBy(F.window("event_time", "1 hour"), "day_hour", "client_ip")
             .agg(*[count_method(F.col("method"), m).alias(c) for m, c in COUNTED_METHODS]))
 
 

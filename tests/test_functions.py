@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logmill.functions import (
     ip_step, parse_log_time, reassign_method, referrer_default, referrer_flag, scrub_url,
-    shift_hour, size_kb, status_as_int, format_us_time,
+    shift_hour, size_kb, status_as_int, us_time,
 )
 from tests import brute
 
@@ -47,7 +47,8 @@ TIMES = [
 
 
 def test_log_time_rules_match_brute_force(spark):
-    got = column_values(spark, TIMES, lambda c: format_us_time(parse_log_time(c)))
+    got = column_values(spark, TIMES, us_time)
+    assert [v is None for v in got] == [v is None for v in column_values(spark, TIMES, parse_log_time)]
     assert got == [brute.us_time(t) for t in TIMES]
     assert got[:4] == ["01/22/2019 03:56:14", "12/31/2018 23:00:00", "03/04/2024 10:00:00",
                        "03/04/2024 10:00:00"]
@@ -94,3 +95,17 @@ def test_reassign_method_keeps_the_rest(spark):
                                "rl string, h long")
     got = [r[0] for r in df.select(reassign_method(F.col("rl"), F.col("h"))).collect()]
     assert got == ["GET /p HTTP/1.1", "POST", None, "HEAD /x"]
+
+
+def test_times_ignore_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 10 March 2024 does not exist in New York; log times are wall-clock text.
+        assert column_values(spark, ["10/Mar/2024:02:30:00"], us_time) == ["03/10/2024 02:30:00"]
+        df = spark.createDataFrame([("[10/Mar/2024:01:30:00", 1), ("[03/Nov/2024:01:30:00", 1)],
+                                   "t string, k long")
+        got = [r[0] for r in df.select(shift_hour(F.col("t"), F.col("k"))).collect()]
+        assert got == ["[10/Mar/2024:02:30:00", "[03/Nov/2024:02:30:00"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
