@@ -113,6 +113,7 @@ def test_watermarked_rollup_emits_closed_hours_once(spark, topic_parts, out_dir)
     per_device, per_hour = os.path.join(out_dir, "pd"), os.path.join(out_dir, "ph")
     run_watermarked(stream, per_device, per_hour, os.path.join(out_dir, "ckpt"))
     hours = spark.read.parquet(per_hour)
+    assert hours.count() > 0
     assert hours.count() == hours.select("day_hour").distinct().count()
     clients = spark.read.parquet(per_device)
     assert clients.count() == clients.select("day_hour", "client_ip").distinct().count()
@@ -130,3 +131,30 @@ def test_land_topic_starts_on_an_empty_topic(spark, topic_parts, out_dir):
     topic = Topic(path=src + "/*")
     expected = raw_from_messages(spark.read.parquet(os.path.join(folder, "part-0"))).count()
     assert land_topic(spark, topic, raw, ckpt).count() == expected
+
+
+def messages_of(spark, lines, first_offset):
+    rows = [(None, l.encode("utf-8"), "access-log", 0, first_offset + i, None) for i, l in enumerate(lines)]
+    return spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, "
+                                       "offset bigint, timestamp timestamp")
+
+
+def test_watermarked_rollup_drops_rows_that_arrive_too_late(spark, out_dir):
+    # Made-up log lines: hours 10 to 14 first; after a restart, one more row for
+    # hour 14 and a row for hour 9, which is behind the two-hour watermark by then.
+    line = '10.0.0.{c} - - [04/Mar/2024:{h}:15:00 +0000] "GET /p HTTP/1.1" 200 1 "-" "a" "-"'
+    src = os.path.join(out_dir, "src")
+    per_device, per_hour = os.path.join(out_dir, "pd"), os.path.join(out_dir, "ph")
+    ckpt = os.path.join(out_dir, "ckpt")
+    batches = [[line.format(c=1, h=h) for h in (10, 11, 12, 13, 14)],
+               [line.format(c=2, h=14), line.format(c=3, h="09")]]
+    first_offset = 0
+    for i, lines in enumerate(batches):
+        messages_of(spark, lines, first_offset).coalesce(1).write.parquet(os.path.join(src, f"b{i}"))
+        first_offset += len(lines)
+        stream = raw_from_messages(topic_stream(spark, Topic(path=src + "/*"), files_per_trigger=1))
+        run_watermarked(stream, per_device, per_hour, ckpt)
+    hours = {r.day_hour: r.no_of_clients for r in spark.read.parquet(per_hour).collect()}
+    assert hours == {"03/04/2024 10": 1, "03/04/2024 11": 1}
+    clients = spark.read.parquet(per_device).select("day_hour", "client_ip").collect()
+    assert sorted(map(tuple, clients)) == [("03/04/2024 10", "10.0.0.1"), ("03/04/2024 11", "10.0.0.1")]
