@@ -9,14 +9,31 @@ from pyspark.sql import DataFrame
 from logmill.session import run_folder
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once as Parquet under the session's shared root and read it back.
+def stage(df: DataFrame, label: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` once as Parquet and read it back.
 
+    By default the table goes to a new folder under the session's shared
+    root. A ``path`` is overwritten instead, for callers that stage again
+    and again (one micro-batch after another) and need only the latest.
     Everything downstream reads the written files: the frame is computed
     once, a lost executor only re-reads files, and a later write may replace
     files that the input of ``df`` came from.
     """
     spark = df.sparkSession
-    path = os.path.join(run_folder(spark, label), "data")
-    df.write.parquet(path)
+    if path is None:
+        path = os.path.join(run_folder(spark, label), "data")
+    df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+class StagingFolder:
+    """One staging folder per streaming query, created on first use and then reused."""
+
+    def __init__(self, label: str):
+        self.label = label
+        self.root: str | None = None
+
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        if self.root is None:
+            self.root = run_folder(df.sparkSession, self.label)
+        return stage(df, self.label, os.path.join(self.root, name))

@@ -11,7 +11,7 @@ from logmill.operators.layers import clean_raw_values, normalise
 from logmill.operators.rollups import COUNTED_METHODS, across_device_counts, timed_hours
 from logmill.schemas import RAW_VALUE_COLUMNS
 from logmill.session import use_streaming_defaults
-from logmill.sinks.staging import stage
+from logmill.sinks.staging import StagingFolder
 from logmill.streaming.ingest import read_landed, run_available
 
 PER_DEVICE_KEY = ["day_hour", "client_ip"]
@@ -73,6 +73,7 @@ class RollupUpsert:
     def __init__(self, per_device_path: str, across_path: str | None = None):
         self.per_device_path = per_device_path
         self.across_path = across_path
+        self.staging = StagingFolder("rollup-upsert")
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
@@ -85,8 +86,8 @@ class RollupUpsert:
                       & stored["client_ip"].eqNullSafe(F.col("c.client_ip")), "left_anti"))
         # Staged once: the write below replaces files that this plan reads,
         # so the lineage is cut first.
-        merged = stage(kept.select(*PER_DEVICE_OUT, "day").unionByName(changed).repartition("day"),
-                       "rollup-upsert")
+        merged = self.staging.stage(
+            kept.select(*PER_DEVICE_OUT, "day").unionByName(changed).repartition("day"), "merged")
         # Dynamic overwrite replaces only the days written here, whatever the session default.
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(self.per_device_path))
@@ -133,11 +134,12 @@ class WatermarkedSink:
     def __init__(self, per_device_path: str, across_path: str):
         self.per_device_path = per_device_path
         self.across_path = across_path
+        self.staging = StagingFolder("closed-hours")
 
     def __call__(self, closed: DataFrame, batch_id: int) -> None:
         rows = closed.select("day_hour", "client_ip", "no_get", "no_post", "no_head",
                              F.lit(batch_id).alias("batch_id"))
-        rows = stage(rows, "closed-hours")
+        rows = self.staging.stage(rows, "rows")
         rows.write.mode("append").parquet(self.per_device_path)
         across = (rows.groupBy("day_hour", "batch_id")
                   .agg(F.count("client_ip").alias("no_of_clients"),
