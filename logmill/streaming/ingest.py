@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -68,6 +70,24 @@ def lines_as_messages(lines: DataFrame) -> DataFrame:
     return lines.select(F.lit(None).cast("binary").alias("key"), F.encode(F.col("line"), "UTF-8").alias("value"))
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Start a stream with ``partitions`` shuffle (state) partitions, default one per core.
+
+    A stateful stream fixes its state partitioning in the checkpoint when it
+    first starts, and adaptive execution does not resize streaming shuffles,
+    so the count is chosen here instead of inheriting a batch-sized default.
+    The session setting is restored once the query has started.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def run_available(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet") -> None:
     """Append a stream to files at ``path``: all available input, then stop.
 
@@ -76,9 +96,10 @@ def run_available(stream: DataFrame, path: str, checkpoint: str, fmt: str = "par
     committed batch without repeats or losses.
     """
     use_streaming_defaults(stream.sparkSession)
-    query = (stream.writeStream.format(fmt).option("path", path)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    with state_partitions(stream.sparkSession):
+        query = (stream.writeStream.format(fmt).option("path", path)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
     query.awaitTermination()
 
 

@@ -12,7 +12,7 @@ from logmill.operators.rollups import COUNTED_METHODS, across_device_counts, tim
 from logmill.schemas import RAW_VALUE_COLUMNS
 from logmill.session import use_streaming_defaults
 from logmill.sinks.staging import StagingFolder
-from logmill.streaming.ingest import read_landed, run_available
+from logmill.streaming.ingest import read_landed, run_available, state_partitions
 
 PER_DEVICE_KEY = ["day_hour", "client_ip"]
 PER_DEVICE_OUT = ["day_hour", "client_ip", "no_get", "no_post", "no_head"]
@@ -102,10 +102,11 @@ def run_rollups(raw: DataFrame, per_device_path: str, checkpoint: str,
                 across_path: str | None = None) -> None:
     """Keep the rollup tables current for all available input, then stop."""
     use_streaming_defaults(raw.sparkSession)
-    query = (per_device_stream(raw).writeStream.outputMode("update")
-             .foreachBatch(RollupUpsert(per_device_path, across_path))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    with state_partitions(raw.sparkSession):
+        query = (per_device_stream(raw).writeStream.outputMode("update")
+                 .foreachBatch(RollupUpsert(per_device_path, across_path))
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
@@ -170,8 +171,9 @@ def run_watermarked(raw: DataFrame, per_device_path: str, across_path: str, chec
                     delay: str = "2 hours") -> None:
     """Emit closed hours of all available input in append mode, then stop."""
     use_streaming_defaults(raw.sparkSession)
-    query = (watermarked_stream(raw, delay).writeStream.outputMode("append")
-             .foreachBatch(WatermarkedSink(per_device_path, across_path))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    with state_partitions(raw.sparkSession):
+        query = (watermarked_stream(raw, delay).writeStream.outputMode("append")
+                 .foreachBatch(WatermarkedSink(per_device_path, across_path))
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
     query.awaitTermination()
