@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -54,9 +54,9 @@ def _read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame
         return spark.createDataFrame([], like.schema)
 
 
-def day_of(day_hour: F.Column) -> F.Column:
+def day_of(hour_text: Column) -> Column:
     """The MM/dd/yyyy part of a day_hour: the partition of the rollup tables."""
-    return F.substring(day_hour, 1, 10)
+    return F.substring(hour_text, 1, 10)
 
 
 class RollupUpsert:
@@ -115,7 +115,7 @@ def read_rollup(spark: SparkSession, path: str, columns: list[str]) -> DataFrame
     return spark.read.parquet(path).select(*columns)
 
 
-def event_time(raw_datetime: F.Column) -> F.Column:
+def event_time(raw_datetime: Column) -> Column:
     """Log wall-clock time read as UTC, as a TIMESTAMP for watermarks and windows."""
     text = raw_datetime
     return F.when(parse_log_time(text).isNotNull(), F.try_make_timestamp(
