@@ -66,8 +66,9 @@ class RollupUpsert:
     the full current counts of every changed (day_hour, client_ip); the
     handler rebuilds only the days it touches (stored rows of those days
     minus the changed keys, plus the changed rows), overwrites just those
-    partitions with one file each, and recomputes the across-device rows of
-    the same days. Re-running a batch after a failure writes the same rows.
+    partitions (range-partitioned, so a busy day spans several files), and
+    recomputes the across-device rows of the same days. Re-running a batch
+    after a failure writes the same rows.
     """
 
     def __init__(self, per_device_path: str, across_path: str | None = None):
@@ -86,14 +87,17 @@ class RollupUpsert:
                       & stored["client_ip"].eqNullSafe(F.col("c.client_ip")), "left_anti"))
         # Staged once: the write below replaces files that this plan reads,
         # so the lineage is cut first.
+        # Range partitioning by (day, client) keeps the files per day few while
+        # spreading a day that holds most of the rows over several tasks.
         merged = self.staging.stage(
-            kept.select(*PER_DEVICE_OUT, "day").unionByName(changed).repartition("day"), "merged")
+            kept.select(*PER_DEVICE_OUT, "day").unionByName(changed)
+            .repartitionByRange("day", "client_ip"), "merged")
         # Dynamic overwrite replaces only the days written here, whatever the session default.
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(self.per_device_path))
         if self.across_path:
             across = across_device_counts(merged).withColumn("day", day_of(F.col("day_hour")))
-            (across.select(*ACROSS_OUT, "day").repartition("day")
+            (across.select(*ACROSS_OUT, "day").repartitionByRange("day", "day_hour")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("day").parquet(self.across_path))
 
