@@ -79,6 +79,7 @@ def test_rollups(spark):
 
 
 def test_per_device_null_client_sorts_first(spark):
+    # Made-up curated rows: a missing client and methods that count nowhere.
     rows = [(0, None, "03/04/2024 10:00:00", "GET", "/", 200, "1.0 KB", "a", "Y"),
             (1, "10.0.0.1", "03/04/2024 10:00:01", "OPTIONS", "/", 200, "1.0 KB", "a", "Y"),
             (2, "10.0.0.1", "03/04/2024 10:00:02", "get", "/", 200, "1.0 KB", "a", "Y")]
