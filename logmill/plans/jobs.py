@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from logmill.operators.amplify import (
     advance_seed_rows, amplify_lines, amplify_round, render, sample_with_duplicates,
 )
+from logmill.operators.drilldown import key_rows
 from logmill.operators.layers import (
     cleansed_layer, cleansed_rows, curated_layer, fill_nulls, raw_columns, raw_layer,
 )
@@ -144,6 +145,11 @@ def drilldown_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
                             show=True)
 
 
+def limit_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten per-device rows of the access log (row_id below 10)."""
+    return key_rows(agg_per_device(_curated_from_access_log(spark, data_dir)), 10)
+
+
 def approx_clients_per_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact requests and estimated distinct clients per hour of the access log.
 
