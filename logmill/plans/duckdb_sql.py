@@ -162,3 +162,66 @@ SELECT line_no,
                  coalesce(size, '-'), '"' || coalesce(referrer, '-') || '"',
                  '"' || coalesce(user_agent, '-') || '"', '"' || coalesce(trailer, '-') || '"') AS line
 FROM ({_fields('seed_log', ['line_no'])})"""
+
+
+_ACCESS_FIELDS = _fields("access_log", ["file_name", "line_no"])
+
+# Time text of a column named datetime as MM/dd/yyyy HH:mm:ss, NULL unless a valid log time.
+_US_TIME = ("CASE WHEN regexp_full_match(datetime, '[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')"
+            " AND try_cast(substr(datetime, 8, 4) || '-' || lpad(CAST(" + _MONTH + " AS VARCHAR), 2, '0')"
+            " || '-' || substr(datetime, 1, 2) AS DATE) IS NOT NULL"
+            " THEN lpad(CAST(" + _MONTH + " AS VARCHAR), 2, '0') || '/' || substr(datetime, 1, 2) || '/'"
+            " || substr(datetime, 8, 4) || ' ' || substr(datetime, 13, 8) END")
+
+# Size text of a column named size in kilobytes, NULL unless digits only.
+_KB = ("CASE WHEN regexp_full_match(size, '[0-9]+') THEN"
+       " coalesce(NULLIF(ltrim(substr(lpad(size, CAST(greatest(length(size), 4) AS INTEGER), '0'), 1,"
+       " CAST(greatest(length(size), 4) AS INTEGER) - 3), '0'), ''), '0') || '.' ||"
+       " coalesce(NULLIF(rtrim(right(lpad(size, CAST(greatest(length(size), 4) AS INTEGER), '0'), 3), '0'), ''), '0')"
+       " || ' KB' END")
+
+# The seven kept fields of every stored line, named as in the raw layer.
+SELECTED_LOG_FIELDS_SQL = ACCESS_LOG_RAW_ROWS_SQL
+
+# Request line with its method and unscrubbed target.
+SPLIT_REQUEST_SQL = f"""
+SELECT file_name, line_no, request_line, split_part(request_line, ' ', 1) AS method,
+       CASE WHEN strpos(request_line, ' ') > 0 THEN split_part(request_line, ' ', 2) END AS target
+FROM ({_ACCESS_FIELDS})"""
+
+# Time field and its text without brackets.
+STRIPPED_TIMES_SQL = f"""
+SELECT file_name, line_no, time_token,
+       replace(replace(split_part(time_token, ' ', 1), '[', ''), ']', '') AS datetime
+FROM ({_ACCESS_FIELDS})"""
+
+# Request target and referrer before and after scrubbing.
+SCRUBBED_URLS_SQL = f"""
+SELECT file_name, line_no, target, {_SCRUB.format(c='target')} AS request,
+       referrer, {_SCRUB.format(c='referrer')} AS scrubbed_referrer
+FROM (SELECT *, CASE WHEN strpos(request_line, ' ') > 0 THEN split_part(request_line, ' ', 2) END AS target
+      FROM ({_ACCESS_FIELDS}))"""
+
+# Referrer field and its raw-layer value.
+REFERRER_DEFAULTS_SQL = f"""
+SELECT file_name, line_no, referrer,
+       CASE WHEN referrer = '-' THEN 'NA' WHEN referrer IS NULL THEN 'None'
+            ELSE {_SCRUB.format(c='referrer')} END AS raw_referrer
+FROM ({_ACCESS_FIELDS})"""
+
+# Landed referrer and its Y/N flag.
+REFERRER_FLAGS_SQL = """
+SELECT row_id, referrer, CASE WHEN referrer = 'NA' THEN 'N' ELSE 'Y' END AS referer_present
+FROM raw_landing"""
+
+# Landed size and its kilobyte text.
+LANDED_SIZES_KB_SQL = f"SELECT row_id, size, {_KB} AS size_kb FROM raw_landing"
+
+# Landed time text and its MM/dd/yyyy HH:mm:ss form.
+LANDED_US_TIMES_SQL = f"SELECT row_id, datetime, {_US_TIME} AS us_datetime FROM raw_landing"
+
+# Distinct cleaned landed rows over the eight value columns.
+DISTINCT_LANDED_REQUESTS_SQL = "SELECT DISTINCT " + ", ".join(
+    _CLEAN.format(c=c) + f" AS {c}" for c in
+    ["client_ip", "datetime", "method", "request", "status_code", "size", "referrer", "user_agent"]
+) + " FROM raw_landing"
