@@ -8,9 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-# Deletes nothing and lower-cases A-Z only, so that multi-byte UTF-8 letters stay as they are.
+# Lower-cases A-Z only: multi-byte UTF-8 letters stay as they are.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
+# Also turns ASCII other than letters and digits into spaces.
+ALPHANUMERIC = bytes(LOWER[b] if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+
 
 def utf8(text: str | None) -> bytes:
     """UTF-8 bytes of a text; empty for NULL."""
