@@ -25,6 +25,7 @@ SIZE = 8
 GRAMS = (3, 4, 5)
 SAMPLE_PER_CLASS = 1500   # labelled documents of either class that training takes at most
 EPOCHS = 12
+LEFT_OUT = 0.3
 THRESHOLD = 0.3
 
 
@@ -61,9 +62,11 @@ class ToxicityModel:
         self.weights = rng.normal(0, 1, SIZE).astype(np.float32)
         self.bias = -4.0
 
-    def forward(self, words: Words) -> tuple[np.ndarray, ...]:
+    def forward(self, words: Words, left_out: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
         means = np.add.reduceat(self.vectors[words.grams], words.gram_starts, axis=0) / words.lengths[:, None]
         scores = (means @ self.weights)[words.of]
+        if left_out is not None:
+            scores = np.where(left_out, -50.0, scores)
         top = np.maximum.reduceat(scores, words.starts)
         counts = np.diff(np.append(words.starts, len(words.of)))
         raised = np.exp(scores - np.repeat(top, counts))
@@ -80,7 +83,8 @@ class ToxicityModel:
         for _ in range(epochs):
             for at in rng.permutation(len(ready)):
                 words, truth = ready[at]
-                chance, share, counts, means = self.forward(words)
+                # Leaving out words at random makes each insult count, not only the strongest of a text.
+                chance, share, counts, means = self.forward(words, rng.random(len(words.of)) < LEFT_OUT)
                 error = (chance - truth) / len(truth)
                 by_word = np.bincount(words.of, np.repeat(error, counts) * share, len(words.lengths))
                 slope_weights = by_word @ means
