@@ -208,3 +208,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     judged = judge_quality(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang"))
     return judged.select("doc_id", *MEASURES.names[:5], "base_failed", "kept", "log_perplexity")
+
+
+def keep_good_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that pass (see ``judge_quality``), with all their columns."""
+    results = (*MEASURES.names, "base_failed", "kept", "in_band", "band_lang", "usual", "low", "high")
+    own = {c: f"_own_{c}" for c in docs.columns if c in results}
+    kept = judge_quality(docs.withColumnsRenamed(own)).where("kept").drop(*results)
+    return kept.withColumnsRenamed({v: k for k, v in own.items()}).select(*docs.columns)
