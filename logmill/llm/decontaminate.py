@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.llm.text import ALPHANUMERIC, utf8
+from logmill.llm.text import ALPHANUMERIC, small_batches, utf8
 
 WINDOW = 10
-SHARD_WORDS = 2 ** 20       # a shard ends with the document that reaches this many words
+SHARD_WORDS = 2 ** 19       # a shard ends with the document that reaches this many words
 BENCHMARK_BLOCK = 2 ** 24   # bytes of benchmark text searched in one pass over the documents
 SAMPLE = 16
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -205,7 +205,7 @@ def cut_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     at, spans_at = found.columns.index("text"), found.columns.index("hit_words")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             columns = batch.columns
             columns[at] = pa.array([cut(t.as_py(), s.as_py()) for t, s in zip(columns[at], columns[spans_at])], columns[at].type)
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names)

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logmill.llm.text import small_batches
+
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q s samp small span strike "
              "strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -29,7 +31,7 @@ FEATURES = PATH_BUCKETS + WORD_BUCKETS + 3
 SAMPLE_PAGES = 200     # pages that training reads at most
 LAYOUTS = 6            # layouts made of each of them
 EPOCHS = 6
-BATCH_BLOCKS = 20_000  # blocks labelled at once
+BATCH_BLOCKS = 10_000  # blocks labelled at once
 
 
 class Blocks(HTMLParser):
@@ -233,7 +235,7 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     at, names = pages.columns.index("html"), pages.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1000):
             found = [Blocks(v.as_py() or "").found for v in batch.column(at)]
             texts, waiting = [""] * len(found), []
             for i in sorted((i for i, blocks in enumerate(found) if blocks), key=lambda i: len(found[i])):

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logmill.llm.text import map_texts, utf8
+from logmill.llm.text import map_texts, small_batches, utf8
 from logmill.sinks.staging import stage
 
 WHITESPACE = " \t\n\x0b\x0c\r"
@@ -40,15 +40,14 @@ def trigrams(data: bytes) -> np.ndarray:
 
 
 def count_trigrams(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``gram`` and ``n`` over all texts: counted per Arrow batch, then summed by Spark."""
+    """``gram`` and ``n`` over all texts: counted in each task, then summed by Spark."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            found = [np.unique(trigrams(utf8(v.as_py())), return_counts=True) for v in batch.column(0)]
-            keys, at = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-            n = np.bincount(at, np.concatenate([c for _, c in found]), len(keys)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["gram", "n"])
+        keys, n = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        for batch in small_batches(batches):
+            more, times = np.unique(np.concatenate([trigrams(utf8(v.as_py())) for v in batch.column(0)]), return_counts=True)
+            keys, at = np.unique(np.concatenate([keys, more]), return_inverse=True)
+            n = np.bincount(at, np.concatenate([n, times]), len(keys)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["gram", "n"])
 
     return docs.select(text).mapInArrow(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 

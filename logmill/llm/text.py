@@ -20,11 +20,18 @@ def utf8(text: str | None) -> bytes:
     return b"" if text is None else text.encode("utf-8", "surrogatepass")
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what a task works out for one of them stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def map_texts(docs: DataFrame, text: str, results: T.StructType, rate: Callable[[str | None], tuple]) -> DataFrame:
     """``docs`` with the columns ``results``, which ``rate`` works out from each whole text.
 
     Columns of ``docs`` with the same names are replaced. Rows pass through in Arrow batches, so a
-    task holds one batch at a time.
+    task holds one of them at a time.
     """
     kept = [f for f in docs.schema.fields if f.name not in results.names]
     frame = docs.select(*[_quoted(f.name) for f in kept])
@@ -32,7 +39,7 @@ def map_texts(docs: DataFrame, text: str, results: T.StructType, rate: Callable[
     arrow = pa.schema([(f.name, _arrow_type(f.dataType)) for f in results.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rated = [rate(value.as_py()) for value in batch.column(names.index(text))]
             made = [pa.array([r[i] for r in rated], arrow.field(i).type) for i in range(len(arrow))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *made], [*names, *arrow.names])

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logmill.llm.text import ALPHANUMERIC, utf8
+from logmill.llm.text import ALPHANUMERIC, small_batches, utf8
 
 BUCKETS = 2 ** 17
 SIZE = 8
@@ -127,12 +127,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     at, names = docs.columns.index("text"), docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = []
-            for i in range(0, batch.num_rows, 256):
-                texts = [distinct_words(v.as_py()) for v in batch.column(at)[i:i + 256]]
-                scores.append(model.forward(Words(texts))[0])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate([*scores, []]), pa.float64())], [*names, "score"])
+        for batch in small_batches(batches):
+            scores = model.forward(Words([distinct_words(v.as_py()) for v in batch.column(at)]))[0]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*names, "score"])
 
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())]))
 
