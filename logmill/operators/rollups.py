@@ -52,30 +52,24 @@ def agg_across_device(per_device: DataFrame) -> DataFrame:
     return ordered.select(*ACROSS_DEVICE_COLUMNS)
 
 
-def approx_clients_per_hour(curated: DataFrame, rsd: float = 0.01,
-                            exact_below: int = 10_000) -> DataFrame:
+def first_per_device(curated: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows of ``agg_per_device``, without ordering and numbering the rest."""
+    order = [F.col("day_hour").asc(), F.col("client_ip").asc_nulls_first()]
+    first = per_device_counts(curated).orderBy(*order).limit(n)
+    return with_dense_ids(first, order).select(*PER_DEVICE_COLUMNS)
+
+
+def approx_clients_per_hour(curated: DataFrame, log_size: int = 14) -> DataFrame:
     """Exact requests and an estimated distinct-client count per hour.
 
-    Large hours are estimated with a HyperLogLog++ sketch merged across
-    partitions, so an hour holding a third of all rows never has its
-    clients gathered in one place; ``rsd`` is the sketch's relative standard
-    deviation. A sketch's register collisions matter most in small hours, so
-    hours estimated below ``exact_below`` clients are counted exactly, which
-    is cheap there: at most that many (hour, client) pairs per hour reach the
-    shuffle. The list of small hours has one row per hour of the log's time
-    span and is broadcast.
+    Sketches of 2^``log_size`` registers are merged across partitions, so an hour holding a third
+    of all rows never has its clients gathered in one place. The same estimate serves small hours,
+    where it is as good as exact.
     """
-    timed = timed_hours(curated)
-    estimated = timed.groupBy("day_hour").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.approx_count_distinct("client_ip", rsd).alias("sketch"))
-    small = estimated.where(F.col("sketch") < exact_below).select("day_hour")
-    exact = (timed.join(F.broadcast(small), "day_hour", "left_semi")
-             .select("day_hour", "client_ip").distinct()
-             .groupBy("day_hour").agg(F.count("client_ip").alias("exact")))
-    return (estimated.join(exact, "day_hour", "left")
-            .select("day_hour", "requests",
-                    F.coalesce(F.col("exact"), F.col("sketch")).cast("long").alias("clients_est"))
+    sketch = F.hll_sketch_agg("client_ip", F.lit(log_size))
+    return (timed_hours(curated).groupBy("day_hour")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("long").alias("clients_est"))
             .orderBy("day_hour"))
 
 

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from logmill.operators.amplify import (
     advance_seed_rows, amplify_lines, amplify_round, render, sample_with_duplicates,
 )
-from logmill.operators.drilldown import key_rows
 from logmill.operators.layers import (
     cleansed_layer, cleansed_rows, curated_layer, fill_nulls, raw_columns, raw_layer,
 )
 from logmill.operators.rollups import (
-    agg_across_device, agg_per_device, approx_clients_per_hour, status_classes_per_hour,
+    agg_across_device, agg_per_device, approx_clients_per_hour, first_per_device, per_device_counts,
+    status_classes_per_hour,
 )
 from logmill.plans.batch import Publication, build_layers, drilldown_report, row_counts
 from logmill.plans.mock import mock_load
@@ -105,8 +105,7 @@ def cleansed_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def curated_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated layer of the landed raw rows, published to CSV, catalog and warehouse."""
     out = _publication(spark, "curated-layer")
-    cleansed = out.publish(cleansed_layer(_raw_landing(spark, data_dir)), CLEANSED_TABLE)
-    out.publish(curated_layer(cleansed), CURATED_TABLE)
+    out.publish(curated_layer(cleansed_layer(_raw_landing(spark, data_dir))), CURATED_TABLE)
     return _copy(spark, out, CURATED_TABLE)
 
 
@@ -119,15 +118,15 @@ def agg_per_device_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly per-client method counts of the access log, published as one CSV file."""
     out = _publication(spark, "per-device")
     out.publish(agg_per_device(_curated_from_access_log(spark, data_dir)), PER_DEVICE_TABLE)
-    return _copy(spark, out, PER_DEVICE_TABLE)
+    return _copy(spark, out, PER_DEVICE_TABLE).orderBy("row_id")
 
 
 def agg_across_device_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly client counts and method totals of the access log, published as one CSV file."""
     out = _publication(spark, "across-device")
-    per_device = out.publish(agg_per_device(_curated_from_access_log(spark, data_dir)), PER_DEVICE_TABLE)
+    per_device = per_device_counts(_curated_from_access_log(spark, data_dir))
     out.publish(agg_across_device(per_device), ACROSS_DEVICE_TABLE)
-    return _copy(spark, out, ACROSS_DEVICE_TABLE)
+    return _copy(spark, out, ACROSS_DEVICE_TABLE).orderBy("row_id")
 
 
 def run_batch_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,25 +139,20 @@ def run_batch_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def drilldown_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleansed requests of the clients in the first ten per-device rows, copied to the warehouse."""
     out = _publication(spark, "drilldown")
-    tables = build_layers(scan_access_log(spark, _table(data_dir, ACCESS_LOG)), out)
-    return drilldown_report(tables[CLEANSED_TABLE], tables[PER_DEVICE_TABLE], 10, out.warehouse,
-                            show=True)
+    fields = scan_access_log(spark, _table(data_dir, ACCESS_LOG))
+    cleansed = stage(cleansed_layer(raw_columns(fields)), "drilldown-cleansed")
+    first = stage(first_per_device(curated_layer(cleansed), 10), "drilldown-keys")
+    return drilldown_report(cleansed, first, 10, out.warehouse, show=True)
 
 
 def limit_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten per-device rows of the access log (row_id below 10)."""
-    return key_rows(agg_per_device(_curated_from_access_log(spark, data_dir)), 10)
+    return first_per_device(_curated_from_access_log(spark, data_dir), 10)
 
 
 def approx_clients_per_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact requests and estimated distinct clients per hour of the access log.
-
-    The estimate reads its input twice (sketch, then exact counts of small
-    hours), so the curated columns it needs are saved once first, as the
-    curated table is in the layer build.
-    """
-    curated = _curated_from_access_log(spark, data_dir).select("datetime", "client_ip", "method")
-    return approx_clients_per_hour(stage(curated, "approx-clients"))
+    """Exact requests and estimated distinct clients per hour of the access log."""
+    return approx_clients_per_hour(_curated_from_access_log(spark, data_dir))
 
 
 def status_breakdown_per_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,7 +263,7 @@ def render_log_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _write_lines(spark: SparkSession, lines: DataFrame, job: str) -> DataFrame:
     path = os.path.join(run_folder(spark, job), "lines")
     lines.write.text(path)
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"))
 
 
 def amplify_seed_log_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def mock_load(seed_fields: DataFrame, n: int, pct: int, seed: int, root: str,
     spark = seed_fields.sparkSession
     lines_path = os.path.join(root, "lines")
     amplify_lines(seed_fields, n, pct, seed).write.text(lines_path)
-    lines = spark.read.text(lines_path).select(F.col("value").alias("line"))
+    lines = spark.read.text(lines_path, lineSep="\n").select(F.col("value").alias("line"))
     topic = topic or Topic(path=os.path.join(root, "topic"))
     topic.publish(lines_as_messages(lines))
     landed = land_topic(spark, topic, os.path.join(root, "raw"), os.path.join(root, "checkpoint"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,14 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrite ``path`` with header CSV, one file when ``single_file``.
 
     A single file is written by one task; ask for it only for small tables
-    such as the hourly rollups.
+    such as the hourly rollups. It is in ``row_id`` order.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    if single_file and "row_id" in df.columns:
+        out = out.sortWithinPartitions("row_id")
+    # Spaces at the edges of a value are part of it.
+    (out.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def quote_name(name: str) -> str:
@@ -24,19 +29,27 @@ def quote_name(name: str) -> str:
 
 
 def save_table(df: DataFrame, database: str, table: str) -> DataFrame:
-    """Create ``database`` if absent, overwrite the table and return it.
+    """Create ``database`` if absent, make ``df`` the content of its table and return what was written.
 
-    The table is stored at the database's own location under its name and
-    registered with that location, so an overwrite replaces the files even
-    when the catalog no longer lists the table (an in-memory catalog forgets
-    its tables when the application ends, while the files stay).
+    Every version is written to a folder of its own at the database's location, and the catalog
+    table is then pointed at it. Readers of an earlier version keep its files, and of two
+    writers at once each returns its own rows; the table shows those of the later one. Old
+    versions stay until someone removes their folders.
     """
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)}")
     name = f"{quote_name(database)}.{quote_name(table)}"
-    location = spark.catalog.getDatabase(database).locationUri.rstrip("/") + "/" + table
-    df.write.mode("overwrite").option("path", location).saveAsTable(name)
-    return spark.table(name)
+    root = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+    location = f"{root}/{table}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(location)
+    written = spark.read.parquet(location)
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes != written.dtypes:
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} has other columns and owns its files; drop it first")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")  # an external table's files stay
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    return written
 
 
 @dataclass

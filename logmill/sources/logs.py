@@ -9,24 +9,17 @@ from logmill.functions import is_blank, parse_log_fields
 from logmill.schemas import ACCESS_LOG_SCHEMA, LOG_FIELDS, TOPIC_SCHEMA
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a batch input at least one partition per core.
-
-    A large table already has many splits and is left alone; a small one
-    stored in few row groups would otherwise parse on a handful of cores.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def read_access_log(spark: SparkSession, path: str) -> DataFrame:
     """Log lines stored as a table of (file_name, line_no, line)."""
-    return spread(spark.read.schema(ACCESS_LOG_SCHEMA).parquet(path))
+    return spark.read.schema(ACCESS_LOG_SCHEMA).parquet(path)
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """Plain log text files as (file_name, line); any Hadoop path or glob."""
-    return (spark.read.text(path)
+    """Plain log text files as (file_name, line); any Hadoop path or glob.
+
+    Only a newline ends a line: a carriage return is part of it.
+    """
+    return (spark.read.text(path, lineSep="\n")
             .select(F.input_file_name().alias("file_name"), F.col("value").alias("line")))
 
 
@@ -48,7 +41,7 @@ def scan_access_log(spark: SparkSession, path: str) -> DataFrame:
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """A topic's messages saved as a table with the topic source's columns."""
-    return spread(spark.read.schema(TOPIC_SCHEMA).parquet(path))
+    return spark.read.schema(TOPIC_SCHEMA).parquet(path)
 
 
 def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -45,7 +45,7 @@ def topic_stream(spark: SparkSession, topic: Topic, files_per_trigger: int | Non
     return _stream_parquet(reader, spark, topic.path)
 
 
-def log_table_stream(spark: SparkSession, path: str, files_per_trigger: int | None = 1) -> DataFrame:
+def log_table_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stored log lines (file_name, line_no, line) as a stream, file by file."""
     reader = spark.readStream.schema(ACCESS_LOG_SCHEMA)
     if files_per_trigger:
@@ -88,15 +88,17 @@ def state_partitions(spark: SparkSession, partitions: int | None = None):
         spark.conf.set(key, previous)
 
 
-def run_available(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet") -> None:
+def run_available(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
+                  partitions: int | None = None) -> None:
     """Append a stream to files at ``path``: all available input, then stop.
 
     The checkpoint records processed offsets or files and the file sink's
     log commits each micro-batch once, so a restart resumes after the last
-    committed batch without repeats or losses.
+    committed batch without repeats or losses. ``partitions`` sets the state
+    partitions for good when the stream first starts: choose it for its final size.
     """
     use_streaming_defaults(stream.sparkSession)
-    with state_partitions(stream.sparkSession):
+    with state_partitions(stream.sparkSession, partitions):
         query = (stream.writeStream.format(fmt).option("path", path)
                  .option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())

@@ -103,10 +103,11 @@ class RollupUpsert:
 
 
 def run_rollups(raw: DataFrame, per_device_path: str, checkpoint: str,
-                across_path: str | None = None) -> None:
+                across_path: str | None = None,
+                partitions: int | None = None) -> None:
     """Keep the rollup tables current for all available input, then stop."""
     use_streaming_defaults(raw.sparkSession)
-    with state_partitions(raw.sparkSession):
+    with state_partitions(raw.sparkSession, partitions):
         query = (per_device_stream(raw).writeStream.outputMode("update")
                  .foreachBatch(RollupUpsert(per_device_path, across_path))
                  .option("checkpointLocation", checkpoint)
@@ -172,10 +173,11 @@ def watermarked_stream(raw: DataFrame, delay: str = "2 hours") -> DataFrame:
 
 
 def run_watermarked(raw: DataFrame, per_device_path: str, across_path: str, checkpoint: str,
-                    delay: str = "2 hours") -> None:
+                    delay: str = "2 hours",
+                    partitions: int | None = None) -> None:
     """Emit closed hours of all available input in append mode, then stop."""
     use_streaming_defaults(raw.sparkSession)
-    with state_partitions(raw.sparkSession):
+    with state_partitions(raw.sparkSession, partitions):
         query = (watermarked_stream(raw, delay).writeStream.outputMode("append")
                  .foreachBatch(WatermarkedSink(per_device_path, across_path))
                  .option("checkpointLocation", checkpoint)

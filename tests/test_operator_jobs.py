@@ -55,3 +55,12 @@ def test_count_by_method(spark, odd, fields):
             c[i] += method == m
     got = {r.client_ip: [r.no_get, r.no_post, r.no_head] for r in ops.count_by_method_job(spark, odd).collect()}
     assert got == expected
+
+
+def test_sampled_lines_are_lines_of_the_log(spark, test_data_dir):
+    from logmill.plans.jobs import sample_with_duplicates_job
+
+    data_dir = os.path.join(test_data_dir, "sf0.001")
+    sample = sample_with_duplicates_job(spark, data_dir)
+    log = spark.read.parquet(os.path.join(data_dir, "access_log.parquet"))
+    assert sample.count() and sample.join(log, "line", "left_anti").count() == 0

@@ -136,3 +136,32 @@ def test_save_table_overwrites_files_the_catalog_forgot(spark):
     spark.sql("DROP TABLE forgetful.t")
     second = spark.createDataFrame([(3, "c")], "id long, v string")
     assert [tuple(r) for r in save_table(second, "forgetful", "t").collect()] == [(3, "c")]
+
+
+def test_earlier_versions_of_a_table_stay_readable(spark):
+    from logmill.sinks.outputs import save_table
+
+    first = save_table(spark.createDataFrame([(1, " a ")], "row_id long, v string"), "versions", "t")
+    by_name = spark.table("versions.t")
+    save_table(spark.createDataFrame([(2, "b")], "row_id long, v string"), "versions", "t")
+    assert [tuple(r) for r in first.collect()] == [tuple(r) for r in by_name.collect()] == [(1, " a ")]
+    assert [tuple(r) for r in spark.table("versions.t").collect()] == [(2, "b")]
+
+
+def test_builds_at_the_same_time_keep_their_own_rows(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from logmill.sinks.outputs import save_table
+
+    save = lambda n: save_table(spark.range(n).withColumnRenamed("id", "row_id"), "versions", "shared").count()
+    with ThreadPoolExecutor(3) as pool:
+        assert list(pool.map(save, [10, 200, 3000])) == [10, 200, 3000]
+
+
+def test_csv_copies_keep_edge_spaces_and_order(spark, out_dir):
+    from logmill.sinks.outputs import write_csv
+
+    rows = [(i, f" v{i}\t") for i in range(50)]
+    write_csv(spark.createDataFrame(rows[::-1], "row_id long, v string").repartition(4), f"{out_dir}/c", single_file=True)
+    back = spark.read.csv(f"{out_dir}/c", header=True, schema="row_id long, v string")
+    assert [tuple(r) for r in back.collect()] == rows
