@@ -219,7 +219,9 @@ def made_up_layouts(texts: list[str], rng: random.Random) -> Iterator[tuple[np.n
 
 def fit_labeller(pages: DataFrame, most: int = SAMPLE_PAGES) -> BlockLabeller:
     """A labeller trained on layouts made from the texts of at most ``most`` pages, chosen by a hash."""
-    rows = pages.select("html").where("html is not null").orderBy(F.xxhash64("html"), "html").limit(most).collect()
+    known = pages.select("html", F.xxhash64("html").alias("key")).where("html is not null")
+    chosen = known.select("key").distinct().orderBy("key").limit(most)  # few, so only their pages leave the scan
+    rows = known.join(F.broadcast(chosen), "key").groupBy("key").agg(F.min("html").alias("html")).orderBy("key").collect()
     rng, texts = random.Random(1), [[text for _, text, _ in Blocks(r["html"]).found] for r in rows]
     made = [layout for own in texts if own for layout in made_up_layouts(rng.sample(own, len(own)), rng)]
     return BlockLabeller().fit(made) if made else BlockLabeller()

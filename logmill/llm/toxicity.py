@@ -107,10 +107,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
     At most ``per_class`` documents of either class are used, chosen by a hash of the id, each with its
     whole text. Rows without a label teach nothing; without any row of a class the scores stay low.
     """
-    known = (docs.where(~held_out("doc_id")).select("doc_id", "text")
-             .join(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id"))
-    order = [F.xxhash64("doc_id"), "doc_id", "text"]
-    rows = [r for toxic in (0, 1) for r in known.where(F.col("toxic") == toxic).orderBy(*order).limit(per_class).collect()]
+    known = labels.where(F.col("toxic").isin(0, 1) & ~held_out("doc_id")).select("doc_id", "toxic").distinct()
+    known = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    of = [known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for toxic in (0, 1)]
+    # The chosen ids are few, so only their texts leave the scan.
+    chosen = docs.join(F.broadcast(of[0].union(of[1])), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    rows = sorted(chosen.collect(), key=lambda r: (r["toxic"], r["doc_id"]))
     return ToxicityModel().fit([distinct_words(r["text"]) for r in rows], np.array([float(r["toxic"]) for r in rows]))
 
 
