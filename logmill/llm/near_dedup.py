@@ -164,7 +164,8 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     numbered = docs.withColumn("_row", F.monotonically_increasing_id()).withColumnRenamed("fingerprint", "_own_fingerprint")
     marked = stage(fingerprint_documents(numbered), "near-dedup")
     first = group_near_duplicates(marked, ["doc_id", "_row"]).select(F.col("first._row").alias("_row")).distinct()
-    kept = marked.join(first, "_row", "left_semi").drop("fingerprint", "_row")
+    # The rows to keep grow with the corpus, so they are never broadcast; hashing them spares sorting the texts.
+    kept = marked.join(first.hint("shuffle_hash"), "_row", "left_semi").drop("fingerprint", "_row")
     return kept.withColumnRenamed("_own_fingerprint", "fingerprint").select(*docs.columns)
 
 
