@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.llm.text import ALPHANUMERIC, small_batches, utf8
+from logmill.llm.text import ALPHANUMERIC, use_small_arrow_batches, utf8
 
 WINDOW = 10
 SHARD_WORDS = 2 ** 19       # a shard ends with the document that reaches this many words
@@ -142,7 +142,8 @@ def cut_words(text: str, hit: np.ndarray) -> str:
     return b"".join([*kept, data[at:]]).decode("utf-8", "surrogatepass")
 
 
-def _search(docs: DataFrame, phrases: Phrases) -> DataFrame:
+def _search(docs: DataFrame, phrases: Phrases, cut: bool) -> DataFrame:
+    """``docs`` with the hits of ``phrases`` added to earlier ones; ``cut`` takes all hit words out of the texts."""
     names = docs.columns
     text_at, words_at, items_at = names.index("text"), names.index("hit_words"), names.index("items")
 
@@ -169,12 +170,15 @@ def _search(docs: DataFrame, phrases: Phrases) -> DataFrame:
         columns[rows.schema.get_field_index("n_words")] = pa.array([len(hit) for hit, _ in hits], pa.int64())
         columns[words_at] = pa.array([[list(s) for s in x] for x in spans], pa.list_(pa.list_(pa.int64())))
         columns[items_at] = pa.array(items, pa.list_(pa.string()))
+        if cut:
+            texts = [cut_words(t.as_py(), hit) if hit.any() else t.as_py() for t, (hit, _) in zip(columns[text_at], hits)]
+            columns[text_at] = pa.array(texts, columns[text_at].type)
         return pa.RecordBatch.from_arrays(columns, names)
 
     return docs.mapInArrow(run, docs.schema)
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, cut: bool = False) -> DataFrame:
     """``docs`` with ``n_words``, ``hit_words`` ([first, end) word numbers) and ``items`` (ids as text).
 
     Words are runs of ASCII letters, digits and all non-ASCII characters, A-Z lower-cased. A word is hit
@@ -182,7 +186,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     benchmark (``item_id``, ``text``) is searched in blocks of BENCHMARK_BLOCK bytes, one after
     another, so no task holds more than one. NULL texts have no words, items without words never
     occur, an item without an id marks words but isn't listed, and repeated items count once.
+    With ``cut``, hit words are taken out of ``text`` after the last block.
     """
+    use_small_arrow_batches(docs.sparkSession)
     size = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = size // BENCHMARK_BLOCK + 1
     none = {"n_words": F.lit(0).cast("long"), "hit_words": F.lit(None).cast("array<array<long>>"),
@@ -191,7 +197,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in range(blocks):
         items = (benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
                  .select(F.col("item_id").cast("string"), "text").collect())
-        docs = _search(docs, Phrases([tuple(x) for x in items]))
+        docs = _search(docs, Phrases([tuple(x) for x in items]), cut and block == blocks - 1)
     return docs
 
 
@@ -201,25 +207,9 @@ def cut_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Documents of which no word is left are dropped. ``docs`` keeps its columns.
     """
     renamed = {c: f"_own_{c}" for c in docs.columns if c in ("n_words", "hit_words", "items")}
-    found = find_benchmark_passages(docs.withColumnsRenamed(renamed), benchmark)
-    at, spans_at = found.columns.index("text"), found.columns.index("hit_words")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            columns = batch.columns
-            columns[at] = pa.array([cut(t.as_py(), s.as_py()) for t, s in zip(columns[at], columns[spans_at])], columns[at].type)
-            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
-
-    def cut(text: str | None, spans: list | None) -> str | None:
-        if not spans:
-            return text
-        hit = np.zeros(spans[-1][1] + 1, bool)
-        for a, b in spans:
-            hit[a:b] = True
-        return cut_words(text, hit)
-
+    found = find_benchmark_passages(docs.withColumnsRenamed(renamed), benchmark, cut=True)
     left = F.col("n_words") > _n_hit()
-    return (found.mapInArrow(run, found.schema).where(left | (F.size("hit_words") == 0)).drop("n_words", "hit_words", "items")
+    return (found.where(left | (F.size("hit_words") == 0)).drop("n_words", "hit_words", "items")
             .withColumnsRenamed({v: k for k, v in renamed.items()}).select(*docs.columns))
 
 

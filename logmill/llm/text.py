@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # Lower-cases A-Z only: multi-byte UTF-8 letters stay as they are.
@@ -14,6 +14,8 @@ LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 # Also turns ASCII other than letters and digits into spaces.
 ALPHANUMERIC = bytes(LOWER[b] if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
+ARROW_ROWS = 1000
+
 
 def utf8(text: str | None) -> bytes:
     """UTF-8 bytes of a text; empty for NULL."""
@@ -27,12 +29,23 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterato
             yield batch.slice(start, rows)
 
 
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Send ARROW_ROWS rows at a time to Python unless the session names another number than Spark's own.
+
+    Spark counts rows, not bytes, and 10,000 whole texts may take hundreds of MB in the JVM and in Python each.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key) == "10000":
+        spark.conf.set(key, ARROW_ROWS)
+
+
 def map_texts(docs: DataFrame, text: str, results: T.StructType, rate: Callable[[str | None], tuple]) -> DataFrame:
     """``docs`` with the columns ``results``, which ``rate`` works out from each whole text.
 
     Columns of ``docs`` with the same names are replaced. Rows pass through in Arrow batches, so a
     task holds one of them at a time.
     """
+    use_small_arrow_batches(docs.sparkSession)
     kept = [f for f in docs.schema.fields if f.name not in results.names]
     frame = docs.select(*[_quoted(f.name) for f in kept])
     names = [f.name for f in kept]
