@@ -146,7 +146,8 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     places = archives.select("path").mapInArrow(ranges, "path string, start long, length long")
-    return places.repartitionByRange("path", "start").sortWithinPartitions("path", "start").mapInArrow(read, RECORDS)
+    # The places are small and the records behind them aren't: as many tasks read as wrote.
+    return places.repartitionByRange(max(archives.count(), 1), "path", "start").sortWithinPartitions("path", "start").mapInArrow(read, RECORDS)
 
 
 def mark_revisits(pages: DataFrame) -> DataFrame:
