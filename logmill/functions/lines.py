@@ -22,6 +22,26 @@ LINE_OPTIONS = {
 # Fields written inside double quotes when a line is rendered.
 QUOTED_FIELDS = {"request_line", "referrer", "user_agent", "trailer"}
 
+# A quoted field with text between its closing quote and the next space. It may also
+# match a line without such text, which CLOSED_FIELD then leaves as it is.
+TEXT_AFTER_QUOTE = r'(^| )"[^"]*"[^ ]'
+
+# One field after the other; only the first form has text after the closing quote.
+CLOSED_FIELD = r'\G(?:("[^"]*")[^ ]+( |\z)|((?:"[^"]*"|[^" ][^ ]*|)(?: |\z)))'
+
+
+def _end_at_closing_quote(line: Column) -> Column:
+    """``line`` without text that stands between a closing quote and the next space."""
+    return F.when(line.rlike(TEXT_AFTER_QUOTE), F.regexp_replace(line, CLOSED_FIELD, "$1$2$3")).otherwise(line)
+
+
+def _without_empty_last_quotes(line: Column) -> Column:
+    """``line`` without a last field of quotes alone, which the CSV parser would read as a quote."""
+    return (F.when(line.isin('"', '""'), F.lit(" "))
+            .when(line.endswith(' ""'), F.substring(line, F.lit(1), F.length(line) - 2))
+            .when(line.endswith(' "'), F.substring(line, F.lit(1), F.length(line) - 1))
+            .otherwise(line))
+
 
 def parse_log_fields(line: Column) -> Column:
     """Struct of the eleven text fields of a line, by the declared line schema.
@@ -29,9 +49,11 @@ def parse_log_fields(line: Column) -> Column:
     Two adjacent spaces give a NULL field and shift the later ones, an
     unclosed quote takes the rest of the line, missing trailing fields are
     NULL and fields after the eleventh are ignored. A carriage return that
-    ends the line belongs to no field. Values are not trimmed or decoded.
+    ends the line belongs to no field, nor does text between a closing quote
+    and the next space. Values are not trimmed or decoded.
     """
-    return F.from_csv(strip_trailing_cr(line), LOG_LINE_SCHEMA.simpleString(), LINE_OPTIONS)
+    tidy = _without_empty_last_quotes(_end_at_closing_quote(strip_trailing_cr(line)))
+    return F.from_csv(tidy, LOG_LINE_SCHEMA.simpleString(), LINE_OPTIONS)
 
 
 def render_log_line(*fields: Column) -> Column:

@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.functions import is_blank, parse_log_fields
 from logmill.schemas import ACCESS_LOG_SCHEMA, LOG_FIELDS, TOPIC_SCHEMA
 
+# Valid UTF-8 sequences of two, three and four bytes, each byte read as one ISO-8859-1 character.
+_NEXT = r"[\x80-\xBF]"
+_TWO = rf"[\xC2-\xDF]{_NEXT}"
+_THREE = rf"(?:\xE0[\xA0-\xBF]|[\xE1-\xEC\xEE\xEF]{_NEXT}|\xED[\x80-\x9F]){_NEXT}"
+_FOUR = rf"(?:\xF0[\x90-\xBF]|[\xF1-\xF3]{_NEXT}|\xF4[\x80-\x8F]){_NEXT}{_NEXT}"
+
+# A byte outside all of them: one that starts none, or follows none of the starts up to three bytes back.
+STRAY_BYTE = (rf"(?!{_TWO}|{_THREE}|{_FOUR})[\xC0-\xFF]"
+              rf"|(?<!(?={_TWO}|{_THREE}|{_FOUR})[\xC0-\xFF])(?<!(?={_THREE}|{_FOUR})[\xC0-\xFF]{_NEXT})"
+              rf"(?<!(?={_FOUR})[\xC0-\xFF]{_NEXT}{_NEXT}){_NEXT}")
+
+
+def decode_utf8(value: Column) -> Column:
+    """Binary ``value`` as text; each byte outside a valid UTF-8 sequence becomes one U+FFFD."""
+    text = value.cast("string")
+    replacement = "\ufffd".encode().decode("iso-8859-1")
+    mended = F.regexp_replace(F.decode(value, "ISO-8859-1"), STRAY_BYTE, replacement)
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.encode(mended, "ISO-8859-1").cast("string"))
+
 
 def read_access_log(spark: SparkSession, path: str) -> DataFrame:
     """Log lines stored as a table of (file_name, line_no, line)."""
@@ -51,7 +70,6 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     trailing \\n, \\r\\n or \\r is removed, and NULL, empty or all-space
     messages are dropped.
     """
-    text = F.make_valid_utf8(F.col("value").cast("string"))
-    line = F.regexp_replace(text, r"(\r\n|\n|\r)\z", "")
+    line = F.regexp_replace(decode_utf8(F.col("value")), r"(\r\n|\n|\r)\z", "")
     decoded = messages.select(*(keep or []), line.alias("line"))
     return decoded.where(F.col("line").isNotNull() & ~is_blank(F.col("line")))

@@ -34,7 +34,10 @@ def parse(line: str) -> list | None:
                 out.append(line[i + 1:])
                 break
             out.append(line[i + 1:j])
-            i = j + 2
+            space = line.find(" ", j + 1)
+            if space == -1:
+                break
+            i = space + 1
         else:
             j = line.find(" ", i)
             if j == -1:
