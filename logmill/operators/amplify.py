@@ -8,6 +8,8 @@ driver-side loop, and exact counts come from dense ranks, not from limits.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,6 @@ from logmill.operators.ids import with_dense_ids
 from logmill.sinks.staging import stage
 from logmill.schemas import LOG_FIELDS
 
-# Largest seed (in rows) that is broadcast to the step grid; above it the
-# grid is joined with a shuffle.
-SEED_BROADCAST_ROWS = 200_000
-
 # Rows per partition of the step grid.
 GRID_ROWS_PER_PARTITION = 1_000_000
 
@@ -60,9 +58,11 @@ def step_grid(spark: SparkSession, n_seeds: int, steps: int) -> DataFrame:
     )
 
 
-def _grid_join(grid: DataFrame, indexed: DataFrame, n_seeds: int) -> DataFrame:
-    side = F.broadcast(indexed) if n_seeds <= SEED_BROADCAST_ROWS else indexed
-    return grid.join(side, "seed_idx").drop("seed_idx")
+def check_steps(seed_fields: DataFrame, steps: int) -> None:
+    """Reject step counts that move a seed time past the year 9999, which log times cannot print."""
+    latest = seed_fields.agg(F.max(parse_log_time(F.regexp_replace("time_token", r"^\[", "")))).first()[0]
+    if latest is not None and steps - 1 > (dt.datetime.max - latest) // dt.timedelta(hours=1):
+        raise ValueError(f"{steps} hourly steps from {latest} go past the year 9999; use more seed rows or fewer lines")
 
 
 def advance_seed_rows(seed_fields: DataFrame, steps: int, seed: int = 0) -> DataFrame:
@@ -72,7 +72,8 @@ def advance_seed_rows(seed_fields: DataFrame, steps: int, seed: int = 0) -> Data
     spark = seed_fields.sparkSession
     indexed = with_dense_ids(seed_fields.select("line_no", *LOG_FIELDS), id_col="seed_idx")
     n_seeds = indexed.count()
-    grid = _grid_join(step_grid(spark, n_seeds, steps), indexed, n_seeds)
+    check_steps(indexed, steps)
+    grid = step_grid(spark, n_seeds, steps).join(indexed, "seed_idx")
     return advance(grid, F.col("k"), seed).select("line_no", "k", *LOG_FIELDS)
 
 
@@ -144,7 +145,8 @@ def amplify_lines(seed_fields: DataFrame, n: int, pct: int = 15, seed: int = 0)
     steps = max(1, -(-target // n_seeds))
     spark = seed_fields.sparkSession
     while True:
-        grid = _grid_join(step_grid(spark, n_seeds, steps), indexed, n_seeds)
+        check_steps(indexed, steps)
+        grid = step_grid(spark, n_seeds, steps).join(indexed, "seed_idx")
         # Staged once: counted here and ranked below without being recomputed.
         candidates = stage(render(advance(grid, F.col("k"), seed)).select("line").distinct(),
                            "grown-lines")

@@ -1,5 +1,6 @@
 """Log growth: exact counts, repeatability and that every line steps from a seed row."""
 
+import datetime as dt
 import os
 import re
 
@@ -140,3 +141,14 @@ def test_sample_with_duplicates(spark, test_data_dir):
     assert set(counts) <= pool
     with pytest.raises(ValueError):
         sample_with_duplicates(lines, 10 * len(pool), 15)
+
+
+def test_times_move_by_exactly_k_hours_and_stay_within_year_9999(spark, seed_fields):
+    read = lambda token: dt.datetime.strptime(token.lstrip("["), "%d/%b/%Y:%H:%M:%S")
+    start = {r.line_no: read(r.time_token) for r in seed_fields.collect()}
+    for r in advance_seed_rows(seed_fields, 30).collect():
+        assert read(r.time_token) - start[r.line_no] == dt.timedelta(hours=r.k)
+    with pytest.raises(ValueError, match="year 9999"):
+        advance_seed_rows(seed_fields, 70_000_000)
+    with pytest.raises(ValueError, match="year 9999"):
+        amplify_lines(seed_fields, 20_000_000_000)
