@@ -28,6 +28,12 @@ WINDOW = 8
 # A band reaches this many interquartile ranges beyond the quartiles of a language.
 BAND_WIDTH = 2.0
 
+# Quartiles count as at least this far apart. In ordinary text they are 1 to 2 apart; nearly equal texts are closer.
+MIN_SPREAD = 1.0
+
+# A text has many copies if they are at least this share (1 in 1000) of the rows of its language.
+MANY_COPIES = 1000
+
 MEASURES = T.StructType([T.StructField(n, T.LongType()) for n in
                          ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
                         + [T.StructField("log_perplexity", T.DoubleType())])
@@ -39,17 +45,36 @@ def trigrams(data: bytes) -> np.ndarray:
     return (b[:-2] << 16) | (b[1:-1] << 8) | b[2:]
 
 
-def count_trigrams(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``gram`` and ``n`` over all texts: counted in each task, then summed by Spark."""
+def with_weight(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``weight``: 1, or one over the number of copies for a text with many in its language.
+
+    Then such a text counts once in a model, and neither drowns other texts nor becomes too easy itself.
+    """
+    same = lambda a, b: F.col(a).eqNullSafe(F.col(b))
+    copies = stage(docs.groupBy(F.col("lang").alias("copy_lang"), F.xxhash64("text").alias("copy_hash")).agg(F.count("*").alias("n")), "copies")
+    rows = copies.groupBy(F.col("copy_lang").alias("of")).agg(F.sum("n").alias("rows"))
+    many = (copies.where("n > 1").join(rows, same("copy_lang", "of")).where(F.col("n") * MANY_COPIES >= F.col("rows"))
+            .select("copy_lang", "copy_hash", (1 / F.col("n")).alias("weight")))  # at most MANY_COPIES for each language
+    return (docs.join(F.broadcast(many), same("lang", "copy_lang") & (F.xxhash64("text") == F.col("copy_hash")), "left")
+            .withColumn("weight", F.coalesce("weight", F.lit(1.0))).drop("copy_lang", "copy_hash"))
+
+
+def count_trigrams(docs: DataFrame) -> DataFrame:
+    """``gram`` and ``n`` over all texts by their ``weight``: counted in each task, then summed by Spark."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, n = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        keys, n = np.zeros(0, np.int32), np.zeros(0)
         for batch in small_batches(batches):
-            more, times = np.unique(np.concatenate([trigrams(utf8(v.as_py())) for v in batch.column(0)]), return_counts=True)
-            keys, at = np.unique(np.concatenate([keys, more]), return_inverse=True)
-            n = np.bincount(at, np.concatenate([n, times]), len(keys)).astype(np.int64)
+            alike: dict[float, list[np.ndarray]] = {}
+            for text, weight in zip(batch.column(0), batch.column(1).to_pylist()):
+                alike.setdefault(weight, []).append(trigrams(utf8(text.as_py())))
+            for weight, grams in alike.items():
+                more, times = np.unique(np.concatenate(grams), return_counts=True)
+                keys, at = np.unique(np.concatenate([keys, more]), return_inverse=True)
+                n = np.bincount(at, np.concatenate([n, times * weight]), len(keys))
         yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["gram", "n"])
 
-    return docs.select(text).mapInArrow(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    counts = docs.select("text", "weight").mapInArrow(count, "gram int, n double").groupBy("gram")
+    return counts.agg(F.greatest(F.round(F.sum("n")), F.lit(1)).cast("long").alias("n"))
 
 
 @dataclass
@@ -152,15 +177,17 @@ def perplexity_bands(docs: DataFrame, model: KneserNey) -> DataFrame:
     """For each language the usual log perplexity and how far texts stray from it.
 
     The mean over a text strays less the longer the text is, so straying is measured in
-    units of one over the root of its length (``low`` and ``high``).
+    units of one over the root of its length (``low`` and ``high``). Each distinct text counts once:
+    a text with many copies says no more about its language than any other.
     """
-    scores = stage(with_perplexity(docs.select("text", "lang"), model).select(
-        F.col("lang").alias("band_lang"), "log_perplexity", _root_length().alias("root")), "perplexities")
+    scores = stage(with_perplexity(docs.select("text", "lang"), model)
+                   .groupBy(F.col("lang").alias("band_lang"), F.xxhash64("text").alias("text_hash"))
+                   .agg(F.min("log_perplexity").alias("log_perplexity"), F.min(_root_length()).alias("root")), "perplexities")
     middle = scores.groupBy(F.col("band_lang").alias("of")).agg(F.percentile_approx("log_perplexity", 0.5).alias("usual"))
     off = (F.col("log_perplexity") - F.col("usual")) * F.col("root")
     quartiles = (scores.join(middle, F.col("band_lang").eqNullSafe(F.col("of")))
                  .groupBy("band_lang", "usual").agg(F.percentile_approx(off, [0.25, 0.75]).alias("q")))
-    reach = BAND_WIDTH * (F.col("q")[1] - F.col("q")[0])
+    reach = BAND_WIDTH * F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(MIN_SPREAD))
     return stage(quartiles.select("band_lang", "usual", (F.col("q")[0] - reach).alias("low"),
                                   (F.col("q")[1] + reach).alias("high")), "perplexity-bands")
 
@@ -194,7 +221,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     result are replaced; all other columns pass through. An empty table stays empty.
     """
     docs = docs.drop("base_failed", "kept", "in_band", "band_lang", "usual", "low", "high")
-    texts = docs.select("text", "lang")
+    texts = with_weight(docs.select("text", "lang"))
     first = fit_model(texts)
     model = fit_model(in_band(with_perplexity(texts, first), perplexity_bands(texts, first)).where("in_band"))
     measured = map_texts(docs, "text", MEASURES, lambda text: measure(text, model))

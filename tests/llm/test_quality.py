@@ -54,5 +54,14 @@ def test_noise_is_rejected_and_clean_text_kept(spark):
     assert sum(r["kept"] for r in got if r["doc_id"] < 1000) >= 297
 
 
+def test_copies_do_not_push_out_other_texts(spark):
+    rng = random.Random(4)
+    clean = lambda: " ".join("".join(rng.choices(["ba", "ne", "lo", "ti", "mu", "sa", "re"], k=rng.randint(1, 3))) for _ in range(rng.randint(50, 200)))
+    copied = clean()
+    rows = [(i, clean(), "xx") for i in range(100)] + [(1000 + i, copied, "xx") for i in range(900)]
+    kept = {r["doc_id"] for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("kept").collect()}
+    assert len(kept & set(range(100))) >= 97 and kept >= set(range(1000, 1900))
+
+
 def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], "text string, lang string")).count() == 0
