@@ -1,8 +1,9 @@
 """Quality rules for documents: repetition, length and n-gram perplexity bands by language.
 
-Spark counts the letter trigrams (UTF-8 bytes) of all texts. From the counts comes a modified
-Kneser-Ney model, kept as sorted arrays of n-gram keys. Text that the model finds far harder
-or far easier than most text of its language (symbol noise, shouting, word lists) is rejected.
+Spark counts the letter trigrams (UTF-8 bytes) of each language. From the counts comes a modified
+Kneser-Ney model for each, kept as sorted arrays of n-gram keys. Text that the model of its language finds
+far harder or far easier than most (symbol noise, shouting, word lists) is rejected. Text that
+changes between languages is judged piece by piece, each by the model that fits it best.
 """
 
 from __future__ import annotations
@@ -25,8 +26,16 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW = 8
 
-# A band reaches this many interquartile ranges beyond the quartiles of a language.
-BAND_WIDTH = 2.0
+# A band reaches this many interquartile ranges beyond the quartiles of a language. Models are counted over
+# the texts in a narrow band, so that they know little noise; the wide one that judges then still tells noise apart.
+LEARNT_WIDTH = 1.0
+BAND_WIDTH = 6.0
+
+# Languages with fewer bytes than this share one model: so little text doesn't show what is usual.
+LEARNT_BYTES = 100_000
+
+# Bytes of a piece of text that may be in a language of its own.
+PIECE = 64
 
 # Quartiles count as at least this far apart. In ordinary text they are 1 to 2 apart; nearly equal texts are closer.
 MIN_SPREAD = 1.0
@@ -60,20 +69,22 @@ def with_weight(docs: DataFrame) -> DataFrame:
 
 
 def count_trigrams(docs: DataFrame) -> DataFrame:
-    """``gram`` and ``n`` over all texts by their ``weight``: counted in each task, then summed by Spark."""
+    """``lang``, ``gram`` and ``n`` over all texts by their ``weight``: counted in each task, then summed by Spark."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, n = np.zeros(0, np.int32), np.zeros(0)
+        counts: dict[str | None, tuple[np.ndarray, np.ndarray]] = {}
         for batch in small_batches(batches):
-            alike: dict[float, list[np.ndarray]] = {}
-            for text, weight in zip(batch.column(0), batch.column(1).to_pylist()):
-                alike.setdefault(weight, []).append(trigrams(utf8(text.as_py())))
-            for weight, grams in alike.items():
+            alike: dict[tuple, list[np.ndarray]] = {}
+            for text, lang, weight in zip(batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                alike.setdefault((lang, weight), []).append(trigrams(utf8(text.as_py())))
+            for (lang, weight), grams in alike.items():
                 more, times = np.unique(np.concatenate(grams), return_counts=True)
+                keys, n = counts.get(lang, (np.zeros(0, np.int32), np.zeros(0)))
                 keys, at = np.unique(np.concatenate([keys, more]), return_inverse=True)
-                n = np.bincount(at, np.concatenate([n, times * weight]), len(keys))
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["gram", "n"])
+                counts[lang] = keys, np.bincount(at, np.concatenate([n, times * weight]), len(keys))
+        for lang, (keys, n) in counts.items():
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(keys), pa.string()), pa.array(keys), pa.array(n)], ["lang", "gram", "n"])
 
-    counts = docs.select("text", "weight").mapInArrow(count, "gram int, n double").groupBy("gram")
+    counts = docs.select("text", "lang", "weight").mapInArrow(count, "lang string, gram int, n double").groupBy("lang", "gram")
     return counts.agg(F.greatest(F.round(F.sum("n")), F.lit(1)).cast("long").alias("n"))
 
 
@@ -119,6 +130,29 @@ class KneserNey:
                     for i in range(0, len(grams), 2 ** 18))
         return -total / max(len(grams), 1)
 
+    def by_piece(self, grams: np.ndarray) -> np.ndarray:
+        """Negative log probability of each PIECE of a text."""
+        return -np.concatenate([np.add.reduceat(_look_up(self.keys, self.logs, self.back, part), np.arange(0, len(part), PIECE))
+                                for part in np.split(grams, range(2 ** 18, len(grams), 2 ** 18))])
+
+
+@dataclass
+class Models:
+    """A model for each language with enough text, and one for the rest (also for text without a language)."""
+
+    own: dict[str, KneserNey]
+    rest: KneserNey
+
+    def log_perplexity(self, grams: np.ndarray, lang: str | None, highest: float = np.inf) -> float:
+        """That of the language's model or, if it is above ``highest``, of the models that fit each piece best."""
+        value = self.own.get(lang, self.rest).log_perplexity(grams)
+        if value <= highest or not len(grams):
+            return value
+        best = self.own.get(lang, self.rest).by_piece(grams)
+        for model in self.own.values():
+            best = np.minimum(best, model.by_piece(grams))
+        return float(best.sum()) / len(grams)
+
 
 def _look_up(keys, logs, back, grams: np.ndarray) -> np.ndarray:
     """Log probability at the highest order that ``keys`` has; unseen n-grams back off."""
@@ -158,36 +192,37 @@ def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
     return int((np.cumsum(edge) > 0).sum())
 
 
-def measure(text: str | None, model: KneserNey) -> tuple:
+def measure(text: str | None, models: Models, lang: str | None = None, highest: float | None = None) -> tuple:
     """The values of MEASURES for one whole text; NULL counts as empty."""
     text, data = text or "", utf8(text)
     words = data.split()
     lines = [x for x in data.split(b"\n") if x.strip()]
     return (len(words), len(text) - sum(map(text.count, WHITESPACE)), sum(map(text.count, SYMBOLS)),
-            len(lines) - len(set(lines)), repeated_words(words), model.log_perplexity(trigrams(data)))
+            len(lines) - len(set(lines)), repeated_words(words),
+            models.log_perplexity(trigrams(data), lang, np.inf if highest is None else highest))
 
 
-def with_perplexity(docs: DataFrame, model: KneserNey) -> DataFrame:
-    """``docs`` with the log perplexity of each whole text."""
+def with_perplexity(docs: DataFrame, models: Models) -> DataFrame:
+    """``docs`` with the log perplexity of each whole text under the model of its language."""
     return map_texts(docs, "text", T.StructType([MEASURES["log_perplexity"]]),
-                     lambda text: (model.log_perplexity(trigrams(utf8(text))),))
+                     lambda text, lang: (models.log_perplexity(trigrams(utf8(text)), lang),), ["lang"])
 
 
-def perplexity_bands(docs: DataFrame, model: KneserNey) -> DataFrame:
+def perplexity_bands(docs: DataFrame, models: Models, width: float) -> DataFrame:
     """For each language the usual log perplexity and how far texts stray from it.
 
     The mean over a text strays less the longer the text is, so straying is measured in
     units of one over the root of its length (``low`` and ``high``). Each distinct text counts once:
     a text with many copies says no more about its language than any other.
     """
-    scores = stage(with_perplexity(docs.select("text", "lang"), model)
+    scores = stage(with_perplexity(docs.select("text", "lang"), models)
                    .groupBy(F.col("lang").alias("band_lang"), F.xxhash64("text").alias("text_hash"))
                    .agg(F.min("log_perplexity").alias("log_perplexity"), F.min(_root_length()).alias("root")), "perplexities")
     middle = scores.groupBy(F.col("band_lang").alias("of")).agg(F.percentile_approx("log_perplexity", 0.5).alias("usual"))
     off = (F.col("log_perplexity") - F.col("usual")) * F.col("root")
     quartiles = (scores.join(middle, F.col("band_lang").eqNullSafe(F.col("of")))
                  .groupBy("band_lang", "usual").agg(F.percentile_approx(off, [0.25, 0.75]).alias("q")))
-    reach = BAND_WIDTH * F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(MIN_SPREAD))
+    reach = width * F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(MIN_SPREAD))
     return stage(quartiles.select("band_lang", "usual", (F.col("q")[0] - reach).alias("low"),
                                   (F.col("q")[1] + reach).alias("high")), "perplexity-bands")
 
@@ -196,17 +231,26 @@ def _root_length() -> Column:
     return F.sqrt(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
 
 
-def in_band(scored: DataFrame, bands: DataFrame) -> DataFrame:
-    """``scored`` with ``in_band``: whether the perplexity is usual for the language."""
+def with_bands(docs: DataFrame, bands: DataFrame) -> DataFrame:
+    """``docs`` with the band of their language, and ``highest``: the log perplexity where it ends for each text."""
+    return (docs.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
+            .withColumn("highest", F.col("usual") + F.col("high") / _root_length()))
+
+
+def in_band(scored: DataFrame) -> DataFrame:
+    """``scored`` (see ``with_bands``) with ``in_band`` for the band: whether the perplexity is usual for the language."""
     off = (F.col("log_perplexity") - F.col("usual")) * _root_length()
-    return (scored.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
-            .withColumn("in_band", F.coalesce(off.between(F.col("low"), F.col("high")), F.lit(False)))
-            .drop("band_lang", "usual", "low", "high"))
+    return (scored.withColumn("in_band", F.coalesce(off.between(F.col("low"), F.col("high")), F.lit(False)))
+            .drop("band_lang", "usual", "low", "high", "highest"))
 
 
-def fit_model(docs: DataFrame) -> KneserNey:
-    counts = count_trigrams(docs).toPandas()  # at most 256^3 rows
-    return KneserNey.fit(counts["gram"].to_numpy(), counts["n"].to_numpy())
+def fit_models(docs: DataFrame) -> Models:
+    """Models counted over ``docs``; what reaches the driver are the distinct trigrams of each language with a model."""
+    counts = stage(count_trigrams(docs), "trigrams")
+    large = counts.groupBy(F.col("lang").alias("own")).agg(F.sum("n").alias("n_bytes")).where(F.col("n_bytes") >= LEARNT_BYTES).select("own")
+    rows = counts.join(large, F.col("lang") == F.col("own"), "left").groupBy("own", "gram").agg(F.sum("n").alias("n")).toPandas()
+    fit = lambda part: KneserNey.fit(part["gram"].to_numpy(np.int32), part["n"].to_numpy(np.int64))
+    return Models({lang: fit(part) for lang, part in rows.groupby("own")}, fit(rows[rows["own"].isna()]))
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -215,18 +259,19 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     ``docs`` has ``text`` and ``lang``. ``base_failed`` marks texts under MIN_WORDS words, or with
     more than MAX_REPEATED_PERCENT of their words in repeated runs. Others are kept if their
     perplexity lies in the band of their language; NULL is a language of its own. Noise
-    would teach a model of all texts to expect noise, so the model that judges is
-    counted again over the texts that lie in the bands of a first one. NULL and empty
+    would teach a model of all texts to expect noise, so the models that judge are
+    counted again over the texts that lie in the narrow bands of first ones. NULL and empty
     texts fail. Repeated rows get the same verdict each. Columns of ``docs`` named like a
     result are replaced; all other columns pass through. An empty table stays empty.
     """
-    docs = docs.drop("base_failed", "kept", "in_band", "band_lang", "usual", "low", "high")
+    docs = docs.drop("base_failed", "kept", "in_band", "band_lang", "usual", "low", "high", "highest")
     texts = with_weight(docs.select("text", "lang"))
-    first = fit_model(texts)
-    model = fit_model(in_band(with_perplexity(texts, first), perplexity_bands(texts, first)).where("in_band"))
-    measured = map_texts(docs, "text", MEASURES, lambda text: measure(text, model))
+    first = fit_models(texts)
+    models = fit_models(in_band(with_perplexity(with_bands(texts, perplexity_bands(texts, first, LEARNT_WIDTH)), first)).where("in_band"))
+    measured = map_texts(with_bands(docs, perplexity_bands(texts, models, BAND_WIDTH)), "text", MEASURES,
+                         lambda text, lang, highest: measure(text, models, lang, highest), ["lang", "highest"])
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return (in_band(measured, perplexity_bands(texts, model)).withColumn("base_failed", failed)
+    return (in_band(measured).withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & F.col("in_band")).drop("in_band"))
 
 
@@ -238,7 +283,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass (see ``judge_quality``), with all their columns."""
-    results = (*MEASURES.names, "base_failed", "kept", "in_band", "band_lang", "usual", "low", "high")
+    results = (*MEASURES.names, "base_failed", "kept", "in_band", "band_lang", "usual", "low", "high", "highest")
     own = {c: f"_own_{c}" for c in docs.columns if c in results}
     kept = judge_quality(docs.withColumnsRenamed(own)).where("kept").drop(*results)
     return kept.withColumnsRenamed({v: k for k, v in own.items()}).select(*docs.columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +39,9 @@ def use_small_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(key, ARROW_ROWS)
 
 
-def map_texts(docs: DataFrame, text: str, results: T.StructType, rate: Callable[[str | None], tuple]) -> DataFrame:
-    """``docs`` with the columns ``results``, which ``rate`` works out from each whole text.
+def map_texts(docs: DataFrame, text: str, results: T.StructType, rate: Callable[..., tuple],
+              also: Sequence[str] = ()) -> DataFrame:
+    """``docs`` with the columns ``results``, which ``rate`` works out from each whole text and the columns ``also``.
 
     Columns of ``docs`` with the same names are replaced. Rows pass through in Arrow batches, so a
     task holds one of them at a time.
@@ -53,7 +54,8 @@ def map_texts(docs: DataFrame, text: str, results: T.StructType, rate: Callable[
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            rated = [rate(value.as_py()) for value in batch.column(names.index(text))]
+            others = [batch.column(names.index(c)).to_pylist() for c in also]
+            rated = [rate(value.as_py(), *more) for value, *more in zip(batch.column(names.index(text)), *others)]
             made = [pa.array([r[i] for r in rated], arrow.field(i).type) for i in range(len(arrow))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *made], [*names, *arrow.names])
 

@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from logmill.llm.quality import KneserNey, _look_up, judge_quality, measure, repeated_words, trigrams
+from logmill.llm.quality import KneserNey, Models, _look_up, judge_quality, measure, repeated_words, trigrams
 
 
 def brute(text):
@@ -25,11 +25,11 @@ def model_of(*texts):
 
 def test_measures_equal_a_plain_count():
     rng = random.Random(5)
-    model = model_of("some text to count")
+    models = Models({}, model_of("some text to count"))
     texts = [None, "", " \t\n", "one", "a\xa0b\x85c  d", "## a\n\na\na\n a", "x " * 40]
     texts += ["".join(rng.choice(["a ", "b ", "é\n", "c|", " d\x0b"]) for _ in range(rng.randrange(120))) for _ in range(60)]
     for text in texts:
-        assert measure(text, model)[:5] == brute(text)
+        assert measure(text, models)[:5] == brute(text)
     assert repeated_words([b"w"] * 9) == 9 and repeated_words([b"w"] * 8) == 0
 
 
@@ -63,5 +63,18 @@ def test_copies_do_not_push_out_other_texts(spark):
     assert len(kept & set(range(100))) >= 97 and kept >= set(range(1000, 1900))
 
 
+def test_each_language_is_judged_by_its_own_model(spark):
+    rng = random.Random(6)
+    large, small = ["ba", "ne", "lo", "ti", "mu"], ["ko", "shi", "ra", "ge", "ny"]
+    made = lambda parts, n, between=" ": between.join("".join(rng.choices(parts, k=rng.randint(1, 3))) for _ in range(n))
+    rows = [(i, made(large, 200), "xx") for i in range(600)] + [(1000 + i, made(small, 200), "yy") for i in range(200)]
+    rows += [(2000 + i, made(large, 200, " | "), "xx") for i in range(20)]  # noise in one language, the usual form in the other
+    rows += [(3000 + i, made(small, 200, " | "), "yy") for i in range(8)]
+    rows += [(4000 + i, made(large, 400) + "\n" + made(small, 400), "yy") for i in range(5)]
+    kept = {r["doc_id"] for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("kept").collect()}
+    assert len([i for i in kept if i < 2000]) >= 795 and not [i for i in kept if 2000 <= i < 4000]
+    assert kept >= set(range(4000, 4005))
+
+
 def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], "text string, lang string")).count() == 0
