@@ -12,11 +12,13 @@ SCRUB_PATTERN = r"[%,-]|\?="
 # Layout of a log time after its brackets are removed: dd/MMM/yyyy:HH:mm:ss.
 LOG_TIME_PATTERN = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
+# Layout of the field after the time: the server's offset from UTC and the closing bracket.
+OFFSET_PATTERN = r"^[+-]([01][0-9]|2[0-3])[0-5][0-9]\]\z"
+
 # English month abbreviations, in calendar order.
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
 
-
 def _month_number(abbreviation: Column) -> Column:
     """1-12 for a lower-case English month abbreviation, else NULL."""
     pairs = [x for i, m in enumerate(MONTHS, 1) for x in (F.lit(m), F.lit(i))]
@@ -92,6 +94,28 @@ def parse_log_time(text: Column) -> Column:
     return F.when(text.rlike(LOG_TIME_PATTERN), stamp)
 
 
+def utc_seconds(time_token: Column, offset_token: Column) -> Column:
+    """Unix time of a request: its wall-clock time minus the server's offset from UTC.
+
+    NULL when the time is not a valid log time or the offset is not +hhmm] or -hhmm].
+    """
+    wall_clock = parse_log_time(clean_text(strip_brackets(time_token)))
+    days = F.datediff(wall_clock.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = days * 86400 + F.hour(wall_clock) * 3600 + F.minute(wall_clock) * 60 + F.second(wall_clock)
+    hours = F.substring(offset_token, 2, 2).cast("int")
+    minutes = F.substring(offset_token, 4, 2).cast("int")
+    ahead = F.when(offset_token.startswith("-"), F.lit(-1)).otherwise(F.lit(1)) * (hours * 3600 + minutes * 60)
+    return F.when(offset_token.rlike(OFFSET_PATTERN), seconds - ahead)
+
+
+def utc_hour(seconds: Column) -> Column:
+    """The UTC hour of a Unix time as MM/dd/yyyy HH, whatever the session's time zone."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
+    hour = F.floor(F.pmod(seconds, F.lit(86400)) / 3600)
+    return F.concat(_two(F.month(day)), F.lit("/"), _two(F.dayofmonth(day)), F.lit("/"),
+                    F.lpad(F.year(day).cast("string"), 4, "0"), F.lit(" "), _two(hour))
+
+
 def us_time(text: Column) -> Column:
     """dd/MMM/yyyy:HH:mm:ss text as MM/dd/yyyy HH:mm:ss, the same wall-clock time.
 

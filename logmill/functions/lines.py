@@ -10,11 +10,13 @@ from logmill.schemas import LOG_FIELDS, LOG_LINE_SCHEMA
 
 # Reader options of a log line: single spaces separate fields, a field that
 # opens with a double quote runs to the next one, and there is no escape
-# character (log text holds literal backslashes such as \x16\x03).
+# character (log text holds literal backslashes such as \x16\x03). The parser
+# takes U+FFFF, which is no character, for the end of its input, so that one
+# can serve as the escape: it never reaches the parser.
 LINE_OPTIONS = {
     "sep": " ",
     "quote": '"',
-    "escape": "\u0000",
+    "escape": "\uffff",
     "mode": "PERMISSIVE",
     "nullValue": "",
 }
@@ -26,6 +28,11 @@ QUOTED_FIELDS = {"request_line", "referrer", "user_agent", "trailer"}
 # match a line without such text, which CLOSED_FIELD then leaves as it is.
 TEXT_AFTER_QUOTE = r'(^| )"[^"]*"[^ ]'
 
+# Lines that the parser would misread as they are: with text after a closing quote, a last
+# field of quotes alone, a carriage return at the end, or U+FFFF. One search tells them from
+# the rest, so that ordinary lines are parsed without being rewritten.
+UNUSUAL_LINE = rf'{TEXT_AFTER_QUOTE}|(^| )""?\z|\r\z|\x{{FFFF}}'
+
 # One field after the other; only the first form has text after the closing quote.
 CLOSED_FIELD = r'\G(?:("[^"]*")[^ ]+( |\z)|((?:"[^"]*"|[^" ][^ ]*|)(?: |\z)))'
 
@@ -50,9 +57,12 @@ def parse_log_fields(line: Column) -> Column:
     unclosed quote takes the rest of the line, missing trailing fields are
     NULL and fields after the eleventh are ignored. A carriage return that
     ends the line belongs to no field, nor does text between a closing quote
-    and the next space. Values are not trimmed or decoded.
+    and the next space. Values are not trimmed or decoded; only U+FFFF, which
+    text may not hold, is read as U+FFFD.
     """
-    tidy = _without_empty_last_quotes(_end_at_closing_quote(strip_trailing_cr(line)))
+    known = F.translate(strip_trailing_cr(line), "\uffff", "\ufffd")
+    mended = _without_empty_last_quotes(_end_at_closing_quote(known))
+    tidy = F.when(line.rlike(UNUSUAL_LINE), mended).otherwise(line)
     return F.from_csv(tidy, LOG_LINE_SCHEMA.simpleString(), LINE_OPTIONS)
 
 

@@ -23,8 +23,8 @@ def with_dense_ids(df: DataFrame, order_by: Sequence[Column | str] | None = None
 
     With ``order_by`` the ids follow that order: a range-partitioned global
     sort (sampled bounds, so a hot key is spread over many tasks) followed by
-    a position within each partition. Without it the order is open and each
-    partition is only sorted locally.
+    a position within each partition. Without it the order is open and
+    nothing is sorted.
 
     The tagged rows are written once as a table in the shared folder. The
     per-partition row counts (one row per partition, reading one column) and
@@ -34,7 +34,7 @@ def with_dense_ids(df: DataFrame, order_by: Sequence[Column | str] | None = None
     size is bounded by the number of partitions, not by the data.
     """
     cols = df.columns
-    ordered = df.orderBy(*order_by) if order_by else df.sortWithinPartitions(*cols)
+    ordered = df.orderBy(*order_by) if order_by else df
     mid = F.monotonically_increasing_id()
     tagged = ordered.select(
         F.shiftright(mid, _POSITION_BITS).alias("_part"),

@@ -45,9 +45,9 @@ def raw_layer(fields: DataFrame) -> DataFrame:
     return with_unique_ids(raw_columns(fields))
 
 
-def clean_raw_values(raw: DataFrame) -> DataFrame:
+def clean_raw_values(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Trim spaces and tabs around every raw value and turn empty text into NULL."""
-    return raw.select(*[clean_text(F.col(c)).alias(c) for c in RAW_VALUE_COLUMNS])
+    return raw.select(*(keep or []), *[clean_text(F.col(c)).alias(c) for c in RAW_VALUE_COLUMNS])
 
 
 def distinct_requests(raw: DataFrame) -> DataFrame:
@@ -59,9 +59,10 @@ def distinct_requests(raw: DataFrame) -> DataFrame:
     return clean_raw_values(raw).distinct()
 
 
-def normalise(distinct_raw: DataFrame) -> DataFrame:
+def normalise(distinct_raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """US-style time, kilobyte size and referrer flag; the referrer itself is dropped."""
     return distinct_raw.select(
+        *(keep or []),
         "client_ip",
         us_time(F.col("datetime")).alias("datetime"),
         "method", "request", "status_code",

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from logmill.schemas import (
     ACROSS_DEVICE_TABLE, CLEANSED_SCHEMA, CLEANSED_TABLE, CURATED_SCHEMA, CURATED_TABLE,
@@ -28,3 +30,11 @@ def read_layer_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 def read_layer_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     """A layer saved as a catalog table."""
     return spark.table(f"{quote_name(database)}.{quote_name(table)}")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows where nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)

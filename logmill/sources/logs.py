@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
+from urllib.parse import urlsplit
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,13 +36,38 @@ def read_access_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ACCESS_LOG_SCHEMA).parquet(path)
 
 
-def read_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """Plain log text files as (file_name, line); any Hadoop path or glob.
+# Options of log text files: only a newline ends a line, and files lie in folders of any depth.
+TEXT_LOG_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+
+
+def path_below(root: str) -> Column:
+    """The path of each row's file below the folder ``root``, as its names are written on disk."""
+    folder = urlsplit(root).path if "://" in root else root.removeprefix("file:")
+    if not folder.startswith("/"):
+        raise ValueError(f"{root} is not an absolute path")
+    # File addresses are percent-encoded, and a plus sign in them is one.
+    address = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(address, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.substring(path, F.lit(len(posixpath.normpath(folder).rstrip("/")) + 2), F.length(path))
+
+
+def text_log_lines(files: DataFrame, root: str) -> DataFrame:
+    """file_name and line of text files read, or streamed, from the folder ``root``."""
+    return files.select(path_below(root).alias("file_name"), F.col("value").alias("line"))
+
 
-    Only a newline ends a line: a carriage return is part of it.
+def read_log_files(spark: SparkSession, root: str) -> DataFrame:
+    """Plain log text files below the folder ``root`` as (file_name, line).
+
+    ``file_name`` is the path below the folder. A carriage return is part of its line.
     """
-    return (spark.read.text(path, lineSep="\n")
-            .select(F.input_file_name().alias("file_name"), F.col("value").alias("line")))
+    return text_log_lines(spark.read.options(**TEXT_LOG_OPTIONS).text(root), root)
+
+
+def list_log_files(spark: SparkSession, root: str) -> DataFrame:
+    """file_name of every file below ``root``, without opening any."""
+    files = spark.read.option("recursiveFileLookup", True).format("binaryFile").load(root)
+    return files.select(path_below(root).alias("file_name"))
 
 
 def scan_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -63,6 +91,11 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TOPIC_SCHEMA).parquet(path)
 
 
+def message_line(value: Column) -> Column:
+    """A message's text without the line end that closes it."""
+    return F.regexp_replace(decode_utf8(value), r"(\r\n|\n|\r)\z", "")
+
+
 def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Message values as text lines.
 
@@ -70,6 +103,5 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     trailing \\n, \\r\\n or \\r is removed, and NULL, empty or all-space
     messages are dropped.
     """
-    line = F.regexp_replace(decode_utf8(F.col("value")), r"(\r\n|\n|\r)\z", "")
-    decoded = messages.select(*(keep or []), line.alias("line"))
+    decoded = messages.select(*(keep or []), message_line(F.col("value")).alias("line"))
     return decoded.where(F.col("line").isNotNull() & ~is_blank(F.col("line")))

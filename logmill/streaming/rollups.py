@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from logmill.functions import count_method, day_hour, parse_log_time, us_time
 from logmill.operators.layers import clean_raw_values, normalise
@@ -12,6 +11,7 @@ from logmill.operators.rollups import COUNTED_METHODS, across_device_counts, tim
 from logmill.schemas import RAW_VALUE_COLUMNS
 from logmill.session import use_streaming_defaults
 from logmill.sinks.staging import StagingFolder
+from logmill.sources.layers import read_or_empty
 from logmill.streaming.ingest import read_landed, run_available, state_partitions
 
 PER_DEVICE_KEY = ["day_hour", "client_ip"]
@@ -47,13 +47,6 @@ def per_device_stream(raw: DataFrame) -> DataFrame:
             .agg(*[count_method(F.col("method"), m).alias(c) for m, c in COUNTED_METHODS]))
 
 
-def _read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    try:
-        return spark.read.schema(like.schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], like.schema)
-
-
 def day_of(hour_text: Column) -> Column:
     """The MM/dd/yyyy part of a day_hour: the partition of the rollup tables."""
     return F.substring(hour_text, 1, 10)
@@ -78,14 +71,16 @@ class RollupUpsert:
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        changed = changed.select(*PER_DEVICE_OUT).withColumn("day", day_of(F.col("day_hour")))
+        # Staged first: the rows are used three times below, and the stateful plan should run once.
+        changed = self.staging.stage(
+            changed.select(*PER_DEVICE_OUT).withColumn("day", day_of(F.col("day_hour"))), "changed")
         days = changed.select("day").distinct()
-        stored = _read_or_empty(spark, self.per_device_path, changed)
+        stored = read_or_empty(spark, self.per_device_path, changed.schema)
         kept = (stored.join(F.broadcast(days), "day", "left_semi")
                 .join(changed.select(*PER_DEVICE_KEY).alias("c"),
                       (stored["day_hour"] == F.col("c.day_hour"))
                       & stored["client_ip"].eqNullSafe(F.col("c.client_ip")), "left_anti"))
-        # Staged once: the write below replaces files that this plan reads,
+        # Staged too: the write below replaces files that this plan reads,
         # so the lineage is cut first.
         # Range partitioning by (day, client) keeps the files per day few while
         # spreading a day that holds most of the rows over several tasks.
@@ -134,7 +129,8 @@ class WatermarkedSink:
 
     In append mode a micro-batch holds every per-client row of the hours its
     watermark has just closed, so the per-hour rows of those hours follow
-    from the batch alone.
+    from the batch alone. Each batch owns a partition of both tables, which a
+    repeat after a failure overwrites.
     """
 
     def __init__(self, per_device_path: str, across_path: str):
@@ -143,14 +139,10 @@ class WatermarkedSink:
         self.staging = StagingFolder("closed-hours")
 
     def __call__(self, closed: DataFrame, batch_id: int) -> None:
-        rows = closed.select("day_hour", "client_ip", "no_get", "no_post", "no_head",
-                             F.lit(batch_id).alias("batch_id"))
-        rows = self.staging.stage(rows, "rows")
-        rows.write.mode("append").parquet(self.per_device_path)
-        across = (rows.groupBy("day_hour", "batch_id")
-                  .agg(F.count("client_ip").alias("no_of_clients"),
-                       *[F.sum(c).cast("long").alias(c) for _, c in COUNTED_METHODS]))
-        across.write.mode("append").parquet(self.across_path)
+        rows = self.staging.stage(closed.select(*PER_DEVICE_OUT), "rows")
+        rows.write.mode("overwrite").parquet(f"{self.per_device_path}/batch_id={batch_id}")
+        (across_device_counts(rows).select(*ACROSS_OUT)
+         .write.mode("overwrite").parquet(f"{self.across_path}/batch_id={batch_id}"))
 
 
 def watermarked_stream(raw: DataFrame, delay: str = "2 hours") -> DataFrame:

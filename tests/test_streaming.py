@@ -15,7 +15,7 @@ from logmill.streaming.ingest import (
     land_log_files, land_topic, raw_from_messages, ship_log_files, topic_stream,
 )
 from logmill.streaming.rollups import (
-    ACROSS_OUT, PER_DEVICE_OUT, read_rollup, run_cleansed, run_rollups, run_watermarked,
+    ACROSS_OUT, PER_DEVICE_OUT, RollupUpsert, WatermarkedSink, read_rollup, run_cleansed, run_rollups, run_watermarked,
 )
 from tests import brute
 
@@ -158,3 +158,15 @@ def test_watermarked_rollup_drops_rows_that_arrive_too_late(spark, out_dir):
     assert hours == {"03/04/2024 10": 1, "03/04/2024 11": 1}
     clients = spark.read.parquet(per_device).select("day_hour", "client_ip").collect()
     assert sorted(map(tuple, clients)) == [("03/04/2024 10", "10.0.0.1"), ("03/04/2024 11", "10.0.0.1")]
+
+
+@pytest.mark.parametrize("sink", [RollupUpsert, WatermarkedSink])
+def test_a_micro_batch_repeated_after_a_failure_changes_nothing(spark, out_dir, sink):
+    batches = [[("03/04/2024 10", "10.0.0.1", 2, 0, 0)], [("03/04/2024 11", "10.0.0.1", 1, 1, 0), ("03/04/2024 11", None, 0, 0, 1)]]
+    paths = [os.path.join(out_dir, n) for n in ("per_device", "across")]
+    handler = sink(*paths)
+    for number in (0, 1, 1):
+        handler(spark.createDataFrame(batches[number], "day_hour string, client_ip string, no_get long, no_post long, no_head long"), number)
+    assert brute.multiset(read_rollup(spark, paths[0], PER_DEVICE_OUT).collect()) == brute.multiset(batches[0] + batches[1])
+    hours = [("03/04/2024 10", 1, 2, 0, 0), ("03/04/2024 11", 1, 1, 1, 1)]
+    assert brute.multiset(read_rollup(spark, paths[1], ACROSS_OUT).collect()) == brute.multiset(hours)
