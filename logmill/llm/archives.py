@@ -17,10 +17,10 @@ from collections.abc import Iterator
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logmill.llm.files import open_store
 from logmill.llm.text import utf8
 from logmill.session import run_folder
 from logmill.sinks.staging import stage
@@ -99,7 +99,7 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
     leaves a package that no list names, and reading them again writes nothing.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         store.create_dir(root, recursive=True)
         path, offset, index = f"{root}/{uuid.uuid4().hex}.wacz", 0, []
         with store.open_output_stream(path) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:
@@ -120,7 +120,7 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     """The records (RECORDS) of the packages in ``archives`` (``path``), spread over tasks by byte range."""
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(folder)
+        store, _ = open_store(folder)
         for path in (p for batch in batches for p in batch.column(0).to_pylist()):
             with store.open_input_file(path) as file:
                 members = zip_members(file)
@@ -132,7 +132,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                                               "length": pa.array([r["length"] for r in rows], pa.int64())})
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(folder)
+        store, _ = open_store(folder)
         names = [x.split()[0] for x in RECORDS.split(", ")]
         types = [pa.int64() if x.endswith("long") else pa.string() for x in RECORDS.split(", ")]
         open_path, file = None, None
@@ -158,12 +158,14 @@ def mark_revisits(pages: DataFrame) -> DataFrame:
     """
     records = pages.select(F.col("page_id").alias("id"), F.col("page_id").cast("string").alias("record_id"), "url",
                            F.coalesce("html", F.lit("")).alias("payload"))
-    digest = F.when(F.octet_length("payload") >= MIN_REVISIT_BYTES, F.sha1(F.col("payload").cast("binary")))
-    kept = (records.select("id", digest.alias("same")).where("same is not null").groupBy("same")
+    long = F.octet_length("payload") >= MIN_REVISIT_BYTES
+    digest = F.sha1(F.col("payload").cast("binary"))
+    kept = (records.where(long).select("id", digest.alias("same")).groupBy("same")
             .agg(F.max("id").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n"))
     other = F.col("kept").isNotNull() & ~F.col("id").eqNullSafe(F.col("kept"))
-    return (records.join(kept, digest == F.col("same"), "left")
-            .select("record_id", "url", "payload", F.when(other, F.col("kept").cast("string")).alias("refers_to")))
+    marked = (records.where(long).join(kept, digest == F.col("same"), "left")
+              .select("record_id", "url", "payload", F.when(other, F.col("kept").cast("string")).alias("refers_to")))
+    return marked.unionByName(records.where(~long).select("record_id", "url", "payload", F.lit(None).cast("string").alias("refers_to")))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
