@@ -5,7 +5,7 @@ whole-stage code generation and never leave the JVM.
 """
 
 from logmill.functions.fields import (
-    clean_text, count_method, day_hour, format_log_time, is_blank,
+    NO_DAY, clean_text, count_method, day_hour, day_partition, format_log_time, is_blank,
     parse_log_time, referrer_default, referrer_flag, request_method, request_target,
     scrub_url, size_kb, status_as_int, strip_brackets, strip_trailing_cr, us_time,
     utc_hour, utc_seconds,

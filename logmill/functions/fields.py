@@ -15,6 +15,9 @@ LOG_TIME_PATTERN = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:([01][0-9]|2[0-3]):[0-5][0-9
 # Layout of the field after the time: the server's offset from UTC and the closing bracket.
 OFFSET_PATTERN = r"^[+-]([01][0-9]|2[0-3])[0-5][0-9]\]\z"
 
+# Day partition of rows without a valid time. A NULL partition can't be named in a list of days.
+NO_DAY = "none"
+
 # English month abbreviations, in calendar order.
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
@@ -168,6 +171,12 @@ def day_hour(us_time: Column) -> Column:
     return F.substring_index(us_time, ":", 1)
 
 
+def day_partition(us_time: Column) -> Column:
+    """Day of MM/dd/yyyy text as yyyy-MM-dd, which sorts by date and suits folder names; NO_DAY for NULL."""
+    parts = F.concat(F.substring(us_time, 7, 4), F.lit("-"), F.substring(us_time, 1, 2), F.lit("-"), F.substring(us_time, 4, 2))
+    return F.coalesce(parts, F.lit(NO_DAY))
+
+
 def status_as_int(status: Column) -> Column:
     """Optional sign and decimal digits, maybe space-padded, as INT; else NULL."""
     return F.when(status.rlike(r"^ *[+-]?[0-9]+ *\z"), status.try_cast("int"))

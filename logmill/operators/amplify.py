@@ -17,6 +17,7 @@ from logmill.functions import (
     ip_step, parse_log_time, reassign_method, render_log_line, repeatable_hash, shift_hour,
 )
 from logmill.operators.ids import with_dense_ids
+from logmill.operators.sampling import lowest_by_hash
 from logmill.sinks.staging import stage
 from logmill.schemas import LOG_FIELDS
 
@@ -115,16 +116,14 @@ def amplify_round(seed_fields: DataFrame, seed: int = 0) -> DataFrame:
 def choose_with_repeats(lines: DataFrame, n: int, pct: int, seed: int) -> DataFrame:
     """Exactly ``n`` lines from distinct ``lines``: n - d once or twice, d of them twice.
 
-    Lines are ranked by a hash of the seed and the line (the line breaks
-    ties); ranks below n - d are kept and ranks below d get a second copy.
-    The result is sorted by a hash of line and copy, a repeatable shuffle.
+    The n - d lines with the lowest hashes of seed and line are kept, and the d lowest get a second
+    copy. The result is sorted by a hash of line and copy, a repeatable shuffle. ``lines`` is read
+    several times, so it should be a stored table.
     """
     d = duplicates_for(n, pct)
-    ranked = with_dense_ids(lines.select("line", repeatable_hash(seed, F.col("line")).alias("_h")),
-                            [F.col("_h"), F.col("line")], id_col="_rank")
-    kept = ranked.where(F.col("_rank") < n - d)
-    copies = (kept.select("line", F.lit(0).alias("_copy"))
-              .unionByName(kept.where(F.col("_rank") < d).select("line", F.lit(1).alias("_copy"))))
+    hashed = lines.select("line", repeatable_hash(seed, F.col("line")).alias("_h"))
+    copies = (lowest_by_hash(hashed, n - d, "_h", "line").select("line", F.lit(0).alias("_copy"))
+              .unionByName(lowest_by_hash(hashed, d, "_h", "line").select("line", F.lit(1).alias("_copy"))))
     return copies.orderBy(repeatable_hash(seed + 1, F.col("line"), F.col("_copy"))).select("line")
 
 
@@ -166,7 +165,8 @@ def sample_with_duplicates(lines: DataFrame, n: int, pct: int = 15, seed: int =
     if d > n - d:
         raise ValueError(f"{d} repeats cannot be drawn from {n - d} distinct lines")
     text = F.col("line")
-    distinct = lines.where(text.isNotNull() & (F.length(F.btrim(text, F.lit(" "))) > 0)).select("line").distinct()
+    distinct = stage(lines.where(text.isNotNull() & (F.length(F.btrim(text, F.lit(" "))) > 0)).select("line").distinct(),
+                     "distinct-lines")
     available = distinct.count()
     if n - d > available:
         raise ValueError(f"{n - d} distinct lines asked for, {available} available")

@@ -14,9 +14,9 @@ def key_rows(per_device: DataFrame, n: int = 10) -> DataFrame:
 def drilldown(detail: DataFrame, per_device: DataFrame, n: int = 10) -> DataFrame:
     """Every detail row whose client appears in the first ``n`` rollup rows.
 
-    A left semi join keeps each detail row once however many key rows name
-    its client; NULL clients match nothing. The key side has at most ``n``
-    rows, so broadcasting it is safe at any data size.
+    Each detail row stays once however many key rows name its client; NULL clients match nothing.
+    The clients, at most ``n``, are named in a filter, which reaches the files of a stored table: row
+    groups whose statistics or Bloom filter rule all of them out are not read.
     """
-    keys = key_rows(per_device, n).where(F.col("client_ip").isNotNull()).select("client_ip")
-    return detail.join(F.broadcast(keys), "client_ip", "left_semi").select(*detail.columns)
+    keys = key_rows(per_device, n).where(F.col("client_ip").isNotNull()).select("client_ip").distinct().collect()
+    return detail.where(F.col("client_ip").isin([r.client_ip for r in keys]))

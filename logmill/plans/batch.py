@@ -5,9 +5,8 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.operators.drilldown import drilldown, key_rows
@@ -24,14 +23,22 @@ from logmill.sinks.outputs import Warehouse, save_table, write_csv
 SINGLE_FILE_TABLES = {PER_DEVICE_TABLE, ACROSS_DEVICE_TABLE}
 
 
+# Columns by which requests are looked up.
+LOOKED_UP = {CLEANSED_TABLE: ["client_ip"]}
+
+
 @dataclass
 class Publication:
-    """Where each layer goes: a CSV folder per table, a catalog database, a warehouse."""
+    """Where each layer goes: a CSV folder per table, a catalog database, a warehouse.
+
+    ``counts`` has the rows of each published table, counted while it was written.
+    """
 
     csv_root: str
     database: str = "log"
     warehouse: Warehouse | None = None
     single_file_tables: set[str] = field(default_factory=lambda: set(SINGLE_FILE_TABLES))
+    counts: dict[str, int] = field(default_factory=dict)
 
     def publish(self, df: DataFrame, table: str) -> DataFrame:
         """Save ``df`` once as a catalog table, then copy that saved table out.
@@ -39,7 +46,10 @@ class Publication:
         Copying from the saved table means the CSV and warehouse copies hold
         exactly the same rows and ids, and nothing is computed twice.
         """
-        saved = save_table(df, self.database, table)
+        written = Observation()
+        counted = df.observe(written, F.count(F.lit(1)).alias("rows"))
+        saved = save_table(counted, self.database, table, LOOKED_UP.get(table, ()))
+        self.counts[table] = written.get.get("rows", 0)
         copies = [lambda: write_csv(saved, os.path.join(self.csv_root, table),
                                     table in self.single_file_tables)]
         if self.warehouse is not None:
@@ -75,17 +85,16 @@ def build_from_raw(raw_values: DataFrame, out: Publication) -> dict[str, DataFra
     return tables
 
 
-def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """One (table_name, row_count) row per table, in build order."""
-    rows = [tables[name].agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(name).alias("table_name"), "row_count")
-            for name in LAYER_TABLES if name in tables]
-    return reduce(DataFrame.unionByName, rows)
+def row_counts(spark: SparkSession, out: Publication) -> DataFrame:
+    """One (table_name, row_count) row per published table, in build order; no table is read for it."""
+    rows = [(name, out.counts[name]) for name in LAYER_TABLES if name in out.counts]
+    return spark.createDataFrame(rows, "table_name string, row_count long")
 
 
 def run_batch_layers(fields: DataFrame, out: Publication) -> DataFrame:
     """Build and publish all five tables and report each one's row count."""
-    return row_counts(build_layers(fields, out))
+    build_layers(fields, out)
+    return row_counts(fields.sparkSession, out)
 
 
 def drilldown_report(cleansed: DataFrame, per_device: DataFrame, n: int = 10,

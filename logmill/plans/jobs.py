@@ -24,7 +24,7 @@ from logmill.operators.rollups import (
     agg_across_device, agg_per_device, approx_clients_per_hour, first_per_device, per_device_counts,
     status_classes_per_hour,
 )
-from logmill.plans.batch import Publication, build_layers, drilldown_report, row_counts
+from logmill.plans.batch import Publication, drilldown_report, run_batch_layers
 from logmill.plans.mock import mock_load
 from logmill.schemas import (
     ACROSS_DEVICE_TABLE, CLEANSED_COLUMNS, CLEANSED_TABLE, CURATED_TABLE, PER_DEVICE_TABLE,
@@ -132,15 +132,14 @@ def agg_across_device_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_batch_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the five tables from the access log; one row count per table."""
     out = _publication(spark, "batch-layers")
-    tables = build_layers(scan_access_log(spark, _table(data_dir, ACCESS_LOG)), out)
-    return row_counts({name: _copy(spark, out, name) for name in tables})
+    return run_batch_layers(scan_access_log(spark, _table(data_dir, ACCESS_LOG)), out)
 
 
 def drilldown_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleansed requests of the clients in the first ten per-device rows, copied to the warehouse."""
     out = _publication(spark, "drilldown")
     fields = scan_access_log(spark, _table(data_dir, ACCESS_LOG))
-    cleansed = stage(cleansed_layer(raw_columns(fields)), "drilldown-cleansed")
+    cleansed = stage(cleansed_layer(raw_columns(fields)), "drilldown-cleansed", looked_up=["client_ip"])
     first = stage(first_per_device(curated_layer(cleansed), 10), "drilldown-keys")
     return drilldown_report(cleansed, first, 10, out.warehouse, show=True)
 

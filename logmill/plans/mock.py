@@ -27,4 +27,5 @@ def mock_load(seed_fields: DataFrame, n: int, pct: int, seed: int, root: str,
     topic = topic or Topic(path=os.path.join(root, "topic"))
     topic.publish(lines_as_messages(lines))
     landed = land_topic(spark, topic, os.path.join(root, "raw"), os.path.join(root, "checkpoint"))
-    return row_counts(build_from_raw(landed, out))
+    build_from_raw(landed, out)
+    return row_counts(spark, out)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logmill.functions import clean_text, us_time
+from logmill.functions import NO_DAY, clean_text, day_partition, us_time
 from logmill.operators.layers import clean_raw_values, curated_layer, normalise, raw_columns
 from logmill.operators.rollups import across_device_counts, per_device_counts
 from logmill.schemas import (
@@ -35,22 +35,11 @@ from logmill.sources.logs import list_log_files, read_log_files, scan_lines
 LOADED = "loaded_deliveries"
 NEW_ROWS = "new_rows"
 
-# Day partition of requests without a valid time. A NULL partition can't be named in a filter list.
-NO_DAY = "none"
-
-
 def delivery_name(file_name: Column) -> Column:
     """What follows the last slash of a file's name."""
     return F.substring_index(file_name, "/", -1)
 
 
-def _day(us_datetime: Column) -> Column:
-    """Day partition of a time: yyyy-MM-dd, which sorts by date and needs no escaping in folder names."""
-    parts = F.concat(F.substring(us_datetime, 7, 4), F.lit("-"), F.substring(us_datetime, 1, 2), F.lit("-"),
-                     F.substring(us_datetime, 4, 2))
-    return F.coalesce(parts, F.lit(NO_DAY))
-
-
 class LayerStore:
     """Layer tables below the folder ``root``, refreshed delivery by delivery.
 
@@ -105,7 +94,7 @@ class LayerStore:
     def _land(self, lines: DataFrame) -> None:
         raw = raw_columns(scan_lines(lines.select("file_name", "line")), keep=["file_name"])
         self._replace(raw.select(*RAW_VALUE_COLUMNS, delivery_name(F.col("file_name")).alias("delivery"),
-                                 _day(us_time(clean_text(F.col("datetime")))).alias("day")), RAW_TABLE, "delivery", "day")
+                                 day_partition(us_time(clean_text(F.col("datetime")))).alias("day")), RAW_TABLE, "delivery", "day")
 
     def _rebuild(self, new: list[str]) -> None:
         """Build the days anew to which the deliveries ``new`` add requests."""
@@ -120,7 +109,7 @@ class LayerStore:
         cleansed = requests.where(F.col("day").isin(changed)).drop("delivery")
         curated = curated_layer(cleansed)
         per_device = stage(per_device_counts(curated), "refreshed-clients")
-        hour_day = _day(F.col("day_hour"))
+        hour_day = day_partition(F.col("day_hour"))
         self._replace(cleansed, CLEANSED_TABLE, "day")
         self._replace(curated, CURATED_TABLE, "day")
         self._replace(per_device.withColumn("day", hour_day), PER_DEVICE_TABLE, "day")

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logmill.sinks.staging import bloom_filters
+
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrite ``path`` with header CSV, one file when ``single_file``.
@@ -28,20 +31,21 @@ def quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def save_table(df: DataFrame, database: str, table: str) -> DataFrame:
+def save_table(df: DataFrame, database: str, table: str, looked_up: Sequence[str] = ()) -> DataFrame:
     """Create ``database`` if absent, make ``df`` the content of its table and return what was written.
 
     Every version is written to a folder of its own at the database's location, and the catalog
     table is then pointed at it. Readers of an earlier version keep its files, and of two
     writers at once each returns its own rows; the table shows those of the later one. Old
-    versions stay until someone removes their folders.
+    versions stay until someone removes their folders. Columns that are ``looked_up`` by value get
+    Bloom filters, which let readers skip row groups.
     """
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)}")
     name = f"{quote_name(database)}.{quote_name(table)}"
     root = spark.catalog.getDatabase(database).locationUri.rstrip("/")
     location = f"{root}/{table}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(location)
+    df.write.options(**bloom_filters(looked_up)).parquet(location)
     written = spark.read.parquet(location)
     if spark.catalog.tableExists(name) and spark.table(name).dtypes != written.dtypes:
         if spark.catalog.getTable(name).tableType != "EXTERNAL":

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from logmill.session import run_folder
 
 
-def stage(df: DataFrame, label: str, path: str | None = None) -> DataFrame:
+def bloom_filters(columns: Sequence[str]) -> dict[str, str]:
+    """Parquet options that let readers who look for values of ``columns`` skip row groups without them."""
+    return {f"parquet.bloom.filter.enabled#{column}": "true" for column in columns}
+
+
+def stage(df: DataFrame, label: str, path: str | None = None, looked_up: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` once as Parquet and read it back.
 
     By default the table goes to a new folder under the session's shared
@@ -22,7 +28,7 @@ def stage(df: DataFrame, label: str, path: str | None = None) -> DataFrame:
     spark = df.sparkSession
     if path is None:
         path = os.path.join(run_folder(spark, label), "data")
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").options(**bloom_filters(looked_up)).parquet(path)
     return spark.read.parquet(path)
 
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.functions import count_method, day_hour, parse_log_time, us_time
+from logmill.functions import count_method, day_hour, day_partition, parse_log_time, us_time
 from logmill.operators.layers import clean_raw_values, normalise
 from logmill.operators.rollups import COUNTED_METHODS, across_device_counts, timed_hours
-from logmill.schemas import RAW_VALUE_COLUMNS
+from logmill.schemas import CLEANSED_COLUMNS, RAW_VALUE_COLUMNS
 from logmill.session import use_streaming_defaults
 from logmill.sinks.staging import StagingFolder
 from logmill.sources.layers import read_or_empty
-from logmill.streaming.ingest import read_landed, run_available, state_partitions
+from logmill.streaming.ingest import state_partitions
 
 PER_DEVICE_KEY = ["day_hour", "client_ip"]
 PER_DEVICE_OUT = ["day_hour", "client_ip", "no_get", "no_post", "no_head"]
@@ -33,11 +33,42 @@ def cleansed_stream(raw: DataFrame) -> DataFrame:
     return normalise(deduplicated(raw))
 
 
+class StoredDeduplication:
+    """foreachBatch handler that appends the cleansed rows which no earlier micro-batch had.
+
+    Instead of a streaming state of every request ever seen, 32-byte digests of the stored requests lie
+    in a table by day. A micro-batch drops its own repeats, then reads the digests of the days it has
+    requests of. Memory doesn't grow with the stream, copies of one request collapse before any
+    shuffle, and late repeats still find their day. Each batch owns a partition of the digests and a folder of the
+    rows, so a repeat after a failure overwrites what it left.
+    """
+
+    def __init__(self, path: str, digests_path: str):
+        self.path = path
+        self.digests_path = digests_path
+        self.staging = StagingFolder("stored-deduplication")
+
+    def __call__(self, raw: DataFrame, batch_id: int) -> None:
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*RAW_VALUE_COLUMNS)), 256))
+        rows = clean_raw_values(raw).distinct().select(
+            "*", digest.alias("digest"), day_partition(us_time(F.col("datetime"))).alias("day"))
+        rows = self.staging.stage(rows, "rows")
+        days = [r.day for r in rows.select("day").distinct().collect()]
+        stored = read_or_empty(raw.sparkSession, self.digests_path, "digest binary, day string, batch_id long")
+        earlier = stored.where(F.col("day").isin(days) & (F.col("batch_id") != batch_id))
+        new = self.staging.stage(rows.join(earlier, "digest", "left_anti"), "new")
+        normalise(new).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        (new.select("digest", "day", F.lit(batch_id).alias("batch_id")).repartitionByRange("day", "digest")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id")
+         .parquet(self.digests_path))
+
+
 def run_cleansed(raw: DataFrame, path: str, checkpoint: str) -> DataFrame:
     """Append new cleansed rows to ``path`` for all available input, then stop."""
-    stream = cleansed_stream(raw)
-    run_available(stream, path, checkpoint)
-    return read_landed(raw.sparkSession, stream, path)
+    query = (raw.writeStream.foreachBatch(StoredDeduplication(path, f"{checkpoint}/digests"))
+             .option("checkpointLocation", f"{checkpoint}/stream").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return read_or_empty(raw.sparkSession, path, cleansed_stream(raw).schema).select(*CLEANSED_COLUMNS[1:])
 
 
 def per_device_stream(raw: DataFrame) -> DataFrame:

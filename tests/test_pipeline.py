@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logmill.operators.layers import cleansed_rows, curated_layer, raw_columns
 from logmill.operators.rollups import agg_per_device
-from logmill.plans.batch import Publication, build_layers, drilldown_report, row_counts
+from logmill.plans.batch import Publication, build_layers, drilldown_report, row_counts, run_batch_layers
 from logmill.plans.mock import mock_load
 from logmill.schemas import LAYER_TABLES
 from logmill.sinks.outputs import Warehouse
@@ -27,8 +27,8 @@ def odd_log(test_data_dir):
 
 def test_build_publishes_same_rows_everywhere_and_reruns(spark, odd_log, out_dir):
     out = publication(out_dir)
-    tables = build_layers(scan_access_log(spark, odd_log), out)
-    counts = {r.table_name: r.row_count for r in row_counts(tables).collect()}
+    build_layers(scan_access_log(spark, odd_log), out)
+    counts = {r.table_name: r.row_count for r in row_counts(spark, out).collect()}
     assert list(counts) == LAYER_TABLES
     lines = spark.read.parquet(odd_log).collect()
     assert counts["raw_log_details"] == sum(1 for r in lines if brute.parse(r.line) is not None)
@@ -36,6 +36,7 @@ def test_build_publishes_same_rows_everywhere_and_reruns(spark, odd_log, out_dir
     assert counts["log_agg_per_device"] >= counts["log_agg_across_device"]
     for name in LAYER_TABLES:
         saved = spark.table(f"log.{name}")
+        assert counts[name] == saved.count()
         warehouse = out.warehouse.read(spark, name)
         assert brute.multiset(warehouse.collect()) == brute.multiset(saved.collect())
         csv = spark.read.option("header", True).csv(os.path.join(out_dir, "csv", name))
@@ -43,8 +44,7 @@ def test_build_publishes_same_rows_everywhere_and_reruns(spark, odd_log, out_dir
     per_device_files = [f for f in os.listdir(os.path.join(out_dir, "csv", "log_agg_per_device"))
                         if f.endswith(".csv")]
     assert len(per_device_files) == 1
-    again = {r.table_name: r.row_count for r in
-             row_counts(build_layers(scan_access_log(spark, odd_log), out)).collect()}
+    again = {r.table_name: r.row_count for r in run_batch_layers(scan_access_log(spark, odd_log), out).collect()}
     assert again == counts
 
 

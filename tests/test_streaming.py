@@ -15,7 +15,7 @@ from logmill.streaming.ingest import (
     land_log_files, land_topic, raw_from_messages, ship_log_files, topic_stream,
 )
 from logmill.streaming.rollups import (
-    ACROSS_OUT, PER_DEVICE_OUT, RollupUpsert, WatermarkedSink, read_rollup, run_cleansed, run_rollups, run_watermarked,
+    ACROSS_OUT, PER_DEVICE_OUT, RollupUpsert, StoredDeduplication, WatermarkedSink, read_rollup, run_cleansed, run_rollups, run_watermarked,
 )
 from tests import brute
 
@@ -170,3 +170,16 @@ def test_a_micro_batch_repeated_after_a_failure_changes_nothing(spark, out_dir,
     assert brute.multiset(read_rollup(spark, paths[0], PER_DEVICE_OUT).collect()) == brute.multiset(batches[0] + batches[1])
     hours = [("03/04/2024 10", 1, 2, 0, 0), ("03/04/2024 11", 1, 1, 1, 1)]
     assert brute.multiset(read_rollup(spark, paths[1], ACROSS_OUT).collect()) == brute.multiset(hours)
+
+
+def test_a_repeated_batch_of_cleansed_rows_changes_nothing(spark, out_dir):
+    # Made-up requests: the second batch repeats one of the first, one of its own, and one without a valid time.
+    row = lambda ip, when, referrer="NA": (ip, when, "GET", "/", "200", "5", referrer, None)
+    day = "04/Mar/2024:10:00:00"
+    batches = [[row("a", day), row("b", "bad"), row("b", "bad")], [row("a", day), row("a ", day, "/x"), row("a", day, "/x"), row("b", "bad"), row(None, day)]]
+    handler = StoredDeduplication(os.path.join(out_dir, "rows"), os.path.join(out_dir, "digests"))
+    for number in (0, 1, 1):
+        handler(spark.createDataFrame(batches[number], ", ".join(f"{c} string" for c in RAW_VALUE_COLUMNS)), number)
+    got = spark.read.parquet(os.path.join(out_dir, "rows")).drop("batch_id").collect()
+    everything = spark.createDataFrame(sum(batches, []), ", ".join(f"{c} string" for c in RAW_VALUE_COLUMNS))
+    assert brute.multiset(got) == brute.multiset(cleansed_rows(everything).collect())
