@@ -104,10 +104,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3.0, 1.0, 2.0), bud
     units = stage(docs.select("source", word_count(F.col("text")).alias("size"), hashed.alias("hashed")), "mix-units")
     sizes = units.groupBy("source").agg(F.sum("size").alias("source_size"))
     cut = hash_thresholds(units, stage(source_targets(sizes, weights, budget, most), "mix-targets"))
+    # Names that no column of the documents is likely to have.
+    cut = cut.withColumnsRenamed({c: f"_mix_{c}" for c in ("of", "copies", "below")})
     kept = [c for c in docs.columns if c not in ("size", "source_size", "target", "times")]
-    return (docs.select(*kept).join(cut, F.col("source").eqNullSafe(F.col("of")), "left")
+    return (docs.select(*kept).join(cut, F.col("source").eqNullSafe(F.col("_mix_of")), "left")
             .select(*kept, word_count(F.col("text")).alias("size"), "source_size", "target",
-                    (F.col("copies") + (hashed < F.col("below")).cast("long")).alias("times")))
+                    (F.col("_mix_copies") + (hashed < F.col("_mix_below")).cast("long")).alias("times")))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,12 +161,13 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Rows with equal or NULL ids are told apart, so exactly one row of a group stays. All columns pass
     through. An empty table stays empty.
     """
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id()).withColumnRenamed("fingerprint", "_own_fingerprint")
+    row, own = "_near_dedup_row", "_near_dedup_own_fingerprint"
+    numbered = docs.withColumn(row, F.monotonically_increasing_id()).withColumnRenamed("fingerprint", own)
     marked = stage(fingerprint_documents(numbered), "near-dedup")
-    first = group_near_duplicates(marked, ["doc_id", "_row"]).select(F.col("first._row").alias("_row")).distinct()
+    first = group_near_duplicates(marked, ["doc_id", row]).select(F.col(f"first.{row}").alias(row)).distinct()
     # The rows to keep grow with the corpus, so they are never broadcast; hashing them spares sorting the texts.
-    kept = marked.join(first.hint("shuffle_hash"), "_row", "left_semi").drop("fingerprint", "_row")
-    return kept.withColumnRenamed("_own_fingerprint", "fingerprint").select(*docs.columns)
+    kept = marked.join(first.hint("shuffle_hash"), row, "left_semi").drop("fingerprint", row)
+    return kept.withColumnRenamed(own, "fingerprint").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from logmill.sinks.staging import stage
 
 HISTORIES = 4096            # a word with this share of the training tokens (1 in 4096) is a history of its own
 DISCOUNTED = 5              # Good-Turing discounts apply to counts up to this one
+TRUSTED = 0.999             # of larger bigram counts so much is kept: every history leaves some chance for other words
 PARTITION_TOKENS = 2 ** 21  # training tokens for each partition of the tables
 CHUNK_TOKENS, CHUNK_TEXTS = 2 ** 20, 2 ** 16 - 1
 END = b""
@@ -89,6 +90,11 @@ def discounts(with_count: np.ndarray) -> np.ndarray:
     return np.concatenate([[0.0], plain, [1.0]])
 
 
+def pair_discounts(with_count: np.ndarray) -> np.ndarray:
+    """As ``discounts``, but counts above DISCOUNTED give up a little too."""
+    return np.append(discounts(with_count)[:-1], TRUSTED)
+
+
 @dataclass
 class Unigrams:
     """What all partitions need: totals, discounts, and the frequent words in order of their hashes."""
@@ -171,7 +177,8 @@ def look_up(slices: DataFrame, unigrams: Unigrams) -> DataFrame:
             lower = np.where(count > 0, unigrams.factors[np.minimum(count, DISCOUNTED + 1).astype(int)] * count / max(unigrams.total, 1), unigrams.unknown)
             pairs, pair = np.unique(word * (HISTORIES + 1) + history, return_inverse=True)
             times = np.bincount(pair, learnt)
-            factor = discounts(np.array([(times == r).sum() for r in range(1, DISCOUNTED + 2)]))[np.minimum(times, DISCOUNTED + 1).astype(int)]
+            factors = pair_discounts(np.array([(times == r).sum() for r in range(1, DISCOUNTED + 2)]))
+            factor = factors[np.minimum(times, DISCOUNTED + 1).astype(int)]
             word_of, after = np.divmod(pairs, HISTORIES + 1)
             seen = times > 0
             chance = np.where(seen, factor * times / np.maximum(unigrams.history_counts[after.clip(0, len(unigrams.history_counts) - 1)], 1), lower[word_of])
@@ -228,17 +235,18 @@ def score_texts(docs: DataFrame) -> DataFrame:
     NULL and empty texts have one token, their end. Rows equal in id and text each count in training and get
     the same score. Columns named like a result are replaced.
     """
-    results = ["held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "key", "base"]
+    results = ["held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
-    keyed = docs.drop(*results).withColumn("key", F.xxhash64("doc_id", "text")).withColumn("held_out", held_out)
-    texts = keyed.select("key", (~F.col("held_out")).alias("train"), "text")
+    keyed = docs.drop(*results).withColumn("_score_key", F.xxhash64("doc_id", "text")).withColumn("held_out", held_out)
+    texts = keyed.select(F.col("_score_key").alias("key"), (~F.col("held_out")).alias("train"), "text")
     words = stage(count_words(texts), "word-counts")
     unigrams = Unigrams.of(words)
     partials = stage(look_up(slice_tokens(texts, unigrams, unigrams.total // PARTITION_TOKENS + 1), unigrams), "token-scores")
     scores = (add_up(partials, backoff_weights(partials, unigrams)).groupBy("key")
-              .agg(*[F.max(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")]))
-    base = F.col("base") - F.col("n_tokens") * F.log10(F.lit(unigrams.total + 0.5 * (unigrams.distinct + 1)))
-    return keyed.join(scores, "key").withColumn("train_tokens", F.lit(unigrams.total).cast("long")).withColumn("base_score", base).drop("key", "base")
+              .agg(*[F.max(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")])
+              .withColumnsRenamed({"key": "_score_key", "base": "_score_base"}))
+    base = F.col("_score_base") - F.col("n_tokens") * F.log10(F.lit(unigrams.total + 0.5 * (unigrams.distinct + 1)))
+    return keyed.join(scores, "_score_key").withColumn("train_tokens", F.lit(unigrams.total).cast("long")).withColumn("base_score", base).drop("_score_key", "_score_base")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from logmill.llm import scoring
-from logmill.llm.scoring import discounts, score_texts
+from logmill.llm.scoring import discounts, pair_discounts, score_texts
 
 
 def tokens_of(text):
@@ -28,7 +28,8 @@ class Plain:
         self.after = Counter()
         for (h, _), n in self.pairs.items():
             self.after[h] += n
-        self.factors = [discounts(np.array([sum(v == r for v in c.values()) for r in range(1, 7)])) for c in (self.words, self.pairs)]
+        self.factors = [rule(np.array([sum(v == r for v in c.values()) for r in range(1, 7)]))
+                        for rule, c in ((discounts, self.words), (pair_discounts, self.pairs))]
 
     def history(self, word):
         return word if self.words[word] * scoring.HISTORIES >= self.total else None
@@ -59,16 +60,19 @@ def test_scores_equal_a_plain_model(spark, monkeypatch, parts):
     monkeypatch.setattr(scoring, "HISTORIES", 20)
     monkeypatch.setattr(scoring, "CHUNK_TOKENS", 300)
     rng = random.Random(3)
-    texts = [made_up(rng, rng.randint(0, 60)) for _ in range(120)] + [None, "", "never seen words", "É the\xa0x"]
+    # Nothing rare ever follows "only", a history of its own.
+    texts = ["only this " * 10] * 40 + [made_up(rng, rng.randint(0, 60)) for _ in range(120)] + [None, "", "never seen words", "É the\xa0x"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, base string").repartition(3)
     held = {i for i in range(len(texts)) if zlib.crc32(str(i).encode()) % 5 == 1}
     model = Plain([t for i, t in enumerate(texts) if i not in held])
     vocabulary = [*model.words, "unknown"]
+    assert min(n for (h, _), n in model.pairs.items() if h == "only") > scoring.DISCOUNTED
     for h in {model.history(w) for w in model.words}:
         assert sum(model.chance(h, w) for w in vocabulary) == pytest.approx(1)
     if parts > 1:  # each partition has discounts of its own, so only the rest is the same
         monkeypatch.setattr(scoring, "PARTITION_TOKENS", model.total // (parts - 1))
     got = {r["doc_id"]: r for r in score_texts(docs).collect()}
+    assert {r["base"] for r in got.values()} == {"x"}
     assert len(got) == len(texts)
     for i, text in enumerate(texts):
         tokens, r = tokens_of(text), got[i]
