@@ -1,9 +1,11 @@
 """Log probability of texts under a Katz backoff model counted from the corpus itself.
 
-A token is a word or the end of a text. What follows a frequent word is counted for that word; rarer
-words share one history, so there are at most HISTORIES + 1 of them however large the corpus is. The
-n-gram tables are partitioned by the hash of the token: Spark sends each partition the tokens of
-all texts in packed slices, and there they are counted, discounted and looked up.
+A token is a word or the end of a text. Every word, and with ``order`` 3 every pair of words, is a history of
+its own. Texts are tokenised once, into chunks of numbered words. The n-gram tables are partitioned by
+the hash of the n-gram: each chunk sends every partition the n-grams it holds, once each, and gets their
+counts in all training texts back. From these it works out the chances of its own tokens, and the sums that
+normalise the weight of each history. No task sees more than one chunk or one partition of a table, and
+a frequent word or pair takes no more room in them than a rare one.
 """
 
 from __future__ import annotations
@@ -18,19 +20,21 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.llm.text import LOWER, utf8
+from logmill.llm.text import LOWER, use_small_arrow_batches, utf8
 from logmill.sinks.staging import stage
 
-HISTORIES = 4096            # a word with this share of the training tokens (1 in 4096) is a history of its own
-DISCOUNTED = 5              # Good-Turing discounts apply to counts up to this one
-TRUSTED = 0.999             # of larger bigram counts so much is kept: every history leaves some chance for other words
-PARTITION_TOKENS = 2 ** 21  # training tokens for each partition of the tables
+ORDER = 3                  # words in the longest n-gram: 2 or 3
+DISCOUNTED = 5             # Good-Turing discounts apply to counts up to this one
+TRUSTED = 0.999            # of larger n-gram counts so much is kept: every history leaves some chance for other words
+PARTITION_GRAMS = 2 ** 22  # n-grams of training and other texts for each partition of the tables
 CHUNK_TOKENS, CHUNK_TEXTS = 2 ** 20, 2 ** 16 - 1
 END = b""
 
-SLICES = "part long, chunk long, words binary, runs binary, docs binary, histories binary, n binary, train binary, keys binary"
-PARTIALS = ("chunk long, score binary, base binary, known binary, docs binary, histories binary, n binary, keys binary, "
-            "freed array<double>, lower array<double>")
+CHUNKS = "chunk long, size long, learnt long, keys binary, train binary, lengths binary, tokens binary, words binary"
+REQUESTS = "part long, chunk long, grams binary, uses binary"
+COUNTS = "part long, chunk long, counts binary, tally array<long>"
+SCORES = ("row long, key long, n_tokens long, n_known long, base double, score double, "
+          "part long, chunk long, histories binary, freed binary, lower binary, asked binary, texts binary")
 
 
 @dataclass
@@ -44,35 +48,128 @@ class Chunk:
     tokens: np.ndarray
     words: np.ndarray     # hash of each distinct word; END has number 0
 
+    @staticmethod
+    def of(row: dict) -> Chunk:
+        kinds = {"keys": np.int64, "train": np.uint8, "lengths": np.int64, "tokens": np.uint32, "words": np.uint64}
+        return Chunk(row["chunk"], *[np.frombuffer(row[name], kind) for name, kind in kinds.items()])
+
+    def grams(self, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Place of each token in its text; for n = 1 to ``order``, hashes of the n-grams that end at each token.
+
+        The first token of a text follows END. N-grams that would begin before that are not used.
+        """
+        levels = [_marked(self.words, 1)[self.tokens]]
+        for n in range(2, order + 1):
+            levels.append(_marked(_mixed(np.roll(levels[-1], 1), levels[0]), n))
+        starts = np.cumsum(self.lengths) - self.lengths
+        return np.arange(len(self.tokens)) - np.repeat(starts, self.lengths), levels
+
+
+def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    x = a * np.uint64(0x9E3779B97F4A7C15) + b
+    return (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def _marked(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Hashes that tell in their last two bits how many words they stand for."""
+    return hashes & ~np.uint64(3) | np.uint64(n)
 
-def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
-    """Texts (``key``, ``train``, ``text``) in chunks that fit in memory; a longer text is one of its own."""
-    part, count, held, size, numbers = TaskContext.get().partitionId(), 0, [], 0, {END: 0}
 
-    def packed() -> Chunk:
-        return Chunk(part << 32 | count, np.array([k for k, _, _ in held]), np.array([t for _, t, _ in held], np.uint8),
-                     np.array([len(ids) for _, _, ids in held]), np.concatenate([ids for _, _, ids in held]),
-                     np.array([xxhash.xxh64_intdigest(w) for w in numbers], np.uint64).view(np.int64))
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct values in order, where one of each stands, and the number of each value among them."""
+    order = np.argsort(values)
+    values = values[order]
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    number = np.empty(len(values), np.int64)
+    number[order] = np.cumsum(new) - 1
+    return values[new], order[new], number
 
-    for batch in batches:
-        for key, train, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-            words = [*utf8(text.as_py()).translate(LOWER).split(), END]
-            held.append((key, train, np.array([numbers.setdefault(w, len(numbers)) for w in words])))
-            size += len(words)
-            if size >= CHUNK_TOKENS or len(held) >= CHUNK_TEXTS:
-                yield packed()
-                count, held, size, numbers = count + 1, [], 0, {END: 0}
-    if held:
-        yield packed()
 
+def _packed(ascending: np.ndarray) -> bytes:
+    """Hashes as steps, byte by byte: the high bytes are zero and take no room once compressed."""
+    return np.diff(ascending, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``word`` (its hash) and ``n`` over all training texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for c in chunks(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(c.words), pa.array(np.bincount(c.tokens, minlength=len(c.words)))], ["word", "n"])
 
-    return texts.where("train").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _cuts(ascending: np.ndarray, parts: int) -> Iterator[tuple[int, int, int]]:
+    """Partition, begin and end of the hashes that belong to each partition; each has a range of hashes."""
+    part = ((ascending >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    begins = np.flatnonzero(np.diff(part, prepend=-1))
+    yield from zip(part[begins].tolist(), begins.tolist(), [*begins[1:].tolist(), len(part)])
+
+
+def _table(rows: list[tuple], schema: str) -> pa.Table:
+    kinds = {"long": pa.int64(), "double": pa.float64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
+    fields = [f.split() for f in schema.split(", ")]
+    return pa.table([pa.array([r[i] for r in rows], kinds[k]) for i, (_, k) in enumerate(fields)], [n for n, _ in fields])
+
+
+def cut_texts(texts: DataFrame) -> DataFrame:
+    """CHUNKS of the texts (``key``, ``train``, ``text``), which fit in memory; a longer text is one of its own."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, count, held, size, numbers = TaskContext.get().partitionId(), 0, [], 0, {END: 0}
+
+        def packed() -> pa.RecordBatch:
+            learnt = sum(len(ids) for _, train, ids in held if train)
+            row = (part << 16 | count, size, learnt, np.array([k for k, _, _ in held], np.int64).tobytes(), np.array([t for _, t, _ in held], np.uint8).tobytes(),
+                   np.array([len(ids) for _, _, ids in held], np.int64).tobytes(), np.concatenate([ids for _, _, ids in held]).tobytes(),
+                   np.array([xxhash.xxh64_intdigest(w) for w in numbers], np.uint64).tobytes())
+            return _table([row], CHUNKS).to_batches()[0]
+
+        for batch in batches:
+            for key, train, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                words = [*utf8(text.as_py()).translate(LOWER).split(), END]
+                held.append((key, train, np.array([numbers.setdefault(w, len(numbers)) for w in words], np.uint32)))
+                size += len(words)
+                if size >= CHUNK_TOKENS or len(held) >= CHUNK_TEXTS:
+                    yield packed()
+                    count, held, size, numbers = count + 1, [], 0, {END: 0}
+        if held:
+            yield packed()
+
+    return texts.mapInArrow(cut, CHUNKS)
+
+
+def count_grams(chunks: DataFrame, order: int, parts: int) -> DataFrame:
+    """COUNTS: for each chunk and partition the counts of the chunk's n-grams in all training texts, in order of their hashes.
+
+    The lowest two bits of a count tell whether a text that is held out has the n-gram, and whether this
+    chunk is the one that adds it to the sums of its history. ``tally`` holds for each n how many
+    n-grams have counts 1, 2, ... and how many there are.
+    """
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for b in batches for r in b.to_pylist()):
+            c = Chunk.of(row)
+            place, levels = c.grams(order)
+            used = [place >= n - 2 for n in range(1, order + 1)]
+            learnt = np.repeat(c.train, c.lengths)
+            grams, _, number = _distinct(np.concatenate([g[u] for g, u in zip(levels, used)]))
+            learnt = np.concatenate([learnt[u] for u in used])
+            times = np.bincount(number, learnt).astype(np.uint32)
+            uses = times << 1 | (np.bincount(number) > times)
+            rows = [(p, c.number, _packed(grams[a:b]), uses[a:b].astype(np.uint32).tobytes()) for p, a, b in _cuts(grams, parts)]
+            yield from _table(rows, REQUESTS).to_batches()
+
+    def answer(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        asked = [_unpacked(r["grams"]) for r in rows]
+        uses = np.frombuffer(b"".join(r["uses"] for r in rows), np.uint32)
+        grams, first, number = _distinct(np.concatenate(asked))
+        times = np.bincount(number, uses >> 1).astype(np.uint64)
+        held_out = np.bincount(number, uses & 1) > 0
+        counts = (times << np.uint64(2) | held_out.astype(np.uint64))[number]
+        counts[first] |= np.uint64(2)
+        n, capped = (grams & np.uint64(3)).astype(np.int64), np.minimum(times, DISCOUNTED + 2).astype(np.int64)
+        tally = np.bincount((n - 1) * (DISCOUNTED + 3) + capped, minlength=order * (DISCOUNTED + 3))
+        ends = np.cumsum([len(a) for a in asked]).tolist()
+        out = [(r["part"], r["chunk"], counts[a:b].tobytes(), None) for r, a, b in zip(rows, [0, *ends], ends)]
+        return _table([*out, (rows[0]["part"], None, None, tally.tolist())], COUNTS)
+
+    return chunks.mapInArrow(ask, REQUESTS).groupBy("part").applyInArrow(answer, COUNTS)
 
 
 def discounts(with_count: np.ndarray) -> np.ndarray:
@@ -90,163 +187,130 @@ def discounts(with_count: np.ndarray) -> np.ndarray:
     return np.concatenate([[0.0], plain, [1.0]])
 
 
-def pair_discounts(with_count: np.ndarray) -> np.ndarray:
+def history_discounts(with_count: np.ndarray) -> np.ndarray:
     """As ``discounts``, but counts above DISCOUNTED give up a little too."""
     return np.append(discounts(with_count)[:-1], TRUSTED)
 
 
 @dataclass
-class Unigrams:
-    """What all partitions need: totals, discounts, and the frequent words in order of their hashes."""
+class Model:
+    """What every task needs beside the counts: a few numbers, however large the corpus is."""
 
     total: int
     distinct: int
-    factors: np.ndarray
-    unknown: float
-    frequent: np.ndarray
-    history_counts: np.ndarray  # of rare words together, then of each frequent one
+    unknown: float             # chance of all words never seen
+    factors: list[np.ndarray]  # discounts for each n
 
     @staticmethod
-    def of(words: DataFrame) -> Unigrams:
-        counts = [F.count(F.when(F.col("n") == r, 1)) for r in range(1, DISCOUNTED + 2)]
-        total, distinct, *with_count = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), *counts).first()
-        factors = discounts(np.array(with_count))
-        r = np.arange(1, DISCOUNTED + 1)
-        unknown = float(((1 - factors[1:-1]) * r * with_count[:-1]).sum()) / max(total, 1) if with_count[0] or any(with_count[:-1]) else 1 / (total + 1)
-        rows = words.where(F.col("n") * HISTORIES >= total).orderBy("word").collect()  # at most HISTORIES
-        own = np.array([r["n"] for r in rows], float)
-        return Unigrams(total, distinct, factors, unknown, np.array([r["word"] for r in rows], np.int64), np.append(total - own.sum(), own))
-
-
-def slice_tokens(texts: DataFrame, unigrams: Unigrams, parts: int) -> DataFrame:
-    """SLICES: for each chunk and partition the tokens with their history, text and number of times."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = unigrams.frequent
-        for c in chunks(batches):
-            at = np.searchsorted(frequent, c.words).clip(0, max(len(frequent) - 1, 0))
-            history = np.where(frequent[at] == c.words, at + 1, 0) if len(frequent) else np.zeros(len(c.words), np.int64)
-            part = (c.words.view(np.uint64) % np.uint64(parts)).astype(np.int64)
-            order = np.lexsort([c.words, part])
-            rank = np.empty_like(order)
-            rank[order] = np.arange(len(order))
-            doc = np.repeat(np.arange(len(c.lengths)), c.lengths)
-            before = history[np.concatenate([[0], c.tokens[:-1]])]  # a text starts after the end of another
-            packed, n = np.unique((rank[c.tokens] * len(c.lengths) + doc) * (HISTORIES + 1) + before, return_counts=True)
-            packed, before = np.divmod(packed, HISTORIES + 1)
-            word, doc = np.divmod(packed, len(c.lengths))
-            first, runs = np.unique(word, return_index=True)[1], np.bincount(word)
-            edges = np.searchsorted(part[order], np.arange(parts + 1)) if parts < len(order) else None
-            filled = np.unique(part)
-            rows = []
-            for p in filled.tolist():
-                a, b = (edges[p], edges[p + 1]) if edges is not None else np.searchsorted(part[order], [p, p + 1])
-                i, j = first[a], first[b] if b < len(first) else len(word)
-                rows.append((p, c.number, c.words[order[a:b]].tobytes(), runs[a:b].astype(np.uint32).tobytes(), doc[i:j].astype(np.uint16).tobytes(),
-                             before[i:j].astype(np.uint16).tobytes(), n[i:j].astype(np.uint32).tobytes(), c.train.tobytes(), None))
-            rows.append((c.number % parts, c.number, *[None] * 6, np.stack([c.keys, c.lengths]).tobytes()))
-            yield _batch(rows, SLICES)
-
-    return texts.mapInArrow(cut, SLICES)
-
-
-def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    kinds = {"long": pa.int64(), "binary": pa.binary(), "array<double>": pa.list_(pa.float64())}
-    fields = [f.split() for f in schema.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kinds[k]) for i, (_, k) in enumerate(fields)], [n for n, _ in fields])
-
-
-def look_up(slices: DataFrame, unigrams: Unigrams) -> DataFrame:
-    """PARTIALS: what each partition adds to the scores of the texts, and the mass it frees after each history."""
-    def joined(rows: list[dict], name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(r[name] for r in rows), kind)
-
-    def run(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        out = [(r["chunk"], *[None] * 6, r["keys"], None, None) for r in rows if r["keys"] is not None]
-        rows = [r for r in rows if r["keys"] is None]
-        if rows:
-            texts = np.array([len(r["train"]) for r in rows])
-            sizes = np.array([len(r["n"]) // 4 for r in rows])
-            first = np.cumsum(texts) - texts
-            doc = joined(rows, "docs", np.uint16) + np.repeat(first, sizes)
-            n, history = joined(rows, "n", np.uint32).astype(float), joined(rows, "histories", np.uint16).astype(np.int64)
-            word = np.unique(joined(rows, "words", np.int64), return_inverse=True)[1]
-            word = np.repeat(word, joined(rows, "runs", np.uint32))
-            learnt = n * joined(rows, "train", np.uint8)[doc]
-            count = np.bincount(word, learnt)
-            lower = np.where(count > 0, unigrams.factors[np.minimum(count, DISCOUNTED + 1).astype(int)] * count / max(unigrams.total, 1), unigrams.unknown)
-            pairs, pair = np.unique(word * (HISTORIES + 1) + history, return_inverse=True)
-            times = np.bincount(pair, learnt)
-            factors = pair_discounts(np.array([(times == r).sum() for r in range(1, DISCOUNTED + 2)]))
-            factor = factors[np.minimum(times, DISCOUNTED + 1).astype(int)]
-            word_of, after = np.divmod(pairs, HISTORIES + 1)
-            seen = times > 0
-            chance = np.where(seen, factor * times / np.maximum(unigrams.history_counts[after.clip(0, len(unigrams.history_counts) - 1)], 1), lower[word_of])
-            freed = np.bincount(after[seen], ((1 - factor) * times)[seen], HISTORIES + 1)
-            taken = np.bincount(after[seen], lower[word_of[seen]], HISTORIES + 1)
-            score = np.bincount(doc, n * np.log10(chance)[pair], texts.sum())
-            base, known = np.bincount(doc, n * np.log10(count + 0.5)[word], texts.sum()), np.bincount(doc, n * (count > 0)[word], texts.sum())
-            backed = ~seen[pair]
-            edge = np.cumsum(sizes) - sizes
-            for r, a, b, i, j in zip(rows, first, first + texts, edge, edge + sizes):
-                own = np.flatnonzero(backed[i:j]) + i
-                out.append((r["chunk"], score[a:b].tobytes(), base[a:b].tobytes(), known[a:b].astype(np.uint32).tobytes(), (doc[own] - a).astype(np.uint16).tobytes(),
-                            history[own].astype(np.uint16).tobytes(), n[own].astype(np.uint32).tobytes(), None, None, None))
-            out.append((None, *[None] * 7, freed.tolist(), taken.tolist()))
-        return pa.Table.from_batches([_batch(out, PARTIALS)])
-
-    return slices.groupBy("part").applyInArrow(run, PARTIALS)
-
-
-def backoff_weights(partials: DataFrame, unigrams: Unigrams) -> np.ndarray:
-    """log10 of the weight of the unigrams after each history, so that all chances sum to one."""
-    sums = (partials.where("freed is not null").select(F.posexplode(F.arrays_zip("freed", "lower")).alias("history", "x"))
-            .groupBy("history").agg(F.sum("x.freed"), F.sum("x.lower")).orderBy("history").collect())  # HISTORIES + 1 rows
-    weights = np.zeros(HISTORIES + 1)
-    for history, freed, lower in sums:
-        if freed > 0 and history < len(unigrams.history_counts):
-            weights[history] = np.log10(freed / unigrams.history_counts[history] / max(1 - lower, 1e-12))
-    return weights
-
-
-def add_up(partials: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``key``, ``n_tokens``, ``n_known``, ``base`` and ``score`` of each text."""
-    def run(table: pa.Table) -> pa.Table:
+    def of(counts: DataFrame, total: int, order: int) -> Model:
+        sums = dict(counts.where("tally is not null").select(F.posexplode("tally").alias("i", "n")).groupBy("i").agg(F.sum("n")).collect())
+        tally = np.array([sums.get(i, 0) for i in range(order * (DISCOUNTED + 3))]).reshape(order, -1)
+        rules = [discounts, *[history_discounts] * (order - 1)]
+        factors = [rule(t[1:DISCOUNTED + 2]) for rule, t in zip(rules, tally)]
+        freed = float(((1 - factors[0][1:-1]) * np.arange(1, DISCOUNTED + 1) * tally[0, 1:DISCOUNTED + 1]).sum())
+        return Model(total, int(tally[0, 1:].sum()), freed / max(total, 1) if freed else 1 / (total + 1), factors)
+
+
+def score_chunks(chunks: DataFrame, counts: DataFrame, model: Model, parts: int) -> DataFrame:
+    """SCORES: those of each text without the weights of histories, and what the weights are made from and wanted for."""
+    def score(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
+        c = Chunk.of(left.to_pylist()[0])
+        place, levels = c.grams(len(model.factors))
+        text = np.repeat(np.arange(len(c.lengths)), c.lengths)
+        used = [place >= n - 2 for n in range(1, len(levels) + 1)]
+        _, first, number = _distinct(np.concatenate([g[u] for g, u in zip(levels, used)]))
+        found = np.frombuffer(b"".join(r["counts"] for r in sorted(right.to_pylist(), key=lambda r: r["part"])), np.uint64)
+        chosen = np.zeros(len(number), bool)
+        chosen[first] = found & np.uint64(2) > 0
+        found = found[number]
+
+        edges = np.cumsum([0, *[u.sum() for u in used]])
+        times = (found[:edges[1]] >> np.uint64(2)).astype(float)
+        held_out = found[:edges[1]] & np.uint64(1) > 0
+        base, known = np.bincount(text, np.log10(times + 0.5)), np.bincount(text, times > 0)
+        factor = model.factors[0][np.minimum(times, DISCOUNTED + 1).astype(int)]
+        chance = np.where(times > 0, factor * times / max(model.total, 1), model.unknown)
+        sums, asked = [], []
+        for n in range(2, len(levels) + 1):
+            at = np.flatnonzero(used[n - 1])
+            before, history, wanted = times[at - 1], levels[n - 2][at - 1], held_out[at - 1]
+            own = found[edges[n - 1]:edges[n]]
+            now = (own >> np.uint64(2)).astype(float)
+            seen, lower = now > 0, chance[at]
+            factor = model.factors[n - 1][np.minimum(now, DISCOUNTED + 1).astype(int)]
+            adds = chosen[edges[n - 1]:edges[n]] & seen & wanted
+            sums.append((history[adds], ((1 - factor) * now)[adds], lower[adds]))
+            backed = ~seen & (before > 0)
+            asked.append((history[backed], text[at[backed]]))
+            chance[at] = np.where(seen, factor * now / np.maximum(before, 1), np.where(backed, lower / np.maximum(before, 1), lower))
+            times, held_out = np.zeros(len(text)), np.zeros(len(text), bool)
+            times[at], held_out[at] = now, own & np.uint64(1) > 0
+
+        rows = c.number << 16 | np.arange(len(c.keys))
+        scored = pa.table({"row": rows, "key": c.keys, "n_tokens": c.lengths, "n_known": known.astype(np.int64),
+                           "base": base, "score": np.bincount(text, np.log10(chance))})
+        history, freed, lower = map(np.concatenate, zip(*sums))
+        history, _, number = _distinct(history)
+        freed, lower = np.bincount(number, freed).astype(np.float32), np.bincount(number, lower).astype(np.float32)
+        wanted, of = map(np.concatenate, zip(*asked))
+        order = np.argsort(wanted)
+        wanted, of = wanted[order], of[order].astype(np.uint16)
+        slices = [(*[None] * 6, p, c.number, _packed(history[a:b]), freed[a:b].tobytes(), lower[a:b].tobytes(), None, None) for p, a, b in _cuts(history, parts)]
+        slices += [(*[None] * 6, p, c.number, *[None] * 3, _packed(wanted[a:b]), of[a:b].tobytes()) for p, a, b in _cuts(wanted, parts)]
+        return pa.concat_tables([_table(slices, SCORES), scored], promote_options="default")
+
+    return chunks.groupBy("chunk").cogroup(counts.where("chunk is not null").groupBy("chunk")).applyInArrow(score, SCORES)
+
+
+def weigh_histories(slices: DataFrame) -> DataFrame:
+    """``row`` and ``score``: log10 of the weights that each text takes from each partition.
+
+    The weight shares what a history frees among the words never seen after it, so that all chances sum to one.
+    """
+    def weigh(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        keys, lengths = np.frombuffer(next(r["keys"] for r in rows if r["keys"] is not None), np.int64).reshape(2, -1)
-        score, base, known = np.zeros(len(keys)), np.zeros(len(keys)), np.zeros(len(keys), np.int64)
-        for r in rows:
-            if r["keys"] is None:
-                score += np.frombuffer(r["score"])
-                base += np.frombuffer(r["base"])
-                known += np.frombuffer(r["known"], np.uint32)
-                backed = np.frombuffer(r["n"], np.uint32) * weights[np.frombuffer(r["histories"], np.uint16)]
-                score += np.bincount(np.frombuffer(r["docs"], np.uint16), backed, len(keys))
-        return pa.table({"key": keys, "n_tokens": lengths, "n_known": known, "base": base, "score": score})
-
-    return partials.where("chunk is not null").groupBy("chunk").applyInArrow(run, "key long, n_tokens long, n_known long, base double, score double")
-
-
-def score_texts(docs: DataFrame) -> DataFrame:
+        sums, asked = [r for r in rows if r["asked"] is None], [r for r in rows if r["asked"] is not None]
+        if not asked:
+            return pa.table({"row": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+        history, _, number = _distinct(np.concatenate([_unpacked(r["histories"]) for r in sums]))
+        freed, lower = (np.bincount(number, np.frombuffer(b"".join(r[name] for r in sums), np.float32)) for name in ("freed", "lower"))
+        weight = np.log10(freed / np.maximum(1 - lower, 1e-12))
+        out = []
+        for r in asked:
+            of = np.frombuffer(r["texts"], np.uint16)
+            texts = np.unique(of)
+            out.append((r["chunk"] << 16 | texts.astype(np.int64), np.bincount(of, weight[np.searchsorted(history, _unpacked(r["asked"]))])[texts]))
+        row, score = map(np.concatenate, zip(*out))
+        return pa.table({"row": row, "score": score})
+
+    return slices.groupBy("part").applyInArrow(weigh, "row long, score double")
+
+
+def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """``docs`` (``doc_id``, ``text``) with ``held_out``, token counts, ``base_score`` and ``score``.
 
     Texts whose id, as text, has a crc32 that leaves 1 when divided by 5 are held out: nothing is learnt from
     them. Rows without an id are learnt from. ``base_score`` is that of single words with half a count added.
     NULL and empty texts have one token, their end. Rows equal in id and text each count in training and get
-    the same score. Columns named like a result are replaced.
+    the same score. Columns named like a result are replaced. ``order`` is the length of the longest n-grams.
     """
+    use_small_arrow_batches(docs.sparkSession)
     results = ["held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
     keyed = docs.drop(*results).withColumn("_score_key", F.xxhash64("doc_id", "text")).withColumn("held_out", held_out)
-    texts = keyed.select(F.col("_score_key").alias("key"), (~F.col("held_out")).alias("train"), "text")
-    words = stage(count_words(texts), "word-counts")
-    unigrams = Unigrams.of(words)
-    partials = stage(look_up(slice_tokens(texts, unigrams, unigrams.total // PARTITION_TOKENS + 1), unigrams), "token-scores")
-    scores = (add_up(partials, backoff_weights(partials, unigrams)).groupBy("key")
-              .agg(*[F.max(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")])
-              .withColumnsRenamed({"key": "_score_key", "base": "_score_base"}))
-    base = F.col("_score_base") - F.col("n_tokens") * F.log10(F.lit(unigrams.total + 0.5 * (unigrams.distinct + 1)))
-    return keyed.join(scores, "_score_key").withColumn("train_tokens", F.lit(unigrams.total).cast("long")).withColumn("base_score", base).drop("_score_key", "_score_base")
+    chunks = stage(cut_texts(keyed.select(F.col("_score_key").alias("key"), (~F.col("held_out")).alias("train"), "text")), "text-chunks")
+    size, total = chunks.agg(F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.sum("learnt"), F.lit(0))).first()
+    parts = size * order // PARTITION_GRAMS + 1
+    counts = stage(count_grams(chunks, order, parts), "gram-counts")
+    model = Model.of(counts, total, order)
+    parted = stage(score_chunks(chunks, counts, model, parts), "chunk-scores")
+    weights = weigh_histories(parted.where("part is not null").select("part", "chunk", "histories", "freed", "lower", "asked", "texts"))
+    sums = ("n_tokens", "n_known", "base", "score")
+    rows = (parted.where("key is not null").select("row", "key", *sums).unionByName(weights, allowMissingColumns=True)
+            .groupBy("row").agg(F.max("key").alias("key"), *[F.sum(c).alias(c) for c in sums]))
+    scores = (rows.groupBy("key").agg(*[F.max(c).alias(c) for c in sums]).withColumnsRenamed({"key": "_score_key", "base": "_score_base"}))
+    base = F.col("_score_base") - F.col("n_tokens") * F.log10(F.lit(total + 0.5 * (model.distinct + 1)))
+    return keyed.join(scores, "_score_key").withColumn("train_tokens", F.lit(total).cast("long")).withColumn("base_score", base).drop("_score_key", "_score_base")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

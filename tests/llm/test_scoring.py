@@ -4,13 +4,13 @@ import math
 import random
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from logmill.llm import scoring
-from logmill.llm.scoring import discounts, pair_discounts, score_texts
+from logmill.llm.scoring import discounts, document_scores, history_discounts, score_texts
 
 
 def tokens_of(text):
@@ -18,69 +18,72 @@ def tokens_of(text):
     return [*re.findall(r"[^\x20\x09-\x0D]+", lowered), "</s>"]
 
 
+def grams_of(text, n):
+    """N-grams of a text that follows the end of another; none begins before that end."""
+    tokens = tokens_of(text) if n == 1 else ["</s>", *tokens_of(text)]
+    return [tuple(tokens[i:i + n]) for i in range(len(tokens) - n + 1)]
+
+
 class Plain:
-    """The same model with one partition, in dictionaries."""
-
-    def __init__(self, texts):
-        self.words = Counter(t for x in texts for t in tokens_of(x))
-        self.total = sum(self.words.values())
-        self.pairs = Counter(p for x in texts for p in zip(map(self.history, ["</s>", *tokens_of(x)]), tokens_of(x)))
-        self.after = Counter()
-        for (h, _), n in self.pairs.items():
-            self.after[h] += n
-        self.factors = [rule(np.array([sum(v == r for v in c.values()) for r in range(1, 7)]))
-                        for rule, c in ((discounts, self.words), (pair_discounts, self.pairs))]
-
-    def history(self, word):
-        return word if self.words[word] * scoring.HISTORIES >= self.total else None
-
-    def unigram(self, w):
-        factor = lambda n: self.factors[0][min(n, 6)]
-        if w in self.words:
-            return factor(self.words[w]) * self.words[w] / self.total
-        return sum((1 - factor(n)) * n for n in self.words.values()) / self.total
-
-    def chance(self, h, w):
-        factor = lambda n: self.factors[1][min(n, 6)]
-        if (h, w) in self.pairs:
-            return factor(self.pairs[h, w]) * self.pairs[h, w] / self.after[h]
-        own = {v: n for (g, v), n in self.pairs.items() if g == h}
+    """The same model in dictionaries."""
+
+    def __init__(self, texts, order):
+        self.counts = [Counter(g for t in texts for g in grams_of(t, n)) for n in range(1, order + 1)]
+        self.total = sum(self.counts[0].values())
+        self.followers = defaultdict(dict)
+        for counts in self.counts[1:]:
+            for g, n in counts.items():
+                self.followers[g[:-1]][g[-1]] = n
+        rules = [discounts, *[history_discounts] * (order - 1)]
+        self.factors = [rule(np.array([sum(v == r for v in c.values()) for r in range(1, 7)])) for rule, c in zip(rules, self.counts)]
+
+    def kept(self, n, order):
+        return self.factors[order - 1][min(n, 6)] * n
+
+    def chance(self, history, word):
+        if not history:
+            words = self.counts[0]
+            if (word,) in words:
+                return self.kept(words[word,], 1) / self.total
+            return sum(n - self.kept(n, 1) for n in words.values()) / self.total
+        own, order = self.followers.get(history), len(history) + 1
         if not own:
-            return self.unigram(w)
-        freed = sum((1 - factor(n)) * n for n in own.values()) / self.after[h]
-        return freed / (1 - sum(map(self.unigram, own))) * self.unigram(w)
+            return self.chance(history[1:], word)
+        after = sum(own.values())
+        if word in own:
+            return self.kept(own[word], order) / after
+        freed = sum(n - self.kept(n, order) for n in own.values()) / after
+        return freed / (1 - sum(self.chance(history[1:], w) for w in own)) * self.chance(history[1:], word)
 
 
 def made_up(rng, n):
     return " ".join(rng.choices(["the", "Of", "a", *(f"w{i}" for i in range(40))], [30, 20, 15, *[1] * 40], k=n))
 
 
-@pytest.mark.parametrize("parts", [1, 7])
-def test_scores_equal_a_plain_model(spark, monkeypatch, parts):
-    monkeypatch.setattr(scoring, "HISTORIES", 20)
+@pytest.mark.parametrize(("order", "grams"), [(2, 2 ** 22), (2, 900), (3, 900)])
+def test_scores_equal_a_plain_model(spark, monkeypatch, order, grams):
+    monkeypatch.setattr(scoring, "PARTITION_GRAMS", grams)  # neither the number of partitions nor that of chunks changes a score
     monkeypatch.setattr(scoring, "CHUNK_TOKENS", 300)
     rng = random.Random(3)
-    # Nothing rare ever follows "only", a history of its own.
-    texts = ["only this " * 10] * 40 + [made_up(rng, rng.randint(0, 60)) for _ in range(120)] + [None, "", "never seen words", "É the\xa0x"]
+    # Nothing rare ever follows "only".
+    texts = ["only this " * 10] * 40 + [made_up(rng, rng.randint(0, 60)) for _ in range(120)] + [None, "", "never seen words", "É the\xa0x", "only w1 this"] * 4
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, base string").repartition(3)
     held = {i for i in range(len(texts)) if zlib.crc32(str(i).encode()) % 5 == 1}
-    model = Plain([t for i, t in enumerate(texts) if i not in held])
-    vocabulary = [*model.words, "unknown"]
-    assert min(n for (h, _), n in model.pairs.items() if h == "only") > scoring.DISCOUNTED
-    for h in {model.history(w) for w in model.words}:
-        assert sum(model.chance(h, w) for w in vocabulary) == pytest.approx(1)
-    if parts > 1:  # each partition has discounts of its own, so only the rest is the same
-        monkeypatch.setattr(scoring, "PARTITION_TOKENS", model.total // (parts - 1))
-    got = {r["doc_id"]: r for r in score_texts(docs).collect()}
+    model = Plain([t for i, t in enumerate(texts) if i not in held], order)
+    vocabulary = [*(w for w, in model.counts[0]), "unknown"]
+    for history in [(), *model.followers][:300]:
+        assert sum(model.chance(history, w) for w in vocabulary) == pytest.approx(1)
+    got = {r["doc_id"]: r for r in score_texts(docs, order).collect()}
     assert {r["base"] for r in got.values()} == {"x"}
     assert len(got) == len(texts)
     for i, text in enumerate(texts):
         tokens, r = tokens_of(text), got[i]
         assert (r["held_out"], r["n_tokens"], r["train_tokens"]) == (i in held, len(tokens), model.total)
-        assert r["n_known"] == sum(t in model.words for t in tokens)
-        assert r["base_score"] == pytest.approx(sum(math.log10((model.words[t] + .5) / (model.total + .5 * (len(model.words) + 1))) for t in tokens))
-        plain = sum(math.log10(model.chance(model.history(h), t)) for h, t in zip(["</s>", *tokens], tokens))
-        assert r["score"] == pytest.approx(plain, **({} if parts == 1 else {"rel": 0.2}))
+        assert r["n_known"] == sum((t,) in model.counts[0] for t in tokens)
+        assert r["base_score"] == pytest.approx(sum(math.log10((model.counts[0][t,] + .5) / (model.total + .5 * (len(model.counts[0]) + 1))) for t in tokens))
+        before = ["</s>", *tokens]
+        plain = sum(math.log10(model.chance(tuple(before[max(0, k + 2 - order):k + 1]), t)) for k, t in enumerate(tokens))
+        assert r["score"] == pytest.approx(plain, rel=1e-5)
 
 
 def test_repeated_rows_and_empty_tables(spark):
@@ -88,3 +91,16 @@ def test_repeated_rows_and_empty_tables(spark):
     rows = score_texts(docs).collect()
     assert len(rows) == 5 and len({tuple(r) for r in rows}) == 3 and all(r["score"] <= 0 for r in rows)
     assert score_texts(docs.limit(0)).count() == 0
+
+
+def test_texts_of_which_nothing_is_learnt(spark):
+    held = [i for i in range(50) if zlib.crc32(str(i).encode()) % 5 == 1]
+    rows = score_texts(spark.createDataFrame([(i, "a b") for i in held], "doc_id long, text string")).collect()
+    assert len(rows) == len(held) and all(r["train_tokens"] == 0 and r["n_known"] == 0 and math.isfinite(r["score"]) for r in rows)
+
+
+def test_document_scores_has_one_row_per_document(spark, tmp_path):
+    spark.createDataFrame([(1, "a b", "x"), (2, None, "y")], "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    scored = document_scores(spark, str(tmp_path))
+    assert scored.columns == ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    assert sorted(r["n_tokens"] for r in scored.collect()) == [1, 3]
