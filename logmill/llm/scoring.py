@@ -27,7 +27,7 @@ ORDER = 3                  # words in the longest n-gram: 2 or 3
 DISCOUNTED = 5             # Good-Turing discounts apply to counts up to this one
 TRUSTED = 0.999            # of larger n-gram counts so much is kept: every history leaves some chance for other words
 PARTITION_GRAMS = 2 ** 22  # n-grams of training and other texts for each partition of the tables
-CHUNK_TOKENS, CHUNK_TEXTS = 2 ** 20, 2 ** 16 - 1
+CHUNK_TOKENS, CHUNK_TEXTS = 2 ** 19, 2 ** 16 - 1
 END = b""
 
 CHUNKS = "chunk long, size long, learnt long, keys binary, train binary, lengths binary, tokens binary, words binary"
@@ -51,7 +51,7 @@ class Chunk:
     @staticmethod
     def of(row: dict) -> Chunk:
         kinds = {"keys": np.int64, "train": np.uint8, "lengths": np.int64, "tokens": np.uint32, "words": np.uint64}
-        return Chunk(row["chunk"], *[np.frombuffer(row[name], kind) for name, kind in kinds.items()])
+        return Chunk(row["chunk"], *[_values(row[name], kind) for name, kind in kinds.items()])
 
     def grams(self, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
         """Place of each token in its text; for n = 1 to ``order``, hashes of the n-grams that end at each token.
@@ -86,13 +86,22 @@ def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return values[new], order[new], number
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """All lowest bytes, then all second ones, ...: the high bytes are mostly zero and take no room once compressed."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _values(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def _packed(ascending: np.ndarray) -> bytes:
-    """Hashes as steps, byte by byte: the high bytes are zero and take no room once compressed."""
-    return np.diff(ascending, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Hashes as steps, which are smaller."""
+    return _planes(np.diff(ascending, prepend=np.uint64(0)))
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.cumsum(_values(data, np.uint64), dtype=np.uint64)
 
 
 def _cuts(ascending: np.ndarray, parts: int) -> Iterator[tuple[int, int, int]]:
@@ -115,9 +124,10 @@ def cut_texts(texts: DataFrame) -> DataFrame:
 
         def packed() -> pa.RecordBatch:
             learnt = sum(len(ids) for _, train, ids in held if train)
-            row = (part << 16 | count, size, learnt, np.array([k for k, _, _ in held], np.int64).tobytes(), np.array([t for _, t, _ in held], np.uint8).tobytes(),
-                   np.array([len(ids) for _, _, ids in held], np.int64).tobytes(), np.concatenate([ids for _, _, ids in held]).tobytes(),
-                   np.array([xxhash.xxh64_intdigest(w) for w in numbers], np.uint64).tobytes())
+            row = (part << 16 | count, size, learnt, *map(_planes, (
+                np.array([k for k, _, _ in held], np.int64), np.array([t for _, t, _ in held], np.uint8),
+                np.array([len(ids) for _, _, ids in held], np.int64), np.concatenate([ids for _, _, ids in held]),
+                np.array([xxhash.xxh64_intdigest(w) for w in numbers], np.uint64))))
             return _table([row], CHUNKS).to_batches()[0]
 
         for batch in batches:
@@ -150,14 +160,14 @@ def count_grams(chunks: DataFrame, order: int, parts: int) -> DataFrame:
             grams, _, number = _distinct(np.concatenate([g[u] for g, u in zip(levels, used)]))
             learnt = np.concatenate([learnt[u] for u in used])
             times = np.bincount(number, learnt).astype(np.uint32)
-            uses = times << 1 | (np.bincount(number) > times)
-            rows = [(p, c.number, _packed(grams[a:b]), uses[a:b].astype(np.uint32).tobytes()) for p, a, b in _cuts(grams, parts)]
+            uses = times << np.uint32(1) | (np.bincount(number) > times).astype(np.uint32)
+            rows = [(p, c.number, _packed(grams[a:b]), _planes(uses[a:b])) for p, a, b in _cuts(grams, parts)]
             yield from _table(rows, REQUESTS).to_batches()
 
     def answer(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         asked = [_unpacked(r["grams"]) for r in rows]
-        uses = np.frombuffer(b"".join(r["uses"] for r in rows), np.uint32)
+        uses = np.concatenate([_values(r["uses"], np.uint32) for r in rows])
         grams, first, number = _distinct(np.concatenate(asked))
         times = np.bincount(number, uses >> 1).astype(np.uint64)
         held_out = np.bincount(number, uses & 1) > 0
@@ -166,7 +176,7 @@ def count_grams(chunks: DataFrame, order: int, parts: int) -> DataFrame:
         n, capped = (grams & np.uint64(3)).astype(np.int64), np.minimum(times, DISCOUNTED + 2).astype(np.int64)
         tally = np.bincount((n - 1) * (DISCOUNTED + 3) + capped, minlength=order * (DISCOUNTED + 3))
         ends = np.cumsum([len(a) for a in asked]).tolist()
-        out = [(r["part"], r["chunk"], counts[a:b].tobytes(), None) for r, a, b in zip(rows, [0, *ends], ends)]
+        out = [(r["part"], r["chunk"], _planes(counts[a:b]), None) for r, a, b in zip(rows, [0, *ends], ends)]
         return _table([*out, (rows[0]["part"], None, None, tally.tolist())], COUNTS)
 
     return chunks.mapInArrow(ask, REQUESTS).groupBy("part").applyInArrow(answer, COUNTS)
@@ -219,7 +229,7 @@ def score_chunks(chunks: DataFrame, counts: DataFrame, model: Model, parts: int)
         text = np.repeat(np.arange(len(c.lengths)), c.lengths)
         used = [place >= n - 2 for n in range(1, len(levels) + 1)]
         _, first, number = _distinct(np.concatenate([g[u] for g, u in zip(levels, used)]))
-        found = np.frombuffer(b"".join(r["counts"] for r in sorted(right.to_pylist(), key=lambda r: r["part"])), np.uint64)
+        found = np.concatenate([_values(r["counts"], np.uint64) for r in sorted(right.to_pylist(), key=lambda r: r["part"])])
         chosen = np.zeros(len(number), bool)
         chosen[first] = found & np.uint64(2) > 0
         found = found[number]
@@ -255,7 +265,7 @@ def score_chunks(chunks: DataFrame, counts: DataFrame, model: Model, parts: int)
         wanted, of = map(np.concatenate, zip(*asked))
         order = np.argsort(wanted)
         wanted, of = wanted[order], of[order].astype(np.uint16)
-        slices = [(*[None] * 6, p, c.number, _packed(history[a:b]), freed[a:b].tobytes(), lower[a:b].tobytes(), None, None) for p, a, b in _cuts(history, parts)]
+        slices = [(*[None] * 6, p, c.number, _packed(history[a:b]), _planes(freed[a:b]), _planes(lower[a:b]), None, None) for p, a, b in _cuts(history, parts)]
         slices += [(*[None] * 6, p, c.number, *[None] * 3, _packed(wanted[a:b]), of[a:b].tobytes()) for p, a, b in _cuts(wanted, parts)]
         return pa.concat_tables([_table(slices, SCORES), scored], promote_options="default")
 
@@ -273,7 +283,7 @@ def weigh_histories(slices: DataFrame) -> DataFrame:
         if not asked:
             return pa.table({"row": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
         history, _, number = _distinct(np.concatenate([_unpacked(r["histories"]) for r in sums]))
-        freed, lower = (np.bincount(number, np.frombuffer(b"".join(r[name] for r in sums), np.float32)) for name in ("freed", "lower"))
+        freed, lower = (np.bincount(number, np.concatenate([_values(r[name], np.float32) for r in sums])) for name in ("freed", "lower"))
         weight = np.log10(freed / np.maximum(1 - lower, 1e-12))
         out = []
         for r in asked:
