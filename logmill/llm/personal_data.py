@@ -48,7 +48,7 @@ NAMED = (r"(?:order|invoice|reference|ticket|article|item|serial|isbn|version|be
 CONTEXT = 24
 HINTS = {"email": "mail|contact|write", "ip": "ip|host|server|address", "card": "card|visa|pay|konto|iban|carte|tarjeta",
          "phone": "tel|phone|call|fon|fax|mobil|ruf"}
-SAMPLE = 4000       # proposals that training takes at most
+MAX_BINS = 256      # values of a feature between which the trees may split
 PRECISION = 0.95    # of the proposals above a kind's threshold, this share is right in the calibration half
 FORMAT = ["n_digits", "n_chars", "n_spaces", "n_hyphens", "n_dots", "n_brackets", "longest", "checksum", "octets"]
 FEATURES = [*FORMAT, "hinted", "kind_number"]
@@ -152,26 +152,32 @@ def tree_score(trees: GBTClassificationModel, proposal: Column) -> Column:
     return F.round(1 / (1 + F.exp(-2 * margin)), 3)
 
 
-def fit_trees(marked: DataFrame) -> tuple[GBTClassificationModel, dict[int, float]] | None:
-    """Boosted trees and a threshold for each kind, from at most SAMPLE proposals chosen by a hash.
+def count_proposals(marked: DataFrame) -> DataFrame:
+    """How often each combination of FEATURES is surely right (``label`` 1) or surely wrong (0), in two halves.
+
+    For other proposals nobody knows. Equal texts lie in the same half.
+    """
+    proposals = (marked.select(F.xxhash64(_text()).alias("row"), F.explode(F.flatten(propose(_text(), F.col("certain")))).alias("p"))
+                 .select("row", "p.*").where("right or wrong"))
+    half = F.pmod(F.xxhash64("start", "row"), F.lit(2)).alias("half")
+    return proposals.groupBy(half, F.col("right").cast("double").alias("label"), *FEATURES).agg(F.count("*").cast("double").alias("n"))
 
-    Only proposals that are surely right or surely wrong count; for the others nobody knows.
 
-    ``marked`` has ``text`` and its ``certain`` spans. Half of the sample trains the trees; in the other half the
+def fit_trees(marked: DataFrame) -> tuple[GBTClassificationModel, dict[int, float]] | None:
+    """Boosted trees and a threshold for each kind, from all proposals that are surely right or surely wrong.
+
+    ``marked`` has ``text`` and its ``certain`` spans. One half of the proposals trains the trees; in the other the
     threshold of a kind is the lowest score above which PRECISION of the proposals are right.
+    Equal proposals are learnt from as one with their number as its weight.
     Nothing is learnt, and nothing added, if all proposals are right or all are wrong.
     """
-    proposals = (marked.select(F.monotonically_increasing_id().alias("row"), F.explode(F.flatten(propose(_text(), F.col("certain")))).alias("p"))
-                 .select("row", "p.*").where("right or wrong"))
-    order = [F.xxhash64("row", "start", "kind_number"), "row", "start", "kind_number", "end"]
-    sample = stage(proposals.orderBy(*order).limit(SAMPLE).withColumn("half", F.pmod(F.xxhash64("start", "row"), F.lit(2)))
-                   .withColumn("label", F.col("right").cast("double")), "proposal-sample")
-    if sample.where("half = 0").select("label").distinct().count() < 2:
+    counts = stage(count_proposals(marked), "proposal-counts")
+    if counts.where("half = 0").select("label").distinct().count() < 2:
         return None
-    training = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample.where("half = 0"))
-    trees = GBTClassifier(maxDepth=3, maxIter=8, stepSize=0.3, seed=1).fit(training)
-    scored = (sample.where("half = 1").groupBy("kind_number", tree_score(trees, F.struct(*FEATURES)).alias("score"))
-              .agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy("kind_number", F.desc("score")).collect())
+    training = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(counts.where("half = 0"))
+    trees = GBTClassifier(maxDepth=3, maxIter=8, stepSize=0.3, seed=1, maxBins=MAX_BINS, weightCol="n").fit(training)
+    scored = (counts.where("half = 1").groupBy("kind_number", tree_score(trees, F.struct(*FEATURES)).alias("score"))
+              .agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).orderBy("kind_number", F.desc("score")).collect())
     limits, so_far = {}, {}
     for kind, score, right, n in scored:
         hit, total = so_far.get(kind, (0, 0))
@@ -184,7 +190,7 @@ def fit_trees(marked: DataFrame) -> tuple[GBTClassificationModel, dict[int, floa
 def added_spans(text: Column, certain: Column, trees: GBTClassificationModel, limits: dict[int, float]) -> Column:
     """Proposals clear of certain spans that score above their kind's threshold, each as its likeliest kind.
 
-    Of those that overlap the longest is taken, so that nothing of a number stays.
+    One that lies within a longer one is left out. Others may overlap, so that nothing of a number stays.
     """
     limit = lambda kind: reduce(lambda rest, k: F.when(kind == k, F.lit(limits[k])).otherwise(rest), limits, F.lit(2.0))
 
@@ -194,7 +200,7 @@ def added_spans(text: Column, certain: Column, trees: GBTClassificationModel, li
         return F.array_max(F.filter(scored, lambda p: p["score"] >= limit(p["kind_number"])))
 
     def add(taken: Column, p: Column) -> Column:
-        free = ~F.exists(taken, lambda t: (t["start"] < p["end"]) & (t["end"] > p["start"]))
+        free = ~F.exists(taken, lambda t: (t["start"] <= p["start"]) & (t["end"] >= p["end"]))
         return F.when(free, F.concat(taken, F.array(F.struct(p["start"].alias("start"), p["kind_number"].alias("kind_number"), p["end"].alias("end"))))).otherwise(taken)
 
     clear = F.filter(propose(text, certain, singles=True), lambda kinds: ~kinds[0]["taken"])

@@ -4,7 +4,9 @@ import hashlib
 import random
 import re
 
-from logmill.llm.personal_data import document_personal_data, redact_personal_data
+from pyspark.sql import functions as F
+
+from logmill.llm.personal_data import certain_spans, count_proposals, document_personal_data, redact_personal_data
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -83,3 +85,11 @@ def test_phone_numbers_beside_other_numbers_are_redacted(spark):
     assert got[900] == "[IP] [PHONE]" and got[902] == "[PHONE], [IP] [PHONE]"
     assert re.fullmatch(r"call \[PHONE\][^0-9]*\[PHONE\] now", got[901])  # nothing of the three stays
     assert all(re.fullmatch(r"(call|or) \[PHONE\] or order [0-9]+ of 2024-03-[0-9]+ 10.30", got[i]) for i in range(400))
+
+
+def test_all_certain_numbers_are_learnt_from(spark):
+    """All numbers are made up for the test."""
+    rows = [(f"call +1 (555) 555-{1000 + i}",) for i in range(4500)]
+    marked = spark.createDataFrame(rows, "text string").withColumn("certain", certain_spans(F.col("text")))
+    counts = count_proposals(marked).where("kind_number = 3").groupBy("label").agg(F.sum("n")).collect()
+    assert [tuple(r) for r in counts] == [(1.0, 4500.0)]
