@@ -4,13 +4,33 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.sinks.staging import bloom_filters
+from logmill.llm.files import open_store
+from logmill.sinks.staging import bloom_filters, stage
+
+
+def in_one_partition(df: DataFrame, key: str) -> DataFrame:
+    """``df``, of numbers and texts, as one partition in the order of ``key``.
+
+    Ranges of ``key`` are sorted in parallel and stored. One task then reads them in turn, a batch
+    at a time, so its memory doesn't grow with the table.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch.column(0).to_pylist()):
+            store, place = open_store(path)
+            with store.open_input_file(place) as file:
+                yield from pq.ParquetFile(file).iter_batches(10_000)
+
+    ranges = stage(df.repartitionByRange(key).sortWithinPartitions(key), "ordered-rows")
+    files = ranges.groupBy(F.col("_metadata.file_path").alias("path")).agg(F.min(key).alias("first"))
+    return files.coalesce(1).sortWithinPartitions("first").select("path").mapInArrow(read, df.schema)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -19,9 +39,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     A single file is written by one task; ask for it only for small tables
     such as the hourly rollups. It is in ``row_id`` order.
     """
-    out = df.coalesce(1) if single_file else df
-    if single_file and "row_id" in df.columns:
-        out = out.sortWithinPartitions("row_id")
+    out = df
+    if single_file:
+        out = in_one_partition(df, "row_id") if "row_id" in df.columns else df.coalesce(1)
     # Spaces at the edges of a value are part of it.
     (out.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).csv(path))

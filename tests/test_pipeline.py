@@ -165,3 +165,11 @@ def test_csv_copies_keep_edge_spaces_and_order(spark, out_dir):
     write_csv(spark.createDataFrame(rows[::-1], "row_id long, v string").repartition(4), f"{out_dir}/c", single_file=True)
     back = spark.read.csv(f"{out_dir}/c", header=True, schema="row_id long, v string")
     assert [tuple(r) for r in back.collect()] == rows
+
+
+def test_ranges_sorted_apart_become_one_ordered_partition(spark):
+    from logmill.sinks.outputs import in_one_partition
+
+    rows = spark.range(20_000).select(F.col("id").alias("row_id"), F.col("id").cast("string").alias("v")).orderBy(F.xxhash64("row_id"))
+    ordered = in_one_partition(rows, "row_id")
+    assert [r.row_id for r in ordered.collect()] == list(range(20_000)) and ordered.rdd.getNumPartitions() == 1
