@@ -102,9 +102,9 @@ def utc_seconds(time_token: Column, offset_token: Column) -> Column:
 
     NULL when the time is not a valid log time or the offset is not +hhmm] or -hhmm].
     """
-    wall_clock = parse_log_time(clean_text(strip_brackets(time_token)))
-    days = F.datediff(wall_clock.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
-    seconds = days * 86400 + F.hour(wall_clock) * 3600 + F.minute(wall_clock) * 60 + F.second(wall_clock)
+    wall_clock = parse_log_time(F.btrim(strip_brackets(time_token), F.lit(" \t")))
+    # One difference, so that the parse of the time stands in the plan once.
+    seconds = (wall_clock - F.lit("1970-01-01").cast("timestamp_ntz")).cast("interval second").cast("long")
     hours = F.substring(offset_token, 2, 2).cast("int")
     minutes = F.substring(offset_token, 4, 2).cast("int")
     ahead = F.when(offset_token.startswith("-"), F.lit(-1)).otherwise(F.lit(1)) * (hours * 3600 + minutes * 60)
@@ -173,8 +173,7 @@ def day_hour(us_time: Column) -> Column:
 
 def day_partition(us_time: Column) -> Column:
     """Day of MM/dd/yyyy text as yyyy-MM-dd, which sorts by date and suits folder names; NO_DAY for NULL."""
-    parts = F.concat(F.substring(us_time, 7, 4), F.lit("-"), F.substring(us_time, 1, 2), F.lit("-"), F.substring(us_time, 4, 2))
-    return F.coalesce(parts, F.lit(NO_DAY))
+    return F.coalesce(F.regexp_replace(us_time, "^(..)/(..)/(....).*", "$3-$1-$2"), F.lit(NO_DAY))
 
 
 def status_as_int(status: Column) -> Column:

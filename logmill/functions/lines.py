@@ -12,26 +12,26 @@ from logmill.schemas import LOG_FIELDS, LOG_LINE_SCHEMA
 # opens with a double quote runs to the next one, and there is no escape
 # character (log text holds literal backslashes such as \x16\x03). The parser
 # takes U+FFFF, which is no character, for the end of its input, so that one
-# can serve as the escape: it never reaches the parser.
+# can serve as the escape: it never reaches the parser. The buffer is made anew
+# for every line, a million characters by default; longer lines fill it repeatedly.
 LINE_OPTIONS = {
     "sep": " ",
     "quote": '"',
     "escape": "\uffff",
     "mode": "PERMISSIVE",
     "nullValue": "",
+    "inputBufferSize": "4096",
 }
 
 # Fields written inside double quotes when a line is rendered.
 QUOTED_FIELDS = {"request_line", "referrer", "user_agent", "trailer"}
 
-# A quoted field with text between its closing quote and the next space. It may also
-# match a line without such text, which CLOSED_FIELD then leaves as it is.
-TEXT_AFTER_QUOTE = r'(^| )"[^"]*"[^ ]'
-
-# Lines that the parser would misread as they are: with text after a closing quote, a last
-# field of quotes alone, a carriage return at the end, or U+FFFF. One search tells them from
-# the rest, so that ordinary lines are parsed without being rewritten.
-UNUSUAL_LINE = rf'{TEXT_AFTER_QUOTE}|(^| )""?\z|\r\z|\x{{FFFF}}'
+# Lines that the parser would misread as they are: with text between the closing quote of a
+# field and the next space, a last field of quotes alone, a carriage return at the end, or U+FFFF.
+# One search tells them from the rest, so that ordinary lines are parsed without being rewritten.
+# It may also match others, which CLOSED_FIELD then leaves as they are. Each case starts with
+# one character, which keeps the search fast.
+UNUSUAL_LINE = r'"(?<![^ ]")(?:[^"]*"[^ ]|"?\z)|\r\z|\x{FFFF}'
 
 # One field after the other; only the first form has text after the closing quote.
 CLOSED_FIELD = r'\G(?:("[^"]*")[^ ]+( |\z)|((?:"[^"]*"|[^" ][^ ]*|)(?: |\z)))'
@@ -39,15 +39,12 @@ CLOSED_FIELD = r'\G(?:("[^"]*")[^ ]+( |\z)|((?:"[^"]*"|[^" ][^ ]*|)(?: |\z)))'
 
 def _end_at_closing_quote(line: Column) -> Column:
     """``line`` without text that stands between a closing quote and the next space."""
-    return F.when(line.rlike(TEXT_AFTER_QUOTE), F.regexp_replace(line, CLOSED_FIELD, "$1$2$3")).otherwise(line)
+    return F.regexp_replace(line, CLOSED_FIELD, "$1$2$3")
 
 
 def _without_empty_last_quotes(line: Column) -> Column:
     """``line`` without a last field of quotes alone, which the CSV parser would read as a quote."""
-    return (F.when(line.isin('"', '""'), F.lit(" "))
-            .when(line.endswith(' ""'), F.substring(line, F.lit(1), F.length(line) - 2))
-            .when(line.endswith(' "'), F.substring(line, F.lit(1), F.length(line) - 1))
-            .otherwise(line))
+    return F.regexp_replace(line, r'(?:^| )""?\z', " ")
 
 
 def parse_log_fields(line: Column) -> Column:
@@ -60,6 +57,7 @@ def parse_log_fields(line: Column) -> Column:
     and the next space. Values are not trimmed or decoded; only U+FFFF, which
     text may not hold, is read as U+FFFD.
     """
+    # Each step names the one before once: repeated steps make code that Java only interprets.
     known = F.translate(strip_trailing_cr(line), "\uffff", "\ufffd")
     mended = _without_empty_last_quotes(_end_at_closing_quote(known))
     tidy = F.when(line.rlike(UNUSUAL_LINE), mended).otherwise(line)

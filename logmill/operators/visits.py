@@ -33,7 +33,9 @@ def timed_requests(fields: DataFrame) -> DataFrame:
 
     Rows without a client, a valid time or a valid offset are left out.
     """
-    timed = fields.withColumn("second", utc_seconds(F.col("time_token"), F.col("offset_token")))
+    # Expanded by a generator, below which the filter can't be pushed: it would parse every time again.
+    second = F.struct(utc_seconds(F.col("time_token"), F.col("offset_token")).alias("second"))
+    timed = fields.drop("second").select("*", F.inline(F.array(second)))
     return timed.where(F.col("client_ip").isNotNull() & F.col("second").isNotNull())
 
 

@@ -224,3 +224,12 @@ def test_pseudonyms_are_stable_and_need_the_key(spark, log):
     assert len(set(names.values())) == len(names) and not set(names) & set(names.values())
     clients = lambda df: {r[0] for r in df.select("client_ip").distinct().collect()} - {None, "-"}
     assert clients(first) == clients(again) and not clients(first) & clients(other)
+
+
+def test_request_times_are_parsed_once(spark, capsys):
+    from logmill.operators.visits import timed_requests
+    from logmill.schemas import LOG_FIELDS
+
+    fields = spark.createDataFrame([("x",) * len(LOG_FIELDS)], ", ".join(f"{c} string" for c in LOG_FIELDS))
+    timed_requests(fields).explain()
+    assert capsys.readouterr().out.count("try_make_timestamp_ntz") == 1
