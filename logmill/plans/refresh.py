@@ -92,9 +92,10 @@ class LayerStore:
         return self.refresh(read_log_files(self.spark, folder), list_log_files(self.spark, folder))
 
     def _land(self, lines: DataFrame) -> None:
-        raw = raw_columns(scan_lines(lines.select("file_name", "line")), keep=["file_name"])
+        raw = (raw_columns(scan_lines(lines.select("file_name", "line")), keep=["file_name"])
+               .withColumn("time", clean_text(F.col("datetime"))))
         self._replace(raw.select(*RAW_VALUE_COLUMNS, delivery_name(F.col("file_name")).alias("delivery"),
-                                 day_partition(us_time(clean_text(F.col("datetime")))).alias("day")), RAW_TABLE, "delivery", "day")
+                                 day_partition(us_time(F.col("time"))).alias("day")), RAW_TABLE, "delivery", "day")
 
     def _rebuild(self, new: list[str]) -> None:
         """Build the days anew to which the deliveries ``new`` add requests."""
