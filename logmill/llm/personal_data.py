@@ -11,6 +11,7 @@ become an expression over the proposals of a row, so texts are never shuffled.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -48,8 +49,8 @@ NAMED = (r"(?:order|invoice|reference|ticket|article|item|serial|isbn|version|be
 CONTEXT = 24
 HINTS = {"email": "mail|contact|write", "ip": "ip|host|server|address", "card": "card|visa|pay|konto|iban|carte|tarjeta",
          "phone": "tel|phone|call|fon|fax|mobil|ruf"}
-MAX_BINS = 256      # values of a feature between which the trees may split
-PRECISION = 0.95    # of the proposals above a kind's threshold, this share is right in the calibration half
+MAX_BINS = 4096     # values of a feature between which the trees may split; up to its square, all different proposals are searched for them
+PRECISION = 0.95    # of the proposals above a kind's threshold, this share is right
 FORMAT = ["n_digits", "n_chars", "n_spaces", "n_hyphens", "n_dots", "n_brackets", "longest", "checksum", "octets"]
 FEATURES = [*FORMAT, "hinted", "kind_number"]
 
@@ -164,19 +165,26 @@ def count_proposals(marked: DataFrame) -> DataFrame:
 
 
 def fit_trees(marked: DataFrame) -> tuple[GBTClassificationModel, dict[int, float]] | None:
-    """Boosted trees and a threshold for each kind, from all proposals that are surely right or surely wrong.
+    """Boosted trees and a threshold for each kind, both from all proposals that are surely right or surely wrong.
 
-    ``marked`` has ``text`` and its ``certain`` spans. One half of the proposals trains the trees; in the other the
-    threshold of a kind is the lowest score above which PRECISION of the proposals are right.
+    ``marked`` has ``text`` and its ``certain`` spans. The trees learn from every proposal. For the thresholds,
+    each half of the proposals is scored by trees that learnt from the other half alone; the
+    threshold of a kind is the lowest score above which PRECISION of all its proposals are right.
     Equal proposals are learnt from as one with their number as its weight.
-    Nothing is learnt, and nothing added, if all proposals are right or all are wrong.
+    Nothing is learnt, and nothing added, if all proposals are right or all are wrong, or if a half has none.
     """
     counts = stage(count_proposals(marked), "proposal-counts")
-    if counts.where("half = 0").select("label").distinct().count() < 2:
+    present = counts.select("half", "label").distinct().collect()
+    if len({r["half"] for r in present}) < 2 or len({r["label"] for r in present}) < 2:
         return None
-    training = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(counts.where("half = 0"))
-    trees = GBTClassifier(maxDepth=3, maxIter=8, stepSize=0.3, seed=1, maxBins=MAX_BINS, weightCol="n").fit(training)
-    scored = (counts.where("half = 1").groupBy("kind_number", tree_score(trees, F.struct(*FEATURES)).alias("score"))
+    training = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(counts)
+    learner = GBTClassifier(maxDepth=3, maxIter=8, stepSize=0.3, seed=1, maxBins=MAX_BINS, weightCol="n")
+    # Three small fits of many short jobs each, so they are submitted together.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        trees, first, second = pool.map(learner.fit, [training, training.where("half = 0"), training.where("half = 1")])
+    proposal = F.struct(*FEATURES)
+    score = F.when(F.col("half") == 0, tree_score(second, proposal)).otherwise(tree_score(first, proposal))
+    scored = (counts.groupBy("kind_number", score.alias("score"))
               .agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).orderBy("kind_number", F.desc("score")).collect())
     limits, so_far = {}, {}
     for kind, score, right, n in scored:

@@ -93,3 +93,15 @@ def test_all_certain_numbers_are_learnt_from(spark):
     marked = spark.createDataFrame(rows, "text string").withColumn("certain", certain_spans(F.col("text")))
     counts = count_proposals(marked).where("kind_number = 3").groupBy("label").agg(F.sum("n")).collect()
     assert [tuple(r) for r in counts] == [(1.0, 4500.0)]
+
+
+def test_forms_found_in_one_half_of_the_proposals_are_learnt(spark):
+    """All numbers are made up for the test. Numbers with hyphens are phone numbers only where a word says so, all of them in the second half."""
+    rows = [(form, text % (200 + i, 1000 + i)) for i in range(400) for form, text in
+            (("plain", "so, +1 (%d) 555-%d"), ("hinted", "call +1-%d-555-%d"), ("wrong", "order 1-%d-555-%d"))]
+    texts = spark.createDataFrame(rows, "form string, text string")
+    half = F.pmod(F.xxhash64(F.regexp_instr("text", F.lit(r"[+0-9]")) - 1, F.xxhash64("text")), F.lit(2))
+    docs = texts.where((F.col("form") != "hinted") | (half == 1)).select("text")
+    careless = spark.createDataFrame([("call 1-212-555-1234",), ("order 1-212-555-1234",)], "text string")
+    got = {r["text"] for r in redact_personal_data(docs.unionByName(careless)).collect()}
+    assert "call [PHONE]" in got and "call 1-212-555-1234" not in got and "order 1-212-555-1234" in got
