@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,14 +25,17 @@ def repeatable_hash(seed: int, *cols: Column) -> Column:
     return F.xxhash64(F.lit(seed), *cols)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _fill_from_right(octets: list[Column], steps: Column) -> list[Column]:
     """Spend ``steps`` raising octets to 255, rightmost first."""
-    out = [None] * 4
-    left = steps
-    for i in (3, 2, 1, 0):
-        used = F.least(left, F.lit(255) - octets[i])
-        out[i] = octets[i] + used
-        left = left - used
+    out = []
+    for i, octet in enumerate(octets):
+        left = steps - sum((F.lit(255) - o for o in octets[i + 1:]), F.lit(0))
+        out.append(octet + F.least(F.greatest(left, F.lit(0)), F.lit(255) - octet))
     return out
 
 
@@ -43,15 +48,18 @@ def ip_step(ip: Column, k: Column) -> Column:
     In closed form: ``cap`` steps fill the address to all-255, the next one
     restarts, and from the restart address a full cycle is 1011 steps.
     """
-    octets = [F.regexp_extract(ip, IPV4_PATTERN, i).cast("long") for i in (1, 2, 3, 4)]
     k = k.cast("long")
-    cap = F.lit(1020) - (octets[0] + octets[1] + octets[2] + octets[3])
     restart = [F.lit(v).cast("long") for v in RESTART_OCTETS]
     cycle = 1020 - sum(RESTART_OCTETS) + 1
-    direct = _fill_from_right(octets, k)
-    wrapped = _fill_from_right(restart, F.pmod(k - cap - 1, F.lit(cycle)))
-    stepped = [F.when(k <= cap, d).otherwise(w) for d, w in zip(direct, wrapped)]
-    rendered = F.concat_ws(".", *[s.cast("string") for s in stepped])
+
+    def stepped(parts: Column) -> Column:
+        octets = [parts[f"o{i}"] for i in range(4)]
+        over = k - (F.lit(1020) - sum(octets[1:], octets[0]))
+        direct, wrapped = _fill_from_right(octets, k), _fill_from_right(restart, F.pmod(over - 1, F.lit(cycle)))
+        render = lambda parts: F.concat_ws(".", *[p.cast("string") for p in parts])
+        return F.when(over <= 0, render(direct)).otherwise(render(wrapped))
+
+    rendered = _once(F.struct(*[F.regexp_extract(ip, IPV4_PATTERN, i + 1).cast("long").alias(f"o{i}") for i in range(4)]), stepped)
     return F.when(ip.rlike(IPV4_PATTERN), rendered).otherwise(ip)
 
 
@@ -59,7 +67,7 @@ def shift_hour(time_token: Column, hours: Column) -> Column:
     """A ``[dd/MMM/yyyy:HH:mm:ss`` field moved by whole hours (plain calendar arithmetic)."""
     ts = parse_log_time(F.regexp_replace(time_token, r"^\[", ""))
     moved = F.timestamp_add("HOUR", hours, ts)
-    return F.concat(F.lit("["), format_log_time(moved))
+    return F.concat(F.lit("["), _once(moved, format_log_time))
 
 
 def reassign_method(request_line: Column, choice: Column) -> Column:

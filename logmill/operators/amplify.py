@@ -59,6 +59,15 @@ def step_grid(spark: SparkSession, n_seeds: int, steps: int) -> DataFrame:
     )
 
 
+def number_seeds(seeds: DataFrame) -> DataFrame:
+    """``seeds`` with a dense ``seed_idx``, stored.
+
+    Spark knows the size of a stored table. It then sends a small seed to the tasks of the step grid
+    instead of the grid to the one task that reads the seed.
+    """
+    return stage(with_dense_ids(seeds, id_col="seed_idx"), "seed-rows")
+
+
 def check_steps(seed_fields: DataFrame, steps: int) -> None:
     """Reject step counts that move a seed time past the year 9999, which log times cannot print."""
     latest = seed_fields.agg(F.max(parse_log_time(F.regexp_replace("time_token", r"^\[", "")))).first()[0]
@@ -71,7 +80,7 @@ def advance_seed_rows(seed_fields: DataFrame, steps: int, seed: int = 0) -> Data
     if steps < 1:
         raise ValueError("steps must be at least 1")
     spark = seed_fields.sparkSession
-    indexed = with_dense_ids(seed_fields.select("line_no", *LOG_FIELDS), id_col="seed_idx")
+    indexed = number_seeds(seed_fields.select("line_no", *LOG_FIELDS))
     n_seeds = indexed.count()
     check_steps(indexed, steps)
     grid = step_grid(spark, n_seeds, steps).join(indexed, "seed_idx")
@@ -138,7 +147,7 @@ def amplify_lines(seed_fields: DataFrame, n: int, pct: int = 15, seed: int = 0)
     if d > n - d:
         raise ValueError(f"{d} repeats cannot be drawn from {n - d} distinct lines")
     seeds = check_seed(seed_fields)
-    indexed = with_dense_ids(seeds, id_col="seed_idx")
+    indexed = number_seeds(seeds)
     n_seeds = indexed.count()
     target = n - d
     steps = max(1, -(-target // n_seeds))
