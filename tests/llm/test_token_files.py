@@ -1,6 +1,8 @@
 """Token files against the tokenizer itself, and the key index against a dictionary."""
 
+import json
 import os
+import random
 import zlib
 
 import numpy as np
@@ -9,7 +11,7 @@ from tokenizers import Tokenizer
 
 from logmill.llm.files import store_address
 from logmill.llm.key_index import KeyIndex, pack, unpack
-from logmill.llm.token_files import document_token_ids, read_token_ids, write_token_files
+from logmill.llm.token_files import Encoder, document_token_ids, read_token_ids, write_token_files
 
 
 @pytest.mark.parametrize("n", [0, 1, 2, 1000, 50_000])
@@ -55,6 +57,27 @@ def test_written_ids_are_those_of_the_tokenizer(spark, vocabularies, out_dir, na
     assert read_token_ids(spark.createDataFrame([(5,), (1,), (1,)], "doc_id long"), shards, out_dir, vocabularies[name]).count() == 4
 
 
+def test_cut_texts_have_the_ids_of_whole_ones(vocabularies):
+    vocabulary, rng = vocabularies["byte_bpe_50k.json"], random.Random(5)
+    parts = [*" " * 12, *"\n\n\t\r\x1c\x85\xa0\u2003", *"aZéß9٣²'.,!-_“\u0301日×", " the", " don't", "'ll", "'S", " of", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(20_000)]
+    config = json.loads(vocabulary)
+    config["added_tokens"].append(config["added_tokens"][0] | {"id": 50257, "content": "of the"})
+    for name in (vocabulary, json.dumps(config)):
+        tokenizer, encode = Tokenizer.from_str(name), Encoder(name, 0)
+        whole = [[*e.ids, 0] for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert [np.frombuffer(ids, encode.code).tolist() for ids in encode(texts)] == whole
+
+
+def test_plain_words_need_only_the_model(vocabularies, monkeypatch):
+    encode = Encoder(vocabularies["byte_bpe_50k.json"], 0)
+    text = "It's plain: Été, 12 words.\nAnd a line!"
+    whole = [*encode.tokenizer.encode(text).ids, 0]
+    monkeypatch.setattr(encode, "tokenizer", None)
+    monkeypatch.setattr(encode.pieces, "tokenizer", None)
+    assert np.frombuffer(encode([text])[0], encode.code).tolist() == whole
+
+
 def test_no_documents(spark, vocabularies, out_dir):
     docs = spark.createDataFrame([], "doc_id long, text string")
     shards = write_token_files(docs, out_dir, vocabularies["byte_bpe_50k.json"])
