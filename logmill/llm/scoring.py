@@ -5,7 +5,8 @@ its own. Texts are tokenised once, into chunks of numbered words. The n-gram tab
 the hash of the n-gram: each chunk sends every partition the n-grams it holds, once each, and gets their
 counts in all training texts back. From these it works out the chances of its own tokens, and the sums that
 normalise the weight of each history. No task sees more than one chunk or one partition of a table, and
-a frequent word or pair takes no more room in them than a rare one.
+a frequent word or pair takes no more room in them than a rare one. Each exchange is made in a few portions,
+one after the other, as the n-grams on their way take several times the room of the texts.
 """
 
 from __future__ import annotations
@@ -21,12 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.llm.text import LOWER, use_small_arrow_batches, utf8
-from logmill.sinks.staging import stage
+from logmill.sinks.staging import stage, stage_portions
 
 ORDER = 3                  # words in the longest n-gram: 2 or 3
 DISCOUNTED = 5             # Good-Turing discounts apply to counts up to this one
 TRUSTED = 0.999            # of larger n-gram counts so much is kept: every history leaves some chance for other words
 PARTITION_GRAMS = 2 ** 22  # n-grams of training and other texts for each partition of the tables
+PORTIONS = 4               # in which tables are shuffled, so that only one portion's shuffle files take room at a time
 CHUNK_TOKENS, CHUNK_TEXTS = 2 ** 19, 2 ** 16 - 1
 END = b""
 
@@ -104,9 +106,14 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(_values(data, np.uint64), dtype=np.uint64)
 
 
+def _parts(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Partition of each hash; each partition has a range of hashes."""
+    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
 def _cuts(ascending: np.ndarray, parts: int) -> Iterator[tuple[int, int, int]]:
-    """Partition, begin and end of the hashes that belong to each partition; each has a range of hashes."""
-    part = ((ascending >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    """Partition, begin and end of the hashes that belong to each partition."""
+    part = _parts(ascending, parts)
     begins = np.flatnonzero(np.diff(part, prepend=-1))
     yield from zip(part[begins].tolist(), begins.tolist(), [*begins[1:].tolist(), len(part)])
 
@@ -144,12 +151,13 @@ def cut_texts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(cut, CHUNKS)
 
 
-def count_grams(chunks: DataFrame, order: int, parts: int) -> DataFrame:
+def count_grams(chunks: DataFrame, order: int, parts: int, portion: int = 0, portions: int = 1) -> DataFrame:
     """COUNTS: for each chunk and partition the counts of the chunk's n-grams in all training texts, in order of their hashes.
 
     The lowest two bits of a count tell whether a text that is held out has the n-gram, and whether this
     chunk is the one that adds it to the sums of its history. ``tally`` holds for each n how many
-    n-grams have counts 1, 2, ... and how many there are.
+    n-grams have counts 1, 2, ... and how many there are. Only every ``portions``-th partition is counted,
+    from ``portion`` on.
     """
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in b.to_pylist()):
@@ -157,8 +165,10 @@ def count_grams(chunks: DataFrame, order: int, parts: int) -> DataFrame:
             place, levels = c.grams(order)
             used = [place >= n - 2 for n in range(1, order + 1)]
             learnt = np.repeat(c.train, c.lengths)
-            grams, _, number = _distinct(np.concatenate([g[u] for g, u in zip(levels, used)]))
-            learnt = np.concatenate([learnt[u] for u in used])
+            grams, learnt = np.concatenate([g[u] for g, u in zip(levels, used)]), np.concatenate([learnt[u] for u in used])
+            counted = _parts(grams, parts) % portions == portion
+            grams, _, number = _distinct(grams[counted])
+            learnt = learnt[counted]
             times = np.bincount(number, learnt).astype(np.uint32)
             uses = times << np.uint32(1) | (np.bincount(number) > times).astype(np.uint32)
             rows = [(p, c.number, _packed(grams[a:b]), _planes(uses[a:b])) for p, a, b in _cuts(grams, parts)]
@@ -311,10 +321,13 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     chunks = stage(cut_texts(keyed.select(F.col("_score_key").alias("key"), (~F.col("held_out")).alias("train"), "text")), "text-chunks")
     size, total = chunks.agg(F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.sum("learnt"), F.lit(0))).first()
     parts = size * order // PARTITION_GRAMS + 1
-    counts = stage(count_grams(chunks, order, parts), "gram-counts")
+    spark, portions = docs.sparkSession, min(PORTIONS, parts)
+    counts = stage_portions(spark, portions, lambda i: count_grams(chunks, order, parts, i, portions), "gram-counts")
     model = Model.of(counts, total, order)
-    parted = stage(score_chunks(chunks, counts, model, parts), "chunk-scores")
-    weights = weigh_histories(parted.where("part is not null").select("part", "chunk", "histories", "freed", "lower", "asked", "texts"))
+    of_chunk, of_part = F.pmod(F.hash("chunk"), F.lit(portions)), F.col("part") % portions
+    parted = stage_portions(spark, portions, lambda i: score_chunks(chunks.where(of_chunk == i), counts.where(of_chunk == i), model, parts), "chunk-scores")
+    slices = parted.where("part is not null").select("part", "chunk", "histories", "freed", "lower", "asked", "texts")
+    weights = stage_portions(spark, portions, lambda i: weigh_histories(slices.where(of_part == i)), "history-weights")
     sums = ("n_tokens", "n_known", "base", "score")
     rows = (parted.where("key is not null").select("row", "key", *sums).unionByName(weights, allowMissingColumns=True)
             .groupBy("row").agg(F.max("key").alias("key"), *[F.sum(c).alias(c) for c in sums]))

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from logmill.session import run_folder
 
@@ -32,6 +32,24 @@ def stage(df: DataFrame, label: str, path: str | None = None, looked_up: Sequenc
     return spark.read.parquet(path)
 
 
+def stage_portions(spark: SparkSession, portions: int, make: Callable[[int], DataFrame], label: str) -> DataFrame:
+    """Stage ``make(0)``, ``make(1)``, ... one after the other and read them as one table.
+
+    Spark removes the shuffle files of each portion as soon as it is written. Otherwise they stay until the
+    driver happens to collect its garbage, and those of a large table take far more room than the table.
+    """
+    folder, removal = run_folder(spark, label), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(removal)
+    spark.conf.set(removal, "true")
+    try:
+        paths = [os.path.join(folder, f"data-{i}") for i in range(portions)]
+        for i, path in enumerate(paths):
+            stage(make(i), label, path)
+    finally:
+        spark.conf.set(removal, before)
+    return spark.read.parquet(*paths)
+
+
 class StagingFolder:
     """One staging folder per streaming query, created on first use and then reused."""
 

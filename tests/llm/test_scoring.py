@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from logmill.llm import scoring
-from logmill.llm.scoring import discounts, document_scores, history_discounts, score_texts
+from logmill.llm.scoring import count_grams, cut_texts, discounts, document_scores, history_discounts, score_texts
 
 
 def tokens_of(text):
@@ -104,3 +104,13 @@ def test_document_scores_has_one_row_per_document(spark, tmp_path):
     scored = document_scores(spark, str(tmp_path))
     assert scored.columns == ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     assert sorted(r["n_tokens"] for r in scored.collect()) == [1, 3]
+
+
+def test_portions_share_the_grams_out(spark):
+    rng = random.Random(4)
+    docs = spark.createDataFrame([(i, i % 3 > 0, made_up(rng, 50)) for i in range(40)], "key long, train boolean, text string")
+    chunks = cut_texts(docs.coalesce(1))
+    counted = lambda *portion: {(r["part"], r["chunk"]): (r["counts"], r["tally"]) for r in count_grams(chunks, 3, 8, *portion).collect()}
+    portions = [counted(i, 4) for i in range(4)]
+    assert [{part for part, _ in p} for p in portions] == [{i, i + 4} for i in range(4)]
+    assert {k: v for p in portions for k, v in p.items()} == counted()
