@@ -84,7 +84,9 @@ def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     new = np.ones(len(values), bool)
     new[1:] = values[1:] != values[:-1]
     number = np.empty(len(values), np.int64)
-    number[order] = np.cumsum(new) - 1
+    ranks = np.cumsum(new)
+    ranks -= 1
+    number[order] = ranks
     return values[new], order[new], number
 
 
@@ -175,17 +177,24 @@ def count_grams(chunks: DataFrame, order: int, parts: int, portion: int = 0, por
             yield from _table(rows, REQUESTS).to_batches()
 
     def answer(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        asked = [_unpacked(r["grams"]) for r in rows]
-        uses = np.concatenate([_values(r["uses"], np.uint32) for r in rows])
-        grams, first, number = _distinct(np.concatenate(asked))
-        times = np.bincount(number, uses >> 1).astype(np.uint64)
-        held_out = np.bincount(number, uses & 1) > 0
-        counts = (times << np.uint64(2) | held_out.astype(np.uint64))[number]
-        counts[first] |= np.uint64(2)
-        n, capped = (grams & np.uint64(3)).astype(np.int64), np.minimum(times, DISCOUNTED + 2).astype(np.int64)
-        tally = np.bincount((n - 1) * (DISCOUNTED + 3) + capped, minlength=order * (DISCOUNTED + 3))
+        # A partition has millions of n-grams: what is no longer needed goes at once.
+        rows = table.select(["part", "chunk"]).to_pylist()
+        asked = [_unpacked(g.as_buffer()) for g in table["grams"]]
         ends = np.cumsum([len(a) for a in asked]).tolist()
+        grams = np.concatenate(asked)
+        del asked
+        grams, first, number = _distinct(grams)
+        uses = np.concatenate([_values(u.as_buffer(), np.uint32) for u in table["uses"]])
+        times, held_out = np.bincount(number, uses >> 1).astype(np.uint64), np.zeros(len(grams), bool)
+        held_out[number[uses & 1 > 0]] = True
+        del uses
+        n, capped = (grams & np.uint64(3)).astype(np.uint8), np.minimum(times, DISCOUNTED + 2).astype(np.uint8)
+        tally = np.bincount((n - 1) * (DISCOUNTED + 3) + capped, minlength=order * (DISCOUNTED + 3))
+        times <<= np.uint64(2)
+        times |= held_out
+        counts = times[number]
+        del grams, times, number
+        counts[first] |= np.uint64(2)
         out = [(r["part"], r["chunk"], _planes(counts[a:b]), None) for r, a, b in zip(rows, [0, *ends], ends)]
         return _table([*out, (rows[0]["part"], None, None, tally.tolist())], COUNTS)
 
