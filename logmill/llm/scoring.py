@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.llm.text import LOWER, use_small_arrow_batches, utf8
+from logmill.llm.text import LOWER, small_batches, use_small_arrow_batches, utf8
 from logmill.sinks.staging import stage, stage_portions
 
 ORDER = 3                  # words in the longest n-gram: 2 or 3
@@ -29,6 +29,7 @@ DISCOUNTED = 5             # Good-Turing discounts apply to counts up to this on
 TRUSTED = 0.999            # of larger n-gram counts so much is kept: every history leaves some chance for other words
 PARTITION_GRAMS = 2 ** 22  # n-grams of training and other texts for each partition of the tables
 PORTIONS = 4               # in which tables are shuffled, so that only one portion's shuffle files take room at a time
+RANGES = 16                # in which a task counts the n-grams of a partition, so that it sorts few at a time
 CHUNK_TOKENS, CHUNK_TEXTS = 2 ** 19, 2 ** 16 - 1
 END = b""
 
@@ -83,11 +84,12 @@ def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     values = values[order]
     new = np.ones(len(values), bool)
     new[1:] = values[1:] != values[:-1]
-    number = np.empty(len(values), np.int64)
+    values, first = values[new], order[new]
     ranks = np.cumsum(new)
     ranks -= 1
+    number = np.empty(len(order), np.int64)
     number[order] = ranks
-    return values[new], order[new], number
+    return values, first, number
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -162,40 +164,42 @@ def count_grams(chunks: DataFrame, order: int, parts: int, portion: int = 0, por
     from ``portion`` on.
     """
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for b in batches for r in b.to_pylist()):
-            c = Chunk.of(row)
+        for row in small_batches(batches, 1):
+            c = Chunk.of(row.to_pylist()[0])
             place, levels = c.grams(order)
-            used = [place >= n - 2 for n in range(1, order + 1)]
-            learnt = np.repeat(c.train, c.lengths)
-            grams, learnt = np.concatenate([g[u] for g, u in zip(levels, used)]), np.concatenate([learnt[u] for u in used])
-            counted = _parts(grams, parts) % portions == portion
-            grams, _, number = _distinct(grams[counted])
-            learnt = learnt[counted]
+            train, counted = np.repeat(c.train, c.lengths), []
+            for n, grams in enumerate(levels, 1):
+                wanted = (place >= n - 2) & (_parts(grams, parts) % portions == portion)
+                counted.append((grams[wanted], train[wanted]))
+            grams, learnt = map(np.concatenate, zip(*counted))
+            grams, _, number = _distinct(grams)
             times = np.bincount(number, learnt).astype(np.uint32)
             uses = times << np.uint32(1) | (np.bincount(number) > times).astype(np.uint32)
             rows = [(p, c.number, _packed(grams[a:b]), _planes(uses[a:b])) for p, a, b in _cuts(grams, parts)]
             yield from _table(rows, REQUESTS).to_batches()
 
     def answer(table: pa.Table) -> pa.Table:
-        # A partition has millions of n-grams: what is no longer needed goes at once.
+        # A partition has millions of n-grams, so they are counted by ranges of hashes; counts take the places of the hashes.
         rows = table.select(["part", "chunk"]).to_pylist()
         asked = [_unpacked(g.as_buffer()) for g in table["grams"]]
-        ends = np.cumsum([len(a) for a in asked]).tolist()
-        grams = np.concatenate(asked)
-        del asked
-        grams, first, number = _distinct(grams)
-        uses = np.concatenate([_values(u.as_buffer(), np.uint32) for u in table["uses"]])
-        times, held_out = np.bincount(number, uses >> 1).astype(np.uint64), np.zeros(len(grams), bool)
-        held_out[number[uses & 1 > 0]] = True
-        del uses
-        n, capped = (grams & np.uint64(3)).astype(np.uint8), np.minimum(times, DISCOUNTED + 2).astype(np.uint8)
-        tally = np.bincount((n - 1) * (DISCOUNTED + 3) + capped, minlength=order * (DISCOUNTED + 3))
-        times <<= np.uint64(2)
-        times |= held_out
-        counts = times[number]
-        del grams, times, number
-        counts[first] |= np.uint64(2)
-        out = [(r["part"], r["chunk"], _planes(counts[a:b]), None) for r, a, b in zip(rows, [0, *ends], ends)]
+        uses = [_values(u.as_buffer(), np.uint32) for u in table["uses"]]
+        low, high = min(int(a[0]) for a in asked), max(int(a[-1]) for a in asked)
+        ends = np.array([low + (high - low) * i // RANGES for i in range(1, RANGES)], np.uint64)
+        cuts = [[0, *np.searchsorted(a, ends).tolist(), len(a)] for a in asked]
+        tally = np.zeros(order * (DISCOUNTED + 3), np.int64)
+        for i in range(RANGES):
+            within = [slice(*c[i:i + 2]) for c in cuts]
+            grams, first, number = _distinct(np.concatenate([a[w] for a, w in zip(asked, within)]))
+            used = np.concatenate([u[w] for u, w in zip(uses, within)])
+            times, held_out = np.bincount(number, used >> 1).astype(np.uint64), np.zeros(len(grams), bool)
+            held_out[number[used & 1 > 0]] = True
+            n, capped = (grams & np.uint64(3)).astype(np.int64), np.minimum(times, DISCOUNTED + 2).astype(np.int64)
+            tally += np.bincount((n - 1) * (DISCOUNTED + 3) + capped, minlength=len(tally))
+            counts = (times << np.uint64(2) | held_out)[number]
+            counts[first] |= np.uint64(2)
+            for a, w, found in zip(asked, within, np.split(counts, np.cumsum([w.stop - w.start for w in within[:-1]]))):
+                a[w] = found
+        out = [(r["part"], r["chunk"], _planes(a), None) for r, a in zip(rows, asked)]
         return _table([*out, (rows[0]["part"], None, None, tally.tolist())], COUNTS)
 
     return chunks.mapInArrow(ask, REQUESTS).groupBy("part").applyInArrow(answer, COUNTS)
@@ -240,40 +244,50 @@ class Model:
         return Model(total, int(tally[0, 1:].sum()), freed / max(total, 1) if freed else 1 / (total + 1), factors)
 
 
+def token_chances(c: Chunk, counts: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple], list[tuple]]:
+    """Number of the text, count and chance of each token, the latter without the weights of histories.
+
+    Then for each n from 2 on: histories with what they free and the chances of the words seen after them, and
+    histories whose weights are wanted with the numbers of the texts that want them. ``counts`` are those of
+    the chunk's n-grams in order of their hashes.
+    """
+    place, levels = c.grams(len(model.factors))
+    text = np.repeat(np.arange(len(c.lengths)), c.lengths)
+    used = [place >= n - 2 for n in range(1, len(levels) + 1)]
+    _, first, number = _distinct(np.concatenate([g[u] for g, u in zip(levels, used)]))
+    found = (counts & ~np.uint64(2))[number]
+    found[first] = counts  # one token of each n-gram at most adds it to the sums of its history
+    del place, first, number
+
+    found = np.split(found, np.cumsum([u.sum() for u in used[:-1]]))
+    times, held_out = (found[0] >> np.uint64(2)).astype(float), found[0] & np.uint64(1) > 0
+    single = times
+    factor = model.factors[0][np.minimum(times, DISCOUNTED + 1).astype(int)]
+    chance = np.where(times > 0, factor * times / max(model.total, 1), model.unknown)
+    sums, asked = [], []
+    for n in range(2, len(levels) + 1):
+        at, own = np.flatnonzero(used[n - 1]), found[n - 1]
+        before, history, wanted = times[at - 1], levels[n - 2][at - 1], held_out[at - 1]
+        now = (own >> np.uint64(2)).astype(float)
+        seen, lower = now > 0, chance[at]
+        factor = model.factors[n - 1][np.minimum(now, DISCOUNTED + 1).astype(int)]
+        adds = (own & np.uint64(2) > 0) & seen & wanted
+        sums.append((history[adds], ((1 - factor) * now)[adds], lower[adds]))
+        backed = ~seen & (before > 0)
+        asked.append((history[backed], text[at[backed]]))
+        chance[at] = np.where(seen, factor * now / np.maximum(before, 1), np.where(backed, lower / np.maximum(before, 1), lower))
+        times, held_out = np.zeros(len(text)), np.zeros(len(text), bool)
+        times[at], held_out[at] = now, own & np.uint64(1) > 0
+    return text, single, chance, sums, asked
+
+
 def score_chunks(chunks: DataFrame, counts: DataFrame, model: Model, parts: int) -> DataFrame:
     """SCORES: those of each text without the weights of histories, and what the weights are made from and wanted for."""
     def score(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         c = Chunk.of(left.to_pylist()[0])
-        place, levels = c.grams(len(model.factors))
-        text = np.repeat(np.arange(len(c.lengths)), c.lengths)
-        used = [place >= n - 2 for n in range(1, len(levels) + 1)]
-        _, first, number = _distinct(np.concatenate([g[u] for g, u in zip(levels, used)]))
         found = np.concatenate([_values(r["counts"], np.uint64) for r in sorted(right.to_pylist(), key=lambda r: r["part"])])
-        chosen = np.zeros(len(number), bool)
-        chosen[first] = found & np.uint64(2) > 0
-        found = found[number]
-
-        edges = np.cumsum([0, *[u.sum() for u in used]])
-        times = (found[:edges[1]] >> np.uint64(2)).astype(float)
-        held_out = found[:edges[1]] & np.uint64(1) > 0
+        text, times, chance, sums, asked = token_chances(c, found, model)
         base, known = np.bincount(text, np.log10(times + 0.5)), np.bincount(text, times > 0)
-        factor = model.factors[0][np.minimum(times, DISCOUNTED + 1).astype(int)]
-        chance = np.where(times > 0, factor * times / max(model.total, 1), model.unknown)
-        sums, asked = [], []
-        for n in range(2, len(levels) + 1):
-            at = np.flatnonzero(used[n - 1])
-            before, history, wanted = times[at - 1], levels[n - 2][at - 1], held_out[at - 1]
-            own = found[edges[n - 1]:edges[n]]
-            now = (own >> np.uint64(2)).astype(float)
-            seen, lower = now > 0, chance[at]
-            factor = model.factors[n - 1][np.minimum(now, DISCOUNTED + 1).astype(int)]
-            adds = chosen[edges[n - 1]:edges[n]] & seen & wanted
-            sums.append((history[adds], ((1 - factor) * now)[adds], lower[adds]))
-            backed = ~seen & (before > 0)
-            asked.append((history[backed], text[at[backed]]))
-            chance[at] = np.where(seen, factor * now / np.maximum(before, 1), np.where(backed, lower / np.maximum(before, 1), lower))
-            times, held_out = np.zeros(len(text)), np.zeros(len(text), bool)
-            times[at], held_out[at] = now, own & np.uint64(1) > 0
 
         rows = c.number << 16 | np.arange(len(c.keys))
         scored = pa.table({"row": rows, "key": c.keys, "n_tokens": c.lengths, "n_known": known.astype(np.int64),
@@ -327,14 +341,14 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     results = ["held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
     keyed = docs.drop(*results).withColumn("_score_key", F.xxhash64("doc_id", "text")).withColumn("held_out", held_out)
-    chunks = stage(cut_texts(keyed.select(F.col("_score_key").alias("key"), (~F.col("held_out")).alias("train"), "text")), "text-chunks")
+    chunks = stage(cut_texts(keyed.select(F.col("_score_key").alias("key"), (~F.col("held_out")).alias("train"), "text")), "text-chunks", large_values=True)
     size, total = chunks.agg(F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.sum("learnt"), F.lit(0))).first()
     parts = size * order // PARTITION_GRAMS + 1
     spark, portions = docs.sparkSession, min(PORTIONS, parts)
-    counts = stage_portions(spark, portions, lambda i: count_grams(chunks, order, parts, i, portions), "gram-counts")
+    counts = stage_portions(spark, portions, lambda i: count_grams(chunks, order, parts, i, portions), "gram-counts", large_values=True)
     model = Model.of(counts, total, order)
     of_chunk, of_part = F.pmod(F.hash("chunk"), F.lit(portions)), F.col("part") % portions
-    parted = stage_portions(spark, portions, lambda i: score_chunks(chunks.where(of_chunk == i), counts.where(of_chunk == i), model, parts), "chunk-scores")
+    parted = stage_portions(spark, portions, lambda i: score_chunks(chunks.where(of_chunk == i), counts.where(of_chunk == i), model, parts), "chunk-scores", large_values=True)
     slices = parted.where("part is not null").select("part", "chunk", "histories", "freed", "lower", "asked", "texts")
     weights = stage_portions(spark, portions, lambda i: weigh_histories(slices.where(of_part == i)), "history-weights")
     sums = ("n_tokens", "n_known", "base", "score")
