@@ -38,6 +38,7 @@ REQUESTS = "part long, chunk long, grams binary, uses binary"
 COUNTS = "part long, chunk long, counts binary, tally array<long>"
 SCORES = ("row long, key long, n_tokens long, n_known long, base double, score double, "
           "part long, chunk long, histories binary, freed binary, lower binary, asked binary, texts binary")
+WEIGHTS = "chunk long, texts binary, weights binary"
 
 
 @dataclass
@@ -306,7 +307,7 @@ def score_chunks(chunks: DataFrame, counts: DataFrame, model: Model, parts: int)
 
 
 def weigh_histories(slices: DataFrame) -> DataFrame:
-    """``row`` and ``score``: log10 of the weights that each text takes from each partition.
+    """WEIGHTS: for each chunk and partition, log10 of the weights that the chunk's texts take from the partition.
 
     The weight shares what a history frees among the words never seen after it, so that all chances sum to one.
     """
@@ -314,7 +315,7 @@ def weigh_histories(slices: DataFrame) -> DataFrame:
         rows = table.to_pylist()
         sums, asked = [r for r in rows if r["asked"] is None], [r for r in rows if r["asked"] is not None]
         if not asked:
-            return pa.table({"row": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+            return _table([], WEIGHTS)
         history, _, number = _distinct(np.concatenate([_unpacked(r["histories"]) for r in sums]))
         freed, lower = (np.bincount(number, np.concatenate([_values(r[name], np.float32) for r in sums])) for name in ("freed", "lower"))
         weight = np.log10(freed / np.maximum(1 - lower, 1e-12))
@@ -322,11 +323,22 @@ def weigh_histories(slices: DataFrame) -> DataFrame:
         for r in asked:
             of = np.frombuffer(r["texts"], np.uint16)
             texts = np.unique(of)
-            out.append((r["chunk"] << 16 | texts.astype(np.int64), np.bincount(of, weight[np.searchsorted(history, _unpacked(r["asked"]))])[texts]))
-        row, score = map(np.concatenate, zip(*out))
-        return pa.table({"row": row, "score": score})
+            weights = np.bincount(of, weight[np.searchsorted(history, _unpacked(r["asked"]))])[texts]
+            out.append((r["chunk"], _planes(texts), _planes(weights)))
+        return _table(out, WEIGHTS)
 
-    return slices.groupBy("part").applyInArrow(weigh, "row long, score double")
+    return slices.groupBy("part").applyInArrow(weigh, WEIGHTS)
+
+
+def add_weights(weights: DataFrame) -> DataFrame:
+    """``row`` and ``score``: the sum of a text's WEIGHTS from all partitions."""
+    def add(table: pa.Table) -> pa.Table:
+        texts = np.concatenate([_values(t.as_buffer(), np.uint16) for t in table["texts"]])
+        sums = np.bincount(texts, np.concatenate([_values(w.as_buffer(), np.float64) for w in table["weights"]]))
+        texts = np.unique(texts)
+        return pa.table({"row": table["chunk"][0].as_py() << 16 | texts.astype(np.int64), "score": sums[texts]})
+
+    return weights.groupBy("chunk").applyInArrow(add, "row long, score double")
 
 
 def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
@@ -350,9 +362,9 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     of_chunk, of_part = F.pmod(F.hash("chunk"), F.lit(portions)), F.col("part") % portions
     parted = stage_portions(spark, portions, lambda i: score_chunks(chunks.where(of_chunk == i), counts.where(of_chunk == i), model, parts), "chunk-scores", large_values=True)
     slices = parted.where("part is not null").select("part", "chunk", "histories", "freed", "lower", "asked", "texts")
-    weights = stage_portions(spark, portions, lambda i: weigh_histories(slices.where(of_part == i)), "history-weights")
+    weights = stage_portions(spark, portions, lambda i: weigh_histories(slices.where(of_part == i)), "history-weights", large_values=True)
     sums = ("n_tokens", "n_known", "base", "score")
-    rows = (parted.where("key is not null").select("row", "key", *sums).unionByName(weights, allowMissingColumns=True)
+    rows = (parted.where("key is not null").select("row", "key", *sums).unionByName(add_weights(weights), allowMissingColumns=True)
             .groupBy("row").agg(F.max("key").alias("key"), *[F.sum(c).alias(c) for c in sums]))
     scores = (rows.groupBy("key").agg(*[F.max(c).alias(c) for c in sums]).withColumnsRenamed({"key": "_score_key", "base": "_score_base"}))
     base = F.col("_score_base") - F.col("n_tokens") * F.log10(F.lit(total + 0.5 * (model.distinct + 1)))

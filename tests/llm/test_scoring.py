@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from logmill.llm import scoring
-from logmill.llm.scoring import count_grams, cut_texts, discounts, document_scores, history_discounts, score_texts
+from logmill.llm.scoring import count_grams, cut_texts, discounts, document_scores, history_discounts, score_texts, weigh_histories
 
 
 def tokens_of(text):
@@ -114,3 +114,13 @@ def test_portions_share_the_grams_out(spark):
     portions = [counted(i, 4) for i in range(4)]
     assert [{part for part, _ in p} for p in portions] == [{i, i + 4} for i in range(4)]
     assert {k: v for p in portions for k, v in p.items()} == counted()
+
+
+def test_weights_return_to_chunks_in_one_row_for_each_partition(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "PARTITION_GRAMS", 2000)
+    made, weigh = [], weigh_histories
+    monkeypatch.setattr(scoring, "weigh_histories", lambda slices: made.append(weigh(slices)) or made[-1])
+    rng = random.Random(5)
+    score_texts(spark.createDataFrame([(i, made_up(rng, 50)) for i in range(200)], "doc_id long, text string").coalesce(1))
+    rows = [r for m in made for r in m.collect()]
+    assert 1 < len(rows) <= 200 * 51 * 3 // 2000 + 1
