@@ -113,6 +113,7 @@ def test_times_ignore_the_session_time_zone(spark):
 
 def test_stepping_reads_an_address_and_a_time_once(spark):
     from logmill.functions import ip_step, shift_hour
-    stepped = spark.range(3).selectExpr("cast(id as string) as a", "id as k").select(ip_step(F.col("a"), F.col("k")), shift_hour(F.col("a"), F.col("k")))
+    stepped = spark.range(3).selectExpr("cast(id as string) as a", "id as k").select(
+        ip_step(F.col("a"), F.col("k")).alias("ip"), shift_hour(F.col("a"), F.col("k")).alias("time"))  # else their names repeat the formulas
     plan = stepped._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract(") == 4 and plan.count("try_make_timestamp_ntz(") <= 1
